@@ -13,12 +13,15 @@ class Charity:
         board_record_type_id: the record type of its board and staff affiliations.
         giving_year: the current giving year, the one that ``gifts_year_0`` counts.
         prospect_score: the score from which a household is worth approaching.
+        max_sharing: the most accounts that really share an e-mail address or a phone number. One
+            that is found on more is a placeholder.
     """
 
     organization_id: str = "acc000000000001AAA"
     board_record_type_id: str = "rty000000000001AAA"
     giving_year: int = 2024
     prospect_score: int = 30
+    max_sharing: int = 5
 
     @property
     def year_end(self) -> date:

@@ -2,45 +2,83 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
+# A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_LANE = 100_000
-# With more keys than this at the top, none of them holds a share worth splitting.
-MAX_HOT_KEYS = 1_000
-MAX_LANES = 10_000
-# Rows that the search for hot keys expects to see of a key that fills one lane.
+# Past this many hot keys, none of the others can hold more than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_MAX_LANES = 10_000
+# The rows that the search for hot keys expects to see of a key that fills one lane.
 _SAMPLED_PER_LANE = 100
+# Where each row has many partners, fewer of them fill a task.
+_ROWS_PER_PAIRING_LANE = 1_000
 
 _LANE = "_lane"
 
 
-def lookup(
-    records: DataFrame,
-    owners: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    rows_per_lane: int = ROWS_PER_LANE,
-) -> DataFrame:
-    """``records.join(owners, on, how)``, with the records of hot keys spread over several tasks.
+class SpreadRecords:
+    """Records made ready for joins on a key, with each hot key dealt into lanes.
 
-    A sampling pass over the records' keys finds the hot ones, null included. Their records are
-    dealt into lanes, and their owner rows copied to each lane. The sample decides only where rows
-    meet, never which. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    One sampling pass over the keys finds the hot ones, null included. The sample decides only
+    where rows meet, never which. It is skipped if ``row_count`` shows that no key can be hot.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = _lanes_of_hot_keys(records, keys, rows_per_lane)
-    if not hot:
-        return records.join(owners, keys, how)
-    lanes = _lane_count(keys, hot)
-    # The row's content spreads distinct records; its partition spreads copies of a single record.
-    dealt = records.withColumn(_LANE, F.pmod(F.hash("*", F.spark_partition_id()), lanes))
-    copied = owners.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
+
+    def __init__(
+        self,
+        records: DataFrame,
+        on: str | Sequence[str],
+        rows_per_lane: int | None = None,
+        row_count: int | None = None,
+    ):
+        self._records = records
+        self._keys = [on] if isinstance(on, str) else list(on)
+        rows_per_lane = rows_per_lane or ROWS_PER_LANE
+        is_small = row_count is not None and row_count <= rows_per_lane
+        self._hot = {} if is_small else self._find_hot_keys(rows_per_lane)
+
+    def join(self, owners: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as a plain join. The owner rows of a hot key are copied to its lanes."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"owner rows are copied, so a {how} join would repeat them")
+        if not self._hot:
+            return self._records.join(owners, self._keys, how)
+        lanes = self._lane_count()
+        # A row's content spreads distinct records; its partition spreads the copies of one.
+        dealt = self._records.withColumn(_LANE, F.pmod(F.hash("*", F.spark_partition_id()), lanes))
+        copied = owners.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt.join(copied, [*self._keys, _LANE], how).drop(_LANE)
+
+    def _find_hot_keys(self, rows_per_lane: int) -> dict[int, int]:
+        """The lanes that each hot key needs, by the key's hash."""
+        fraction = min(1.0, _SAMPLED_PER_LANE / rows_per_lane)
+        lane_full = rows_per_lane * fraction
+        hot = (
+            self._records.select(self._keys)
+            .sample(fraction, seed=0)
+            .groupBy(F.xxhash64(*self._keys).alias("key_hash"))
+            .agg(F.count("*").alias("sampled"))
+            .where(F.col("sampled") > lane_full)
+            .orderBy(F.desc("sampled"))
+            .take(_MAX_HOT_KEYS)
+        )
+        return {row.key_hash: min(_MAX_LANES, math.ceil(row.sampled / lane_full)) for row in hot}
+
+    def _lane_count(self) -> Column:
+        key_hash = F.xxhash64(*self._keys)
+        hashes = F.lit(list(self._hot)).cast("array<bigint>")
+        lanes = F.map_from_arrays(hashes, F.lit(list(self._hot.values())))
+        return F.when(key_hash.isin(list(self._hot)), lanes[key_hash]).otherwise(1)
+
+
+def lookup(
+    records: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``records.join(owners, on, how)``, with the records of hot keys spread over several tasks."""
+    return SpreadRecords(records, on).join(owners, how)
 
 
 def attach(entities: DataFrame, signals: Iterable[DataFrame], key: str) -> DataFrame:
@@ -51,24 +89,22 @@ def attach(entities: DataFrame, signals: Iterable[DataFrame], key: str) -> DataF
     return entities
 
 
-def _lanes_of_hot_keys(records: DataFrame, keys: list[str], rows_per_lane: int) -> dict[int, int]:
-    """The lanes that each hot key needs, by the key's hash."""
-    fraction = min(1.0, _SAMPLED_PER_LANE / rows_per_lane)
-    lane_full = rows_per_lane * fraction
-    hot = (
-        records.select(keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") > lane_full)
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {row.key_hash: min(MAX_LANES, math.ceil(row.sampled / lane_full)) for row in hot}
+def join_within(
+    earlier: DataFrame, later: DataFrame, key: str, times: tuple[str, str], days: int
+) -> DataFrame:
+    """Rows of equal key whose second time lies 0 to ``days`` days after the first, ends included.
 
+    Time is cut into periods of that length. A row can only match in its own period and the next,
+    so rows that are years apart never meet.
+    """
+    start, end = map(F.col, times)
+
+    def period(time: Column) -> Column:
+        return F.floor(F.unix_date(time.cast("date")) / days)
 
-def _lane_count(keys: list[str], hot: dict[int, int]) -> Column:
-    key_hash = F.xxhash64(*keys)
-    hashes = F.lit(list(hot)).cast("array<bigint>")
-    lanes = F.map_from_arrays(hashes, F.lit(list(hot.values())))
-    return F.when(key_hash.isin(list(hot)), lanes[key_hash]).otherwise(1)
+    reaching = earlier.withColumn("_period", F.explode(F.array(period(start), period(start) + 1)))
+    spread = SpreadRecords(
+        later.withColumn("_period", period(end)), [key, "_period"], _ROWS_PER_PAIRING_LANE
+    )
+    in_time = end.between(start, start + timedelta(days=days))
+    return spread.join(reaching).where(in_time).drop("_period")

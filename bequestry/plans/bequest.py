@@ -35,10 +35,13 @@ CLOSED_STAGES = (
 IS_HOUSEHOLD = Condition("account_type", "is", ("Household",))
 BILLED_AT_HOME = Condition("billing_country_code", "is", ("US", "CA"))
 MAILED_AT_HOME = Condition("mailing_country", "is", ("United States", "Canada"))
+IS_FORMER_STAFF = Condition("alumni", "is_exactly", ("Yes",))
 IS_PLANNED_GIFT = Condition("gift_type", "is", ("Planned Gift",))
 HAS_AMOUNT = Condition("amount", "above", 0)
 IS_OPEN = Condition("stage_name", "is_not", CLOSED_STAGES)
 IS_RECEIVED = Condition("stage_name", "is", ("Closed Won",))
+MENTIONS_INTENT = Condition("bequest_answer", "mentions", ("have", "consider"))
+OMITS_REFUSAL = Condition("bequest_answer", "omits", ("not",))
 
 HOUSEHOLDS = (IS_HOUSEHOLD, BILLED_AT_HOME)
 
@@ -78,7 +81,7 @@ LISTED_GIVING_YEARS = Bands(
 ALUMNI = RecordRule(
     name="alumni",
     table="contacts",
-    where=(Condition("alumni", "is_exactly", ("Yes",)), MAILED_AT_HOME),
+    where=(IS_FORMER_STAFF, MAILED_AT_HOME),
     points=5,
 )
 PLANNED_GIFT = RecordRule(
@@ -102,10 +105,7 @@ DAF_GIFT = RecordRule(
 SURVEY_INTENT = FirstRecordRule(
     name="survey_intent",
     table="submissions",
-    where=(
-        Condition("bequest_answer", "mentions", ("have", "consider")),
-        Condition("bequest_answer", "omits", ("not",)),
-    ),
+    where=(MENTIONS_INTENT, OMITS_REFUSAL),
     points=10,
     strong_where=(Condition("bequest_answer", "mentions_exactly", ("have",)),),
     strong_points=20,

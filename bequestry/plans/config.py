@@ -3,7 +3,9 @@
 ``draft_scorecard.toml`` beside this module shows each part of the format.
 """
 
+import json
 import tomllib
+from collections.abc import Mapping
 from dataclasses import MISSING, fields
 from pathlib import Path
 
@@ -47,6 +49,36 @@ def parse_scorecard(text: str) -> Scorecard:
     )
 
 
+def format_scorecard(card: Scorecard) -> str:
+    """A scorecard as TOML text that ``parse_scorecard`` reads back."""
+    kinds = {rule_type: kind for kind, rule_type in RULE_KINDS.items()}
+    lines = [f"population = {_format(card.population)}"]
+    for rule in card.rules:
+        lines += ["", "[[rules]]", f"kind = {_format(kinds[type(rule)])}"]
+        lines += [
+            f"{field.name} = {_format(value)}"
+            for field in fields(rule)
+            if (value := getattr(rule, field.name)) != field.default
+        ]
+    return "\n".join([*lines, ""])
+
+
+def _format(value: object) -> str:
+    match value:
+        case Condition():
+            return _format({"column": value.column, value.test: value.value})
+        case Band():
+            return _format({key: part for key, part in value._asdict().items() if part is not None})
+        case Mapping():
+            return f"{{ {', '.join(f'{_format(k)} = {_format(v)}' for k, v in value.items())} }}"
+        case tuple():
+            return f"[{', '.join(map(_format, value))}]"
+        case str() | bool():
+            return json.dumps(value, ensure_ascii=False)
+        case _:
+            return str(value)
+
+
 def _rule(entry: dict) -> Rule:
     what = f"rule {entry.get('name', 'without a name')}"
     settings = dict(entry)

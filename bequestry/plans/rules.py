@@ -102,13 +102,18 @@ class Lookup(AccountRule):
     other: int = 0
     exact: bool = False
 
-    def earned(self) -> Column:
+    def listed(self) -> Column:
+        """The points of the row's category; null if it is not listed."""
         test = "is_exactly" if self.exact else "is"
-        listed = [
+        cases = [
             (Condition(self.column, test, (text,)).holds(), points)
             for text, points in self.points.items()
         ]
-        return first_match([*listed, (F.col(self.column).isNotNull(), self.other)])
+        return first_match(cases, None)
+
+    def earned(self) -> Column:
+        unlisted = first_match([(F.col(self.column).isNotNull(), self.other)])
+        return F.coalesce(self.listed(), unlisted)
 
     def made_exact(self) -> Self:
         return replace(self, exact=True)
@@ -256,6 +261,10 @@ class RecordRule(Rule):
         """The points of a record that qualifies."""
         return F.lit(self.points)
 
+    def rate(self) -> Column:
+        """The points that any record would earn on its own."""
+        return first_match([(self.qualifies(), self.worth())])
+
     def evidence(self) -> Column:
         return F.when(self.qualifies(), self.worth())
 

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bequestry.storage import files
@@ -17,6 +18,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the names in an export's folder begin: data files, their checksums, and Spark's own marks.
+_EXPORT_NAMES = ("part-", ".part-", "_", "._", ".spark-staging-")
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Read CSV by position under a schema, keeping empty text apart from null."""
@@ -37,9 +41,14 @@ def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> D
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def write_partitions(rows: DataFrame, path: str, folders_by: Sequence[str]) -> None:
-    """Replace only those folders of a partitioned Parquet table that the rows fall into."""
-    _replacing(rows, path, folders_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
+    """Replace the folders of some values of a partitioned Parquet table, and keep the others."""
+    written = Observation()
+    observed = rows.observe(written, F.collect_set(column).alias("values"))
+    _replacing(observed, path, [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
+    # Spark leaves alone the folder of a value that has no rows this time.
+    for value in set(values) - set(written.get["values"]):
+        write_table(rows.drop(column).limit(0), files.join(path, f"{column}={value}"))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,8 +57,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _replacing(rows: DataFrame, path: str, folders_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces an earlier export, but refuses a path that holds anything else."""
-    own = ("part-", ".part-", ".spark-staging-", "_temporary", files.FINISHED_MARKER)
-    own += (f".{files.FINISHED_MARKER}", *(f"{column}=" for column in folders_by))
+    own = (*_EXPORT_NAMES, *(f"{column}=" for column in folders_by))
     for name in files.list_names(rows.sparkSession, path):
         if not name.startswith(own):
             raise FileExistsError(f"{path} holds {name}, which is no part of an earlier export")

@@ -136,6 +136,13 @@ class KeyedTable:
         else:
             self.replace(self._merged(earlier, delta), number)
 
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int
+    ) -> None:
+        """Upsert what ``combine`` makes of new rows together with the stored rows of their keys."""
+        stored = self.read(before=number).join(rows, self.key, "left_semi")
+        self.upsert(combine(rows.unionByName(stored)), number)
+
     def _merged(self, versions: list[Version], pending: DataFrame | None = None) -> DataFrame:
         full_paths = [version.path for version in versions if version.is_full]
         delta_paths = [version.path for version in versions if not version.is_full]
@@ -152,5 +159,12 @@ class KeyedTable:
         return changed.unionByName(full.join(deltas, self.key, "left_anti"))
 
 
+def stored_once(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as the first call with this path wrote them. Later calls only read."""
+    versions = Versions(rows.sparkSession, path)
+    versions.publish(rows.write.parquet, is_full=True, number=0)
+    return rows.sparkSession.read.schema(rows.schema).parquet(versions.current()[-1].path)
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
