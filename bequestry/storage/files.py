@@ -10,12 +10,12 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
@@ -26,7 +26,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -34,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with anything in it that Spark would read."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return False
     entries = system.listStatusIterator(location)
@@ -46,7 +46,7 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a query or configuration file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.isFile(location):
         raise FileNotFoundError(f"no such file: {path}")
     stream = system.open(location)
@@ -57,7 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -65,6 +65,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,8 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,9 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like ``checkpoint()``, and also leaves Spark with the true size of the result
     to plan the next joins by, where a checkpoint would carry an estimate along.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -39,6 +39,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+@contextmanager
+def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A written copy of rows, read in the given session and removed at the end of the block."""
+    folder = scratch_folder(spark, "rows")
+    try:
+        yield _copy(spark, rows, folder)
+    finally:
+        system, own_folder = files.locate(spark, folder)
+        system.delete(own_folder, True)
+
+
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.storage import files
+from bequestry.storage.scratch import materialized_briefly
 
 # Applied only where the session has not chosen a value.
 _STATE_SETTINGS = {
@@ -44,18 +45,17 @@ def run_stream(
     Versions count from 1, leaving 0 for a table's starting state. A batch that is repeated after a
     stop has the same rows and the same version, which a stored table takes only once.
     """
+    spark = changes.sparkSession
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        try:
-            # State is saved only as the rows are computed, so they are even if nothing is stored.
-            rows.persist().count()
-            store(rows, batch_id + 1)
-        finally:
-            rows.unpersist()
+        # Computing the rows saves the state, so it happens once, whatever ``store`` does with
+        # them. The copy belongs to the caller's session, where adaptive execution is still on.
+        with materialized_briefly(spark, rows) as batch:
+            store(batch, batch_id + 1)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(changes.sparkSession):
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", files.join(output, "checkpoint")).start()
     try:
         query.awaitTermination()

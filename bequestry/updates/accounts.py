@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bequestry.operators.frames import union_all
 from bequestry.operators.groups import first_per_group
 from bequestry.sources import Source, open_source
 from bequestry.sources.schemas import SCHEMAS
