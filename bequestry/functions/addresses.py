@@ -25,12 +25,15 @@ STREET_KINDS = {
 }
 
 _KIND_OF_WORD = {word: kind for kind, words in STREET_KINDS.items() for word in (kind, *words)}
-_UNIT_WORD = r"(?:\b(?:apartment|apt|ste|suite|unit)\b|#)"
-# A house number, then the street's name up to its kind, a unit, a new line, a comma or the end.
+_KIND = rf"(?:{'|'.join(_KIND_OF_WORD)})\b"
+_COMPASS = r"(?:n|s|e|w|ne|nw|se|sw|north|south|east|west)\b"
+_UNIT = r"(?:\b(?:apartment|apt|ste|suite|unit)\b|#)"
+# A house number, perhaps a direction, and the street's name. That ends at the kind of street,
+# which another direction may follow, or else at a unit, a comma or the end of the text.
 _STREET = (
-    rf"(?:^|,) ?(\d+[a-z]?) ([^,]+?)(?: ({'|'.join(_KIND_OF_WORD)})\b| ?(?:{_UNIT_WORD}|,|$))"
+    rf"^(?:.*?,)?? ?(\d+[a-z]?) (?:({_COMPASS}) (?!{_KIND}))?([^,]+?)"
+    rf"(?: ({_KIND})(?: ({_COMPASS}))?| ?(?:{_UNIT}|,|$)).*"
 )
-_DIRECTION = r" (n|s|e|w|ne|nw|se|sw|north|south|east|west)\b"
 
 # The Latin letters that are a plain letter with an accent, and those plain letters.
 _ACCENTED = {
@@ -50,17 +53,18 @@ def plain_words(text: Column | str) -> Column:
 def street_parts(words: Column) -> dict[str, Column]:
     """The ``house_number``, ``street_name``, ``street_kind`` and ``unit`` in a street's words.
 
-    A part that is absent is empty text, except for the unit, which is null.
+    The kind is abbreviated, and includes any direction. The first two are null if the words are no
+    street address, and the unit is null if there is none.
     """
+    parts = F.split(F.regexp_replace(words, _STREET, "|$1|$3|$4|$2$5"), r"\|")
+    number, name, kind, direction = (F.get(parts, place) for place in (1, 2, 3, 4))
     kinds = F.map_from_arrays(F.lit(list(_KIND_OF_WORD)), F.lit(list(_KIND_OF_WORD.values())))
-    direction = F.regexp_extract(words, f"{_STREET}(?:{_DIRECTION})?", 4)
     initials = F.regexp_replace(direction, "orth|outh|ast|est", "")
-    unit = F.regexp_extract(words, rf"{_UNIT_WORD}[ #]*(\w+)", 1)
     return {
-        "house_number": F.regexp_extract(words, _STREET, 1),
-        "street_name": F.replace(F.regexp_extract(words, _STREET, 2), F.lit(" ")),
-        "street_kind": F.concat_ws("", kinds[F.regexp_extract(words, _STREET, 3)], initials),
-        "unit": F.nullif(unit, F.lit("")),
+        "house_number": number,
+        "street_name": F.replace(name, F.lit(" ")),
+        "street_kind": F.concat_ws(" ", kinds[kind], initials),
+        "unit": F.nullif(F.regexp_extract(words, rf"{_UNIT}[ #]*(\w+)", 1), F.lit("")),
     }
 
 

@@ -16,11 +16,6 @@ def at_least(value: Column, bound: float) -> Column:
     return (value >= bound) & ~F.isnan(value)
 
 
-def above(value: Column, bound: float) -> Column:
-    """``value > bound``, but false for NaN."""
-    return (value > bound) & ~F.isnan(value)
-
-
 def row_sum(terms: Iterable[Column | str]) -> Column:
     """The sum of several columns of one row; 0 if there are none."""
     columns = [F.col(term) if isinstance(term, str) else term for term in terms]

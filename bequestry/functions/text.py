@@ -14,6 +14,7 @@ from bequestry.functions.logic import any_of
 UNKNOWN_REGION = "UNKNOWN"
 PHONE_DIGITS = 10
 
+_DATABASE_COLLATION = "UTF8_LCASE_RTRIM"
 _LISTED_YEAR = r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
 
 
@@ -24,7 +25,7 @@ def folded(text: Column | str) -> Column:
 
 def is_one_of(text: Column | str, values: Iterable[str]) -> Column:
     """Equality with any of the values, ignoring case and trailing spaces. Null stays null."""
-    return folded(text).isin([value.rstrip(" ").lower() for value in values])
+    return F.collate(text, _DATABASE_COLLATION).isin(list(values))
 
 
 def mentions(text: Column | str, words: Iterable[str]) -> Column:

@@ -7,25 +7,25 @@ from bequestry.extracts.records import households
 from bequestry.functions.addresses import plain_words, postal_district, street_parts
 from bequestry.functions.numbers import row_sum
 from bequestry.network.duplicates import personal_keys
-from bequestry.operators.joins import lookup
-from bequestry.sources import Source, open_source
-from bequestry.storage.scratch import materialize
+from bequestry.operators.joins import SpreadRecords, lookup
+from bequestry.sources import DonorData, Source, open_source
+from bequestry.storage.scratch import materialize, materialize_counted
 
 # In a shorter street name, one letter more or less usually makes another street.
 _MIN_LETTERS_FOR_TYPO = 6
-# What each part adds to the similarity where it agrees. It adds half where a side lacks it.
+# What each part adds to the similarity where it agrees. It adds half where one side lacks it.
 _PART_WEIGHTS = {"postal": 0.25, "town": 0.15, "unit": 0.1}
 _STREET_WEIGHT = 0.5
 
 
-def parsed_addresses(accounts: DataFrame) -> DataFrame:
-    """The billing addresses that have a house number and a street, in comparable parts."""
+def household_addresses(data: DonorData) -> DataFrame:
+    """The households' addresses that have a house number and a street, in comparable parts."""
     town = F.concat(
         F.nullif(plain_words("billing_city"), F.lit("")),
         F.lit(","),
         plain_words("billing_state_code"),
     )
-    cleaned = accounts.where(F.col("billing_street").isNotNull()).select(
+    cleaned = households(data).select(
         "account_id",
         "billing_street",
         plain_words("billing_street").alias("words"),
@@ -34,7 +34,7 @@ def parsed_addresses(accounts: DataFrame) -> DataFrame:
     )
     # Stored before the filter, which Spark would otherwise answer by parsing a second time.
     parts = materialize(cleaned.withColumns(street_parts(F.col("words"))).drop("words"))
-    return parts.where(F.col("house_number") != "")
+    return parts.where(F.col("house_number").isNotNull())
 
 
 def same_dwelling_links(addresses: DataFrame) -> DataFrame:
@@ -42,41 +42,20 @@ def same_dwelling_links(addresses: DataFrame) -> DataFrame:
 
     Two addresses are one building if house number and kind of street agree, so does either the
     postal district or the town, and the street names are equal once at most one letter is dropped
-    from each. Every such reading is a hash key, so addresses are grouped and never compared. A
-    building is one dwelling unless it has several known units.
+    from each. Every such reading is a key, so addresses are grouped and never compared. A building
+    is one dwelling unless it has several known units.
     """
-    name = F.col("street_name")
-    last_gap = F.when(F.length(name) >= _MIN_LETTERS_FOR_TYPO, F.length(name)).otherwise(0)
-    gap = F.col("gap")
-    # Digits stay: the 112th Street is no misspelling of the 113th.
-    droppable = (gap == 0) | ~name.substr(gap, F.lit(1)).between("0", "9")
-    reading = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
-    building = F.xxhash64("house_number", "street_kind", "locality", reading)
-    readings = (
-        addresses.withColumn("locality", F.explode(F.array_compact(F.array("postal", "town"))))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-        .where(droppable)
-        .select(building.alias("building"), "unit", "account_id")
-    )
-
-    lowest = F.min("account_id")
-    shared_buildings = (
-        readings.groupBy("building")
-        .agg(
-            (lowest < F.max("account_id")).alias("is_shared"),
-            (F.min("unit") < F.max("unit")).alias("has_units"),
-        )
-        .where("is_shared")
+    readings, size = materialize_counted(_building_readings(addresses))
+    divided = (F.min("unit") < F.max("unit")).alias("is_divided")
+    residents = (
+        SpreadRecords(readings, "building", row_count=size)
+        .join(readings.groupBy("building").agg(divided))
+        .withColumn("door", F.coalesce(F.when(F.col("is_divided"), F.col("unit")), F.lit("")))
     )
-    dwelling = F.xxhash64("building", F.when(F.col("has_units"), F.col("unit")))
-    residents = materialize(
-        lookup(readings, shared_buildings, "building", "inner").select(
-            dwelling.alias("dwelling"), "account_id"
-        )
-    )
-    first_residents = residents.groupBy("dwelling").agg(lowest.alias("match_account_id"))
+    dwelling = ["building", "door"]
     return (
-        lookup(residents, first_residents, "dwelling", "inner")
+        SpreadRecords(residents, dwelling, row_count=size)
+        .join(residents.groupBy(dwelling).agg(F.min("account_id").alias("match_account_id")))
         .where(F.col("account_id") != F.col("match_account_id"))
         .select("account_id", "match_account_id")
         .distinct()
@@ -90,17 +69,18 @@ def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
     says how much of the two addresses agrees, so that staff can start with the surest.
     """
     data = open_source(spark, source)
-    addresses = parsed_addresses(households(data))
-    links = materialize(same_dwelling_links(addresses))
+    addresses = household_addresses(data)
+    links, size = materialize_counted(same_dwelling_links(addresses))
 
-    keys = personal_keys(data)
-    known = links.join(keys, "account_id").join(
+    keys = materialize(personal_keys(data))
+    already_known = lookup(keys, links, "account_id", "inner").join(
         keys.withColumnRenamed("account_id", "match_account_id"), ["match_account_id", "key"]
     )
     matches = addresses.toDF(*(f"match_{name}" for name in addresses.columns))
     return (
-        lookup(links, matches, "match_account_id", "inner")
-        .join(known, links.columns, "left_anti")
+        SpreadRecords(links, "match_account_id", row_count=size)
+        .join(matches)
+        .join(already_known, links.columns, "left_anti")
         .join(addresses, "account_id")
         .select(
             "account_id",
@@ -112,11 +92,39 @@ def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _building_readings(addresses: DataFrame) -> DataFrame:
+    """The keys of the buildings that an address may mean, where another address might share one."""
+    locality = F.explode(F.array("postal", "town"))
+    sited = (
+        addresses.withColumn("locality", locality)
+        .where(F.col("locality").isNotNull())
+        .withColumn("site", F.concat_ws("|", "locality", "house_number", "street_kind"))
+        .select("site", "street_name", "unit", "account_id")
+    )
+    name, gap = F.col("street_name"), F.col("gap")
+    shared_sites = (
+        sited.groupBy("site")
+        .agg(F.count("*").alias("entries"), (F.min(name) < F.max(name)).alias("names_differ"))
+        .where(F.col("entries") > 1)
+    )
+    may_be_typo = F.col("names_differ") & (F.length(name) >= _MIN_LETTERS_FOR_TYPO)
+    gaps = F.sequence(F.lit(0), F.when(may_be_typo, F.length(name)).otherwise(0))
+    reading = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
+    return (
+        lookup(sited, shared_sites, "site", "inner")
+        .withColumn("gap", F.explode(gaps))
+        # Digits stay: West 112th Street is no misspelling of West 113th Street.
+        .where((gap == 0) | ~name.substr(gap, F.lit(1)).between("0", "9"))
+        .select(F.concat_ws("|", "site", reading).alias("building"), "unit", "account_id")
+    )
+
+
 def _similarity() -> Column:
     names = ("street_name", "match_street_name")
     street = 1 - F.levenshtein(*names) / F.greatest(*map(F.length, names))
-    parts = [
-        weight * F.coalesce((F.col(part) == F.col(f"match_{part}")).cast("double"), F.lit(0.5))
-        for part, weight in _PART_WEIGHTS.items()
-    ]
+    parts = []
+    for part, weight in _PART_WEIGHTS.items():
+        own, other = F.col(part), F.col(f"match_{part}")
+        agreement = F.when(own.eqNullSafe(other), 1).when(own != other, 0).otherwise(0.5)
+        parts.append(weight * agreement)
     return F.round(row_sum([_STREET_WEIGHT * street, *parts]), 3)

@@ -81,6 +81,14 @@ def lookup(
     return SpreadRecords(records, on).join(owners, how)
 
 
+def unmatched_keys(records: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys of records that no owner has.
+
+    They are usually few, so that the records themselves can then be sorted out without a shuffle.
+    """
+    return records.select(key).dropna().distinct().join(owners, key, "left_anti")
+
+
 def attach(entities: DataFrame, signals: Iterable[DataFrame], key: str) -> DataFrame:
     """Add tables of numbers with at most one row per key to each entity; 0 where there is none."""
     for signal in signals:

@@ -1,16 +1,17 @@
 """Tests on a record's columns, as data, so that a scorecard can be read, checked and varied."""
 
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructType
 
 from bequestry.functions.logic import all_of, any_of
-from bequestry.functions.numbers import above, at_least
 from bequestry.functions.text import is_one_of, mentions
+from bequestry.sources.schemas import SCHEMAS
 
 # Each takes a list of texts. Null fails all of them, the negative ones too.
 _TEXT_TESTS = {
@@ -26,10 +27,15 @@ _TEXT_TESTS = {
 
 # Each takes one number. Null and NaN fail all of them.
 _NUMBER_TESTS = {
-    "above": above,
-    "at_least": at_least,
-    "at_most": lambda value, bound: value <= bound,
-    "below": lambda value, bound: value < bound,
+    "above": operator.gt,
+    "at_least": operator.ge,
+    "at_most": operator.le,
+    "below": operator.lt,
+}
+
+# Only these can be NaN. Testing others for it would keep their filters from reaching the scan.
+_FLOATING_COLUMNS = {
+    field.name for schema in SCHEMAS.values() for field in schema if field.dataType == DoubleType()
 }
 
 
@@ -50,7 +56,9 @@ class Condition:
     value: tuple[str, ...] | float
 
     def holds(self) -> Column:
-        return (_TEXT_TESTS | _NUMBER_TESTS)[self.test](F.col(self.column), self.value)
+        column = F.col(self.column)
+        passes = (_TEXT_TESTS | _NUMBER_TESTS)[self.test](column, self.value)
+        return passes & ~F.isnan(column) if self.column in _FLOATING_COLUMNS else passes
 
     def made_exact(self) -> Self:
         """The same test, minding case and spaces. Exact tests are pushed down to the scan."""

@@ -58,6 +58,11 @@ class Rule(ABC):
     def points_column(self) -> str:
         return f"points_{self.name}"
 
+    @property
+    def tables(self) -> set[str]:
+        """The source tables that the rule reads."""
+        return {"accounts"}
+
     @property
     def outcomes(self) -> list[int]:
         """Every number of points that the rule can give, ascending."""
@@ -254,6 +259,11 @@ class RecordRule(Rule):
     where: tuple[Condition, ...]
     points: int
 
+    @property
+    def tables(self) -> set[str]:
+        through = {"contact_id": "contacts", "program_id": "programs"}
+        return {self.table, *(through[c] for c in SCHEMAS[self.table].names if c in through)}
+
     def qualifies(self) -> Column:
         return meets(self.where)
 
@@ -266,7 +276,8 @@ class RecordRule(Rule):
         return first_match([(self.qualifies(), self.worth())])
 
     def evidence(self) -> Column:
-        return F.when(self.qualifies(), self.worth())
+        """What needs to be kept of a record that qualifies."""
+        return self.worth()
 
     def decided_by(self, evidence: Column) -> Column:
         """The points that the deciding evidence earns; null without any."""
@@ -299,7 +310,7 @@ class FirstRecordRule(RecordRule):
 
     def evidence(self) -> Column:
         record = F.col(record_id(self.table)).alias("record_id")
-        return F.when(self.qualifies(), F.struct(record, self.worth().alias("worth")))
+        return F.struct(record, self.worth().alias("worth"))
 
     def decided_by(self, evidence: Column) -> Column:
         return evidence["worth"]

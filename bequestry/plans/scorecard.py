@@ -42,6 +42,11 @@ class Scorecard:
     def points_columns(self) -> list[str]:
         return [rule.points_column for rule in self.rules]
 
+    @property
+    def tables(self) -> list[str]:
+        """The source tables that scoring reads."""
+        return sorted({"accounts"}.union(*(rule.tables for rule in self.rules)))
+
     @property
     def account_rules(self) -> list[AccountRule]:
         return [rule for rule in self.rules if isinstance(rule, AccountRule)]
@@ -97,6 +102,7 @@ class Scorecard:
 
         ``keep`` adds columns or expressions of the accounts row.
         """
+        data.open(self.tables)
         own_points = [rule.earned().alias(rule.points_column) for rule in self.account_rules]
         points = data["accounts"].where(self.covers()).select("account_id", *keep, *own_points)
         leading = points.columns[: 1 + len(keep)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import any_of
@@ -59,8 +59,8 @@ def evidence_in(
     records: DataFrame, rules: Sequence[RecordRule], owner: str = "account_id"
 ) -> DataFrame:
     """The owner of each record that meets any of the rules, and its evidence under each."""
-    qualifying = records.where(any_of(rule.qualifies() for rule in rules))
-    return qualifying.select(owner, *(rule.evidence().alias(rule.points_column) for rule in rules))
+    tests = [rule.qualifies() for rule in rules]
+    return records.where(any_of(tests)).select(owner, *map(_evidence, rules, tests))
 
 
 def points_from_evidence(evidence: Iterable[DataFrame], rules: Sequence[RecordRule]) -> DataFrame:
@@ -72,6 +72,10 @@ def points_from_evidence(evidence: Iterable[DataFrame], rules: Sequence[RecordRu
     return _deciding(union_all(evidence), "account_id").select("account_id", *points)
 
 
+def _evidence(rule: RecordRule, qualifies: Column) -> Column:
+    return F.when(qualifies, rule.evidence()).alias(rule.points_column)
+
+
 def _deciding(evidence: DataFrame, owner: str) -> DataFrame:
     least = [F.min(name).alias(name) for name in evidence.columns if name != owner]
     return evidence.where(F.col(owner).isNotNull()).groupBy(owner).agg(*least)
@@ -84,7 +88,7 @@ def _through_contacts(
     contacts = data["contacts"].select(
         "contact_id",
         "account_id",
-        *(rule.evidence().alias(rule.points_column) for rule in own_rules),
+        *(_evidence(rule, rule.qualifies()) for rule in own_rules),
     )
     if not own_rules:
         return contacts.join(per_contact, "contact_id").drop("contact_id")

@@ -59,17 +59,14 @@ def heavy_hitters(ids: DataFrame) -> DataFrame:
 
 def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every source column, to notice a field that has emptied before it lowers scores."""
-    data = open_source(spark, source)
-    return union_all(column_profile(data[table], table) for table in SCORING_TABLES)
+    tables = open_source(spark, source).open(SCORING_TABLES)
+    return union_all(column_profile(rows, name) for name, rows in tables.items())
 
 
 def approx_catch_all_records(spark: SparkSession, source: Source) -> DataFrame:
     """Spot accounts and contacts that collect many people's rows, and so earn their points."""
-    data = open_source(spark, source)
     owners = union_all(
-        data[table].select(
-            F.lit(table).alias("table_name"), F.col(owner_column(table)).alias("record_id")
-        )
-        for table in RELATED_RECORDS
+        rows.select(F.lit(name).alias("table_name"), F.col(owner_column(name)).alias("record_id"))
+        for name, rows in open_source(spark, source).open(RELATED_RECORDS).items()
     )
     return heavy_hitters(owners.where(F.col("record_id").isNotNull()))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from bequestry.functions.logic import any_of
 from bequestry.functions.numbers import sum_where
 from bequestry.operators.frames import one_row_each, union_all
-from bequestry.operators.joins import lookup
+from bequestry.operators.joins import lookup, unmatched_keys
 from bequestry.session import run_together
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
 from bequestry.storage import files
 from bequestry.storage.exports import write_table
-from bequestry.storage.scratch import output_folder
+from bequestry.storage.scratch import materialize, output_folder
 
 # For each table: its columns that point to a row of another table, and that table.
 LINKS = {
@@ -61,7 +61,8 @@ def failing_rows(data: DonorData, table: str) -> DataFrame:
         failures.append(failing.withColumn("check_name", F.explode(failed)))
     for link, target in LINKS.get(table, {}).items():
         ids = data[target].select(F.col(record_id(target)).alias(link))
-        orphans = lookup(rows.dropna(subset=link), ids, link, "left_anti")
+        unknown = materialize(unmatched_keys(rows, ids, link))
+        orphans = lookup(rows.dropna(subset=link), unknown, link, "left_semi")
         failures.append(orphans.withColumn("check_name", F.lit(f"{link}_orphan")))
     return union_all(failures).fillna(1, "failed_rows")
 
@@ -75,7 +76,7 @@ def source_validation_report(
     ``<output>/report``. A table that does not fit its schema stops the run before any write.
     """
     data = open_source(spark, source)
-    tables = dict(zip(SCORING_TABLES, run_together(spark, data.__getitem__, SCORING_TABLES)))
+    tables = data.open(SCORING_TABLES)
     output = output_folder(spark, output)
 
     def check(table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,12 @@ class DonorData:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name. Listing files and reading schemas is waiting, so it overlaps."""
+        names = list(names)
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(names, pool.map(self.__getitem__, names)))
+
     def stream(self, name: str) -> DataFrame:
         """A table's rows as they arrive."""
         if self._read_stream is None:
@@ -113,8 +120,8 @@ class DonorData:
 
     def register_views(self, names: Iterable[str] = SCORING_TABLES) -> None:
         """Make tables available to ``spark.sql`` under their names."""
-        for name in names:
-            self[name].createOrReplaceTempView(name)
+        for name, rows in self.open(names).items():
+            rows.createOrReplaceTempView(name)
 
 
 Source = DonorData | str | os.PathLike

@@ -1,6 +1,12 @@
-"""Plain CSV and Parquet folders for other systems to read. A new export replaces the last one."""
+"""Plain CSV and Parquet folders for other systems to read.
 
-from collections.abc import Sequence
+A new export replaces the last one through Spark's overwrite mode. Each export marks its folder,
+and a path that holds any other data is refused, so a mistyped output cannot destroy a source.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -9,6 +15,13 @@ from pyspark.sql.types import StructType
 
 from bequestry.storage import files
 
+# Spark skips names with a leading underscore when it reads a folder.
+EXPORT_MARKER = "_BEQUESTRY_EXPORT"
+
+# How the names in a folder that may be replaced begin.
+_OF_AN_EXPORT = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
+_OF_A_KILLED_WRITE = re.compile(r"_temporary|\.spark-staging-")
+
 # RFC 4180, with null as an empty field and empty text as "". Outer spaces are data.
 _CSV_DIALECT = {
     "header": True,
@@ -18,9 +31,6 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# How the names in an export's folder begin: data files, their checksums, and Spark's own marks.
-_EXPORT_NAMES = ("part-", ".part-", "_", "._", ".spark-staging-")
-
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Read CSV by position under a schema, keeping empty text apart from null."""
@@ -29,15 +39,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
     return spark.read.schema(schema).options(**settings).csv(path)
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def write_csv(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Export rows as CSV files with a header each, and return them as they read back."""
-    _replacing(rows, path, folders_by).options(**_CSV_DIALECT).csv(path)
+    with _replacing(rows, path, folders_by) as writer:
+        writer.options(**_CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema).select(rows.columns)
 
 
-def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Export rows as a Parquet table, and return them as they read back."""
-    _replacing(rows, path, folders_by).parquet(path)
+    with _replacing(rows, path) as writer:
+        writer.parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -45,21 +61,27 @@ def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[i
     """Replace the folders of some values of a partitioned Parquet table, and keep the others."""
     written = Observation()
     observed = rows.observe(written, F.collect_set(column).alias("values"))
-    _replacing(observed, path, [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
+    with _replacing(observed, path, [column]) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     # Spark leaves alone the folder of a value that has no rows this time.
     for value in set(values) - set(written.get["values"]):
-        write_table(rows.drop(column).limit(0), files.join(path, f"{column}={value}"))
+        emptied = files.join(path, f"{column}={value}")
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(emptied)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+@contextmanager
+def _replacing(
+    rows: DataFrame, path: str, folders_by: Sequence[str] = ()
+) -> Iterator[DataFrameWriter]:
+    _refuse_foreign_files(rows.sparkSession, path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    yield writer.partitionBy(*folders_by) if folders_by else writer
+    files.write_text(rows.sparkSession, files.join(path, EXPORT_MARKER), "")
 
 
-def _replacing(rows: DataFrame, path: str, folders_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces an earlier export, but refuses a path that holds anything else."""
-    own = (*_EXPORT_NAMES, *(f"{column}=" for column in folders_by))
-    for name in files.list_names(rows.sparkSession, path):
-        if not name.startswith(own):
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    names = files.list_names(spark, path)
+    replaceable = _OF_AN_EXPORT if EXPORT_MARKER in names else _OF_A_KILLED_WRITE
+    for name in names:
+        if not replaceable.match(name):
             raise FileExistsError(f"{path} holds {name}, which is no part of an earlier export")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*folders_by) if folders_by else writer

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import any_of, first_match
-from bequestry.functions.numbers import or_zero, sum_money
-from bequestry.operators.joins import lookup
+from bequestry.functions.numbers import sum_money
+from bequestry.operators.joins import SpreadRecords, unmatched_keys
 from bequestry.plans import bequest
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
-from bequestry.storage.scratch import output_folder
+from bequestry.storage.scratch import materialized_briefly, output_folder
 from bequestry.storage.tables import AppendTable, KeyedTable
 from bequestry.streaming.runner import first_arrivals, run_stream
 
@@ -48,14 +48,16 @@ def stream_gift_ingest(
     output = output_folder(spark, output)
     accepted = AppendTable(spark, files.join(output, "accepted"), _INGESTED)
     quarantine = AppendTable(spark, files.join(output, "quarantine"), _INGESTED)
-    known = data["accounts"].select("account_id", F.lit("accepted").alias("ingest_status"))
-    status = F.col("ingest_status")
+    accounts = data["accounts"]
     refusal = F.when(F.col("account_id").isNull(), "no_account").otherwise("unknown_account")
 
     def store(gifts: DataFrame, version: int) -> None:
-        checked = lookup(gifts, known, "account_id")
-        accepted.append(checked.where(status.isNotNull()), version)
-        quarantine.append(checked.where(status.isNull()).withColumn("ingest_status", refusal), version)
+        owned = SpreadRecords(gifts.dropna(subset="account_id"), "account_id")
+        with materialized_briefly(spark, unmatched_keys(gifts, accounts, "account_id")) as unknown:
+            taken = owned.join(unknown, "left_anti")
+            refused = gifts.where("account_id IS NULL").unionByName(owned.join(unknown, "left_semi"))
+            accepted.append(taken.withColumn("ingest_status", F.lit("accepted")), version)
+            quarantine.append(refused.withColumn("ingest_status", refusal), version)
 
     arriving = data.stream("opportunities").withColumn("is_late", is_late())
     run_stream(first_arrivals(arriving.drop("created_at", "loaded_at")), store, output, interval)
@@ -67,12 +69,12 @@ def stream_gift_type_points(
 ) -> DataFrame:
     """Keep each account's planned-gift, stock and donor-advised-fund points current."""
     output = output_folder(spark, output)
-    # A minimum is the same however often a row comes, so there is no need to remember rows.
+    # An extreme is the same however often a row comes, so there is no need to remember rows.
     points = (
         earning_gifts(open_source(spark, source).stream("opportunities"))
         .groupBy("account_id")
         .agg(
-            *(or_zero(F.min(r.evidence())).alias(r.points_column) for r in bequest.GIFT_RULES),
+            *(F.max(rule.rate()).alias(rule.points_column) for rule in bequest.GIFT_RULES),
             F.min("created_at").alias("first_signal_at"),
         )
     )

@@ -95,10 +95,14 @@ def by_key(result: DataFrame, key: str = "account_id") -> dict:
     return keyed
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that ran, as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def _same(got: object, wanted: object) -> bool:
