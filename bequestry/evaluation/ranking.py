@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import or_zero, score_band, sum_where, weighted_mean
@@ -86,10 +86,7 @@ def removal_impact(points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     with_lasts = points.withColumn("lasts", lasts.select(in_order).scalar())
 
     last = [F.get("lasts", variant) for variant in range(len(variants))]
-    listed = [
-        (score > end["score"]) | ((score == end["score"]) & (F.col("account_id") <= end["account_id"]))
-        for score, end in zip(variants, last)
-    ]
+    listed = list(map(_ranks_at_least, variants, last))
     per_rule = one_row_each(
         {
             "rule_name": rule.name,
@@ -138,3 +135,8 @@ def rule_removal_impact(spark: SparkSession, source: Source) -> DataFrame:
 def unsummed_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How households would move if the survey, owner and volunteer points were summed too."""
     return band_moves(score_components(spark, source))
+
+
+def _ranks_at_least(score: Column, other: Column) -> Column:
+    wins_tie = F.col("account_id") <= other["account_id"]
+    return (score > other["score"]) | ((score == other["score"]) & wins_tie)

@@ -1,7 +1,7 @@
 """What the scores would be under other readings of the same rules.
 
-A variant's rules ride along in the built-in scorecard as unsummed ones, so one pass over the
-tables gives both scores.
+Where only the rules differ, the variants ride along in the built-in scorecard as unsummed rules,
+so that one pass over the tables gives both scores.
 """
 
 from dataclasses import replace
@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 
 from bequestry.functions.logic import first_match
 from bequestry.functions.numbers import row_sum
+from bequestry.functions.text import is_one_of
 from bequestry.plans import bequest
 from bequestry.plans.rules import Rule
+from bequestry.quality.audits import CATEGORY_COLUMNS, without_stray_space
 from bequestry.sources import Source, open_source
+from bequestry.updates.scores import score_differences
 
 _FIVE_RECENT_YEARS = replace(bequest.RECENT_GIVING, columns=bequest.RECENT_GIVING.columns[:5])
 
+# The categories whose case matters to the score, by column.
+_MATCHED_EXACTLY = {
+    bequest.DONOR_STATUS.column: tuple(bequest.DONOR_STATUS.points),
+    bequest.PARTNER_STATUS.column: tuple(bequest.PARTNER_STATUS.points),
+    bequest.IS_FORMER_STAFF.column: bequest.IS_FORMER_STAFF.value,
+}
+
 
 def exact_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The households whose score would change or vanish if text were compared exactly."""
@@ -29,11 +39,11 @@ def exact_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
     score, exact_score = F.col("score"), F.col("exact_score")
     total = F.when(F.col("still_scored"), row_sum(rule.points_column for rule in variants))
-    effect = first_match([(exact_score < score, "lower"), (exact_score > score, "higher")], "dropped")
+    effect = F.when(exact_score < score, "lower").when(exact_score > score, "higher")
     return (
         points.select("account_id", score, total.alias("exact_score"))
         .where(~exact_score.eqNullSafe(score))
-        .withColumn("effect", effect)
+        .withColumn("effect", effect.otherwise("dropped"))
     )
 
 
@@ -59,6 +69,28 @@ def score_as_documented(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def spelling_repair_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """The households whose score would appear or change if stray spellings were fixed.
+
+    A category that differs from one that the rules know only in case or in white space at its
+    ends, such as "active" or " Household", is read as that one. The result is what a clean-up at
+    the source would be worth, in the form of the differences that it would cause.
+    """
+    data = open_source(spark, source)
+    card = bequest.bequest_scorecard(data.charity)
+    repaired = {
+        table: data[table].withColumns({name: _repaired(name) for name in columns})
+        for table, columns in CATEGORY_COLUMNS.items()
+    }
+    return score_differences(card.scores(data), card.scores(data.replacing(**repaired)))
+
+
+def _repaired(column: str) -> Column:
+    trimmed = without_stray_space(column)
+    known = _MATCHED_EXACTLY.get(column, ())
+    return first_match(((is_one_of(trimmed, [text]), text) for text in known), trimmed)
+
+
 def _alongside(rule: Rule) -> Rule:
     return replace(rule, name=f"variant_{rule.name}", summed=False)
 

@@ -4,12 +4,14 @@ The extracts apply the scorecard's own conditions, so they cannot drift apart fr
 keep repeated rows, and rows whose contact or account is unknown.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.operators.joins import lookup
 from bequestry.plans import bequest
-from bequestry.plans.conditions import meets
+from bequestry.plans.conditions import Condition, meets
 from bequestry.plans.rules import RecordRule
 from bequestry.sources import DonorData, Source, open_source
 
@@ -51,6 +53,19 @@ def with_accounts(records: DataFrame, contacts: DataFrame, link: str) -> DataFra
     return lookup(records, owners, link)
 
 
+def described_memberships(data: DonorData, where: Iterable[Condition] = ()) -> DataFrame:
+    """The memberships that meet some conditions, each with its program, contact and account."""
+    link = "member_contact_id"
+    memberships = data["memberships"].drop("membership_id")
+    programs = data["programs"].withColumn("member_program_id", F.col("program_id"))
+    described = (
+        memberships.withColumnsRenamed({"contact_id": link, "program_id": "member_program_id"})
+        .join(programs, "member_program_id", "left")
+        .where(meets(where))
+    )
+    return with_accounts(described, data["contacts"], link).select(_MEMBERSHIP_COLUMNS)
+
+
 def accounts_with_gift(data: DonorData, rule: RecordRule) -> DataFrame:
     return data["opportunities"].where(rule.qualifies()).select("account_id").distinct()
 
@@ -76,26 +91,12 @@ def extract_board_members(spark: SparkSession, source: Source) -> DataFrame:
 
 def extract_programs(spark: SparkSession, source: Source) -> DataFrame:
     """Every program membership, with its program's details and the member's account."""
-    data = open_source(spark, source)
-    memberships = data["memberships"].select(
-        F.col("contact_id").alias("member_contact_id"),
-        F.col("program_id").alias("member_program_id"),
-        "member_role",
-        "start_date",
-        "end_date",
-    )
-    programs = data["programs"].withColumn("member_program_id", F.col("program_id"))
-    described = memberships.join(programs, "member_program_id", "left")
-    resolved = with_accounts(described, data["contacts"], "member_contact_id")
-    return resolved.select(_MEMBERSHIP_COLUMNS)
+    return described_memberships(open_source(spark, source))
 
 
 def extract_volunteers(spark: SparkSession, source: Source) -> DataFrame:
     """Memberships in volunteer programs, with program details and the member's account."""
-    data = open_source(spark, source)
-    programs = data["programs"].where(bequest.VOLUNTEER.qualifies())
-    memberships = extract_programs(spark, data.replacing(programs=programs))
-    return memberships.where(F.col("program_id").isNotNull())
+    return described_memberships(open_source(spark, source), bequest.VOLUNTEER.where)
 
 
 def extract_daf_donors(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,7 +32,8 @@ def approx_donor_reach(spark: SparkSession, source: Source) -> DataFrame:
     yearly = gifts.groupBy("gift_type", "giving_year").agg(
         F.count("*").alias("gift_count"), distinct_sketch("donor").alias("donors")
     )
-    recent = Window.partitionBy("gift_type").orderBy("giving_year").rangeBetween(1 - RECENT_YEARS, 0)
+    over_time = Window.partitionBy("gift_type").orderBy("giving_year")
+    recent = over_time.rangeBetween(1 - RECENT_YEARS, 0)
     return yearly.withColumns(
         {
             "year_donors": F.hll_sketch_estimate("donors"),

@@ -31,7 +31,7 @@ def gift_year() -> Column:
 
 
 def yearly_giving(gifts: DataFrame) -> DataFrame:
-    """Per ``account_id`` and ``year``: the gifts' number and total, and their first and last day."""
+    """Per ``account_id`` and ``year``: the gifts' number, total, first day and last day."""
     return (
         each_once(gifts, "account_id", "close_date", "amount")
         .groupBy("account_id", gift_year())

@@ -12,6 +12,12 @@ from bequestry.sources import Source, open_source
 from bequestry.storage.scratch import materialize
 
 
+def first_planned_gifts(opportunities: DataFrame) -> DataFrame:
+    """The day on which each account's first planned gift was entered, as ``planned_on``."""
+    planned = opportunities.where(F.col("account_id").isNotNull() & bequest.IS_PLANNED_GIFT.holds())
+    return planned.groupBy("account_id").agg(F.min("created_at").cast("date").alias("planned_on"))
+
+
 def planned_gift_stage_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Planned gifts by year of entry and stage, and how many of them earn points."""
     planned = each_once(
@@ -34,11 +40,7 @@ def giving_before_planned_gift(spark: SparkSession, source: Source) -> DataFrame
     """How each account gave before its first planned gift was entered."""
     owned = open_source(spark, source)["opportunities"].where(F.col("account_id").isNotNull())
     is_planned = bequest.IS_PLANNED_GIFT.holds().eqNullSafe(True)
-    planners = materialize(
-        owned.where(is_planned)
-        .groupBy("account_id")
-        .agg(F.min("created_at").cast("date").alias("planned_on"))
-    )
+    planners = materialize(first_planned_gifts(owned))
 
     is_asset = bequest.STOCK_GIFT.qualifies() | bequest.DAF_GIFT.qualifies()
     gifts = owned.where(bequest.IS_RECEIVED.holds() & ~is_planned).select(

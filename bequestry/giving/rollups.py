@@ -1,4 +1,4 @@
-"""Rebuilding the account roll-ups that the scorecard reads, and seeing where the stored ones lag."""
+"""Rebuilding the account roll-ups that the scorecard reads, and finding stale ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -5,7 +5,9 @@ donor_years AS (
     FROM gifts
     GROUP BY account_id
 ),
-amounts AS (SELECT account_id, gift_year AS giving_year, sum(amount) AS amount FROM gifts GROUP BY ALL)
+amounts AS (
+    SELECT account_id, gift_year AS giving_year, sum(amount) AS amount FROM gifts GROUP BY ALL
+)
 SELECT cohort_year, giving_year, count(*) AS cohort_size,
        count(*) FILTER (list_contains(years, giving_year)) AS active_count,
        count(*) FILTER (len([y FOR y IN years IF y <= giving_year]) = giving_year - cohort_year + 1)

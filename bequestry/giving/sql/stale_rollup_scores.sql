@@ -3,7 +3,8 @@ WITH refreshed AS (
     FROM ${giving_rollup_rebuild} AS rollups JOIN accounts USING (account_id)
 ),
 rebuilt AS (WITH accounts AS (SELECT * FROM refreshed) SELECT * FROM ${summed_points})
-SELECT account_id, s.score AS stored_score, r.score AS rebuilt_score, r.score - s.score AS score_gap,
+SELECT account_id, s.score AS stored_score, r.score AS rebuilt_score,
+       r.score - s.score AS score_gap,
        concat_ws('+',
            if(s.points_donor_status <> r.points_donor_status, 'donor_status', NULL),
            if(s.points_early_donor <> r.points_early_donor, 'early_donor', NULL),

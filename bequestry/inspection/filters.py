@@ -64,7 +64,7 @@ def foundations_without_partnership(spark: SparkSession, source: Source) -> Data
 
 
 def accounts_in_streak_band(spark: SparkSession, source: Source, band: int = 0) -> DataFrame:
-    """Accounts whose giving streak lies in one band of the streak rule, by default 8 to 10 years."""
+    """Accounts whose giving streak lies in one of the rule's bands, by default 8 to 10 years."""
     covered = bequest.GIVING_STREAK.bands[band].covers(F.col("consecutive_years"))
     accounts = open_source(spark, source)["accounts"]
     return accounts.where(covered).select("account_id", "consecutive_years")

@@ -1 +1,3 @@
-SELECT account_id, coalesce(nullif(COLUMNS('^gifts_year_'), 'NaN'::DOUBLE), 0) FROM accounts
+SELECT account_id,
+       CASE WHEN NOT isnan(COLUMNS('^gifts_year_')) THEN COLUMNS('^gifts_year_') ELSE 0 END
+FROM accounts

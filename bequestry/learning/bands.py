@@ -26,13 +26,15 @@ from bequestry.sources import Source, open_source
 from bequestry.storage import files
 from bequestry.storage.scratch import materialize, output_folder
 
-# The rules to find bands for, each with the range within which a band may begin.
+# The rules to find bands for.
 _CANDIDATES = (
-    (Bands(name="giving_streak", column="consecutive_years", bands=()), 0, 100),
-    (Bands(name="giving_years", column="years_donated", measure="listed_years", bands=()), 0, 100),
-    (Bands(name="last_gift_year", column="last_close_date", measure="year", bands=()), 1900, 2100),
-    (Bands(name="first_gift_year", column="first_close_date", measure="year", bands=()), 1900, 2100),
+    Bands(name="giving_streak", column="consecutive_years", bands=()),
+    Bands(name="giving_years", column="years_donated", measure="listed_years", bands=()),
+    Bands(name="last_gift_year", column="last_close_date", measure="year", bands=()),
+    Bands(name="first_gift_year", column="first_close_date", measure="year", bands=()),
 )
+# For each measure, the range within which a band may begin.
+_EDGE_RANGES = {"value": (0, 100), "listed_years": (0, 100), "year": (1900, 2100)}
 
 POINTS_TO_DOUBLE_ODDS = 10
 _MIN_BAND_SHARE = 0.02
@@ -46,6 +48,9 @@ class Bin(NamedTuple):
     households: int
     positives: int
 
+    def absorbing(self, above: "Bin") -> "Bin":
+        return Bin(self.low, self.households + above.households, self.positives + above.positives)
+
 
 def band_edges(bins: Sequence[Bin], max_bands: int) -> list[int]:
     """Where the second and later bands begin, given the outcome counts for each value in order.
@@ -62,8 +67,7 @@ def band_edges(bins: Sequence[Bin], max_bands: int) -> list[int]:
         )
         if both_large and contrast >= _MIN_CHI_SQUARE and len(bins) <= max_bands:
             break
-        left, right = bins[at], bins.pop(at + 1)
-        bins[at] = Bin(left.low, left.households + right.households, left.positives + right.positives)
+        bins[at] = bins[at].absorbing(bins.pop(at + 1))
     return [each.low for each in bins[1:]]
 
 
@@ -80,10 +84,10 @@ def learned_scorecard_bands(
     output = output_folder(spark, output)
     card = bequest.bequest_scorecard()
     built_in = card.only("giving_streak", "giving_years", "recent_giving", "early_donor")
-    names = [rule.name for rule, _, _ in _CANDIDATES]
+    names = [rule.name for rule in _CANDIDATES]
     measures = [
-        clamp(rule.measured(), low, high).cast("int").alias(rule.name)
-        for rule, low, high in _CANDIDATES
+        clamp(rule.measured(), *_EDGE_RANGES[rule.measure]).cast("int").alias(rule.name)
+        for rule in _CANDIDATES
     ]
     households = materialize(
         card.only(bequest.PLANNED_GIFT.name)
@@ -106,10 +110,10 @@ def learned_scorecard_bands(
 
 def _with_edges(examples: DataFrame, max_bands: int) -> list[Bands]:
     """The candidate rules with bands that cover all values, as yet without points."""
-    rules = [rule for rule, _, _ in _CANDIDATES]
+    names = [rule.name for rule in _CANDIDATES]
     # At most one row per candidate and whole value in its range.
     counts = (
-        examples.unpivot(["households", "label"], [rule.name for rule in rules], "rule", "low")
+        examples.unpivot(["households", "label"], names, "rule", "low")
         .dropna()
         .groupBy("rule", "low")
         .agg(F.sum("households"), sum_where(F.col("label") == 1, "households"))
@@ -121,7 +125,7 @@ def _with_edges(examples: DataFrame, max_bands: int) -> list[Bands]:
         ends = zip([None, *edges], [*(edge - 1 for edge in edges), None])
         return replace(rule, bands=tuple(Band(0, low, high) for low, high in ends))
 
-    return [banded(rule) for rule in rules]
+    return [banded(rule) for rule in _CANDIDATES]
 
 
 def _with_points(rules: list[Bands], examples: DataFrame) -> list[Bands]:

@@ -19,13 +19,15 @@ _HASHED_TERMS = 2**14
 
 
 def intent_pipeline() -> Pipeline:
-    """From ``answer`` to ``prediction``: words and word pairs, so that "not yet" is its own term."""
+    """From ``answer`` to ``prediction``: by words, and by word pairs such as "not yet"."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="answer", outputCol="words", pattern=r"[^\p{L}\p{N}\p{So}]+"),
             NGram(inputCol="words", outputCol="pairs", n=2),
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+            HashingTF(
+                inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+            ),
             LogisticRegression(
                 family="multinomial",
                 weightCol="submissions",

@@ -13,7 +13,7 @@ _FEATURES = ["loyalty", "tenure", "streak", "recent_years", "is_new", "frequency
 
 
 def donor_years(gifts: DataFrame) -> DataFrame:
-    """Per account and giving year: what was known by its end, and whether the donor then ``lapsed``."""
+    """Per account and giving year: what was known by its end, and whether it then ``lapsed``."""
     year = F.col("year")
     so_far = Window.partitionBy("account_id").orderBy(year)
     giving_years = F.row_number().over(so_far)

@@ -107,12 +107,15 @@ def learned_bequest_propensity(
     features = [*history, *(rule.points_column for rule in _INPUT_RULES), "base_score"]
     households = materialize(
         points.withColumn("base_score", base_score()).select(
-            "account_id", is_held_out("account_id"), has_planned_gift().alias("has_planned_gift"), *features
+            "account_id",
+            is_held_out("account_id"),
+            has_planned_gift().alias("has_planned_gift"),
+            *features,
         )
     )
 
-    held_out = F.col("is_held_out")
-    examples = households.where(~held_out).withColumn("label", F.col("has_planned_gift").cast("int"))
+    held_out, label = F.col("is_held_out"), F.col("has_planned_gift").cast("int")
+    examples = households.where(~held_out).withColumn("label", label)
     scored = with_probability(households, examples, features, _PROPENSITY_PENALTY, output)
     rankings = {"model": F.col("probability"), "hand_made_score": F.col("base_score")}
     write_quality(ranking_quality(scored.where(held_out), "has_planned_gift", rankings), output)
@@ -125,5 +128,5 @@ def learned_rule_weights(spark: SparkSession, source: Source, penalty: float = 0
 
 
 def learned_score_calibration(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn points into a probability of an open planned gift that never falls as the score rises."""
+    """Turn the score into a probability of an open planned gift that never falls as it rises."""
     return calibration(summed_points(open_source(spark, source)))

@@ -81,30 +81,35 @@ def learned_donor_segments(
     )
     # The twelve rules allow 27,648 combinations of points.
     assignment = F.broadcast(numbered.select(*columns, "segment", "squared_distance"))
-    return points.join(assignment, columns).select("account_id", "score", "segment", "squared_distance")
+    segmented = points.join(assignment, columns)
+    return segmented.select("account_id", "score", "segment", "squared_distance")
 
 
 def _filled_up(
     labelled: DataFrame, columns: Sequence[str], count: int
 ) -> tuple[DataFrame, list[Segment]]:
-    """Split the widest segment along its widest rule until there are enough, or none can be split."""
+    """Split the widest segment along its widest rule until there are enough or none splits."""
     while True:
         segments = _summarise(labelled, columns)
         widest = max(segments, key=lambda segment: segment.scatter.max(), default=None)
         if len(segments) >= count or widest is None or not widest.scatter.any():
             return labelled, segments
         axis = int(widest.scatter.argmax())
-        leaves = (F.col("label") == widest.label) & (F.col(columns[axis]) > float(widest.mean[axis]))
+        above_mean = F.col(columns[axis]) > float(widest.mean[axis])
+        leaves = (F.col("label") == widest.label) & above_mean
         new_label = segments[-1].label + 1
         labelled = labelled.withColumn("label", F.when(leaves, new_label).otherwise(F.col("label")))
 
 
 def _summarise(labelled: DataFrame, columns: Sequence[str]) -> list[Segment]:
     """One entry per label, in their order. The sums are whole numbers, and so exact."""
-    sums = ", ".join(f"sum({name} * households)" for name in columns)
-    squares = ", ".join(f"sum({name} * {name} * households)" for name in columns)
+    first_moments = ", ".join(f"sum({name} * households)" for name in columns)
+    second_moments = ", ".join(f"sum({name} * {name} * households)" for name in columns)
     totals = labelled.groupBy("label").agg(
-        F.sum("households"), F.min("lowest_id"), F.expr(f"array({sums})"), F.expr(f"array({squares})")
+        F.sum("households"),
+        F.min("lowest_id"),
+        F.expr(f"array({first_moments})"),
+        F.expr(f"array({second_moments})"),
     )
     return [
         Segment(

@@ -31,10 +31,7 @@ def save_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:
     """The model that was last saved under an output folder."""
-    saved = Versions(spark, files.join(output, "model")).current()
-    if not saved:
-        raise FileNotFoundError(f"no model has been saved in {output}")
-    return PipelineModel.load(saved[-1].path)
+    return PipelineModel.load(Versions(spark, files.join(output, "model")).latest())
 
 
 def logistic_pipeline(features: Sequence[str], **settings) -> Pipeline:

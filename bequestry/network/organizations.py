@@ -23,8 +23,8 @@ def organization_graph(data: DonorData, members: DataFrame) -> GroupGraph:
         .select("contact_id", F.col("organization_id").alias("group"))
     )
     people = data["contacts"].select("contact_id", "account_id")
-    belonging = lookup(roles, people, "contact_id", "inner").select("account_id", "group").distinct()
-    of_members = lookup(materialize(belonging), members, "account_id", "inner")
+    belonging = lookup(roles, people, "contact_id", "inner").select("account_id", "group")
+    of_members = lookup(materialize(belonging.distinct()), members, "account_id", "inner")
     return GroupGraph(of_members.withColumnRenamed("account_id", "member"))
 
 

@@ -10,4 +10,5 @@ reached(account_id, hops, introducer_id) USING KEY (account_id) AS (
     WHERE there.account_id NOT IN (SELECT account_id FROM recurring.reached)
     GROUP BY there.account_id
 )
-SELECT account_id, hops, introducer_id FROM ${extract_households} LEFT JOIN reached USING (account_id)
+SELECT account_id, hops, introducer_id
+FROM ${extract_households} LEFT JOIN reached USING (account_id)

@@ -25,6 +25,6 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
 
 
 def with_zero_row(counts: DataFrame) -> DataFrame:
-    """Add a row of zeros to a table of counts, so that a report on it has its rows even if empty."""
+    """Add a row of zeros to a table of counts, so that an empty one still gets its report."""
     zeros = [F.lit(0).cast(field.dataType).alias(field.name) for field in counts.schema]
     return counts.unionByName(counts.sparkSession.range(0, 1, 1, 1).select(zeros))

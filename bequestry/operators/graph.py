@@ -65,7 +65,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 
 class GroupGraph:
-    """Members who are neighbours if they share a group, given as distinct ``member``-``group`` rows.
+    """Members who are neighbours if they share a group, from distinct ``member``-``group`` rows.
 
     Values travel from members to their groups and back. The pairs within a group are never
     formed, so a step's cost is linear in the memberships, whatever the size of the largest group.
@@ -77,8 +77,8 @@ class GroupGraph:
         self._by_group = SpreadRecords(self.memberships, "group", row_count=size)
 
     def nearest_sources(self, sources: DataFrame) -> DataFrame:
-        """For each reachable ``member``: its fewest ``hops`` and the lowest ``source`` that near."""
-        frontier, size = materialize_counted(sources.select("member", F.col("member").alias("source")))
+        """Per reachable ``member``: its fewest ``hops``, and the lowest ``source`` that near."""
+        frontier, size = materialize_counted(sources.selectExpr("member", "member AS source"))
         levels = [frontier]
         lowest = F.min("source").alias("source")
         while size:
@@ -104,10 +104,10 @@ class GroupGraph:
             )
 
         weights = per_member(self.memberships, F.max(start))
-        renewed = damping * F.sum("received") + (1 - damping) * F.max(start)
+        renewed = damping * F.sum("share") + (1 - damping) * F.max(start)
         for step in range(1, steps + 1):
             sent = weights.select("member", (F.col("weight") / F.col("groups")).alias("sent"))
-            shares = self._by_member.join(sent).groupBy("group").agg(F.avg("sent").alias("received"))
+            shares = self._by_member.join(sent).groupBy("group").agg(F.avg("sent").alias("share"))
             weights = per_member(self._by_group.join(shares), renewed)
             if step % _STEPS_PER_PLAN == 0 and step < steps:
                 weights = materialize(weights)

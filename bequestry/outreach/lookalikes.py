@@ -18,7 +18,9 @@ def nearest_planners(points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Match each household without a planned gift to the nearest with one, by the rules' points."""
     axes = {rule.points_column: rule.outcomes for rule in rules}
     is_model = F.col("is_model")
-    households = materialize(points.select("account_id", *axes, has_planned_gift().alias("is_model")))
+    households = materialize(
+        points.select("account_id", *axes, has_planned_gift().alias("is_model"))
+    )
     cells = materialize(
         households.groupBy(*axes, is_model).agg(
             F.count("*").alias("model_count"), F.min("account_id").alias("model_id")

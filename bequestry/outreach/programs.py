@@ -48,7 +48,7 @@ def service_spans(memberships: DataFrame, contacts: DataFrame, today: date) -> D
 
 
 def volunteer_service_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's unbroken periods of volunteering, to tell current volunteers from past ones."""
+    """Each account's periods of volunteering, to tell current volunteers from past ones."""
     data = open_source(spark, source)
     volunteering = related_records(data, "memberships").where(VOLUNTEER.qualifies())
     return service_spans(volunteering, data["contacts"], data.charity.year_end)
@@ -73,10 +73,9 @@ def program_prospect_yield(spark: SparkSession, source: Source) -> DataFrame:
         "prospect_count": F.count_if(F.col("score") >= data.charity.prospect_score),
         "planned_gift_count": F.count_if("planned"),
     }
-    per_program = (
-        per_account.join(scores, "account_id", "left")
-        .groupBy("program_id")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.avg("score").alias("mean_score"))
+    scored = per_account.join(scores, "account_id", "left")
+    per_program = scored.groupBy("program_id").agg(
+        *(count.alias(name) for name, count in counts.items()), F.avg("score").alias("mean_score")
     )
     programs = data["programs"].select("program_id", "program_name")
     return programs.join(per_program, "program_id", "left").fillna(0, list(counts))

@@ -77,8 +77,9 @@ def household_score_ranks(spark: SparkSession, source: Source) -> DataFrame:
 def score_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many households reach each score, per country and overall, to choose a mailing cutoff."""
     country = region_code("billing_country_code").alias("country_code")
+    points = summed_points(open_source(spark, source), [country])
     counts = (
-        count_households(summed_points(open_source(spark, source), [country]), "country_code", "score")
+        count_households(points, "country_code", "score")
         .withColumn("country_code", F.explode(F.array("country_code", F.lit("ALL"))))
         .groupBy("country_code", "score")
         .agg(F.sum("households").alias("households"))
@@ -100,12 +101,13 @@ def top_prospects_by_state(spark: SparkSession, source: Source, per_state: int =
         region_code("billing_state_code").alias("state_code"),
     ]
     state = ["country_code", "state_code"]
-    points = summed_points(open_source(spark, source), codes)
-    candidates = materialize(points.where(~has_planned_gift()).select("account_id", *state, "score"))
+    points = summed_points(open_source(spark, source), codes).where(~has_planned_gift())
+    candidates = materialize(points.select("account_id", *state, "score"))
     best_first = [F.desc("score"), "account_id"]
     best = top_per_group(candidates, state, best_first, per_state, "state_position")
-    return best.join(count_households(candidates, *state), state).select(
-        "account_id", *state, "state_position", "score", F.col("households").alias("candidate_count")
+    sizes = candidates.groupBy(state).agg(F.count("*").alias("candidate_count"))
+    return best.join(sizes, state).select(
+        "account_id", *state, "state_position", "score", "candidate_count"
     )
 
 

@@ -12,7 +12,9 @@ distances AS (
     QUALIFY distance = min(distance) OVER (PARTITION BY target.points)
 ),
 nearest AS (
-    SELECT points, distance, min(account_id) AS lowest, count(*) AS models FROM distances GROUP BY ALL
+    SELECT points, distance, min(account_id) AS lowest, count(*) AS models
+    FROM distances
+    GROUP BY ALL
 )
 SELECT account_id, lowest AS nearest_account_id, distance AS nearest_distance,
        coalesce(models, 0) AS nearest_count

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT account_id, contact_id, membership_id,
-           start_date + unnest(range(least(end_date, DATE '2024-12-31') - start_date + 1))::INT AS day
+           start_date + unnest(range(least(end_date, DATE '2024-12-31') - start_date + 1))::INT
+               AS day
     FROM memberships JOIN programs USING (program_id) JOIN contacts USING (contact_id)
     WHERE program_name ILIKE '%volunteer%' AND account_id IS NOT NULL
 ),

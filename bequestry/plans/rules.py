@@ -49,7 +49,7 @@ RELATED_RECORDS = {
 
 @dataclass(frozen=True, kw_only=True)
 class Rule(ABC):
-    """A named source of points. One that is not ``summed`` is reported but left out of the score."""
+    """A named source of points. Unless ``summed``, it is reported but left out of the score."""
 
     name: str
     summed: bool = True

@@ -31,6 +31,10 @@ def word_points() -> Column:
     )
 
 
+def without_stray_space(text: str) -> Column:
+    return F.btrim(text, F.lit(_STRAY_WHITE_SPACE))
+
+
 def category_spelling_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of the category fields that rules read, with its most common form."""
     data = open_source(spark, source)
@@ -47,7 +51,7 @@ def category_spelling_audit(spark: SparkSession, source: Source) -> DataFrame:
         values.dropna(subset="spelling")
         .groupBy("table_name", "column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("plain_form", F.lower(F.btrim("spelling", F.lit(_STRAY_WHITE_SPACE))))
+        .withColumn("plain_form", F.lower(without_stray_space("spelling")))
         .withColumn("main_spelling", F.first("spelling").over(most_common_first))
     )
 

@@ -52,7 +52,8 @@ def heavy_hitters(ids: DataFrame) -> DataFrame:
     return (
         partial.groupBy("table_name")
         .agg(heaviest.alias("heaviest"), F.sum("rows").alias("table_rows"))
-        .select("table_name", F.inline("heaviest").alias("record_id", "estimated_rows"), "table_rows")
+        .select("table_name", F.inline("heaviest"), "table_rows")
+        .withColumnsRenamed({"item": "record_id", "count": "estimated_rows"})
         .where(F.col("estimated_rows") >= CATCH_ALL_SHARE * F.col("table_rows"))
     )
 

@@ -1,5 +1,6 @@
 WITH worded AS (
-    SELECT *, regexp_extract_all(replace(lower(bequest_answer), chr(8217), ''''), '[a-z'']+') AS words
+    SELECT *, regexp_extract_all(replace(lower(bequest_answer), chr(8217), ''''), '[a-z'']+')
+        AS words
     FROM ${rated_submissions}
 )
 SELECT worth AS substring_points,

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import any_of
-from bequestry.functions.numbers import sum_where
+from bequestry.functions.numbers import MONEY_TOTAL, sum_where
+from bequestry.functions.text import folded
+from bequestry.giving.gifts import each_once, received_gifts
 from bequestry.operators.frames import one_row_each, union_all
 from bequestry.operators.joins import lookup, unmatched_keys
+from bequestry.plans.bequest import HAS_AMOUNT
 from bequestry.session import run_together
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
@@ -94,3 +97,24 @@ def source_validation_report(
         return stored.agg(per_check)
 
     return write_table(union_all(run_together(spark, check, tables)), files.join(output, "report"))
+
+
+def double_entered_gifts(spark: SparkSession, source: Source) -> DataFrame:
+    """Received gifts that look keyed in twice: same account, day, type and amount, but other ids.
+
+    Unlike a row that was delivered twice, these inflate every count and total that is built from
+    single gifts. ``surplus_amount`` is what the entries after the first add.
+    """
+    alike = ["account_id", "close_date", "gift_type", "amount"]
+    gifts = received_gifts(open_source(spark, source)).where(HAS_AMOUNT.holds())
+    return (
+        each_once(gifts.withColumn("gift_type", folded("gift_type")), *alike)
+        .groupBy(alike)
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.min("opportunity_id").alias("first_opportunity_id"),
+            F.max("opportunity_id").alias("last_opportunity_id"),
+            (F.sum("amount") - F.col("amount")).cast(MONEY_TOTAL).alias("surplus_amount"),
+        )
+        .where(F.col("entry_count") > 1)
+    )

@@ -68,7 +68,7 @@ def score_reasons(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def account_history_points(spark: SparkSession, source: Source) -> DataFrame:
-    """The seven rules that read only the account row, with their interim values, on all accounts."""
+    """The seven rules on the account row, with their interim values, for all accounts."""
     rules = bequest.bequest_scorecard().account_rules
     points = open_source(spark, source)["accounts"].select(
         "account_id",
@@ -113,6 +113,7 @@ def lost_signal_report(spark: SparkSession, source: Source) -> DataFrame:
         bequest.IS_HOUSEHOLD.holds(),
         F.when(bequest.BILLED_AT_HOME.holds(), "scored").otherwise("other_country"),
     ).otherwise("not_household")
+    standings = data["accounts"].select("account_id", standing.alias("standing"))
     outcome = first_match(
         [
             (F.col("contact_missing"), "no_contact"),
@@ -124,7 +125,7 @@ def lost_signal_report(spark: SparkSession, source: Source) -> DataFrame:
     rule_total = F.sum("record_count").over(Window.partitionBy("rule_name"))
     return (
         tally_records(data, bequest.bequest_scorecard(data.charity).record_rules)
-        .join(data["accounts"].select("account_id", standing.alias("standing")), "account_id", "left")
+        .join(standings, "account_id", "left")
         .groupBy("rule_name", outcome.alias("outcome"))
         .agg(F.sum("record_count").alias("record_count"))
         .withColumn("rule_share", F.col("record_count") / rule_total)

@@ -54,10 +54,7 @@ def score_extracts(extracts: dict[str, DataFrame]) -> DataFrame:
 
 def latest_export(spark: SparkSession, output: str) -> DataFrame:
     """The scores of the last staged run that finished in a folder."""
-    finished = _exports(spark, output).current()
-    if not finished:
-        raise FileNotFoundError(f"no staged run has finished in {output}")
-    return read_csv(spark, finished[-1].path, _EXPORT_SCHEMA)
+    return read_csv(spark, _exports(spark, output).latest(), _EXPORT_SCHEMA)
 
 
 def staged_score_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -70,9 +67,8 @@ def staged_score_run(spark: SparkSession, source: Source, output: str | None = N
     output = output_folder(spark, output)
     exports = _exports(spark, output)
     run = exports.next_number()
-    scores = score_extracts(
-        {extract.__name__: _stage(spark, data, extract, output, run) for extract in SCORING_EXTRACTS}
-    )
+    stored = {job.__name__: _stage(spark, data, job, output, run) for job in SCORING_EXTRACTS}
+    scores = score_extracts(stored)
     exports.publish(lambda folder: write_csv(scores, folder), is_full=True, number=run)
     return latest_export(spark, output)
 
@@ -82,7 +78,7 @@ def _stage(
 ) -> DataFrame:
     stored = Versions(spark, files.join(output, "extracts", extract.__name__))
     stored.publish(lambda path: extract(spark, data).write.parquet(path), is_full=True, number=run)
-    return spark.read.parquet(stored.current()[-1].path)
+    return spark.read.parquet(stored.latest())
 
 
 def _exports(spark: SparkSession, output: str) -> Versions:

@@ -80,7 +80,7 @@ def _replacing(
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
-    names = files.list_names(spark, path)
+    names = list(files.list_names(spark, path))
     replaceable = _OF_AN_EXPORT if EXPORT_MARKER in names else _OF_A_KILLED_WRITE
     for name in names:
         if not replaceable.match(name):

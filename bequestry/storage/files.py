@@ -1,5 +1,7 @@
 """Paths and small text files on whatever file system the cluster uses."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
@@ -24,24 +26,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, FINISHED_MARKER))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, in no order; none if the folder does not exist."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with anything in it that Spark would read."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return False
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

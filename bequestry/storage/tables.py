@@ -34,24 +34,33 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known_finished: set[str] = set()
 
     def current(self, before: int | None = None) -> list[Version]:
         """The last finished full version and the finished deltas after it, oldest first."""
         found: dict[int, Version] = {}
         for version in self._newest_first():
             wanted = version.number not in found and (before is None or version.number < before)
-            if wanted and files.is_finished(self.spark, version.path):
+            if wanted and self._is_finished(version):
                 found[version.number] = version
                 if version.is_full:
                     break
         return sorted(found.values())
 
+    def latest(self) -> str:
+        """The folder of the last finished version."""
+        for version in filter(self._is_finished, self._newest_first()):
+            return version.path
+        raise FileNotFoundError(f"no write to {self.path} has finished")
+
     def next_number(self) -> int:
-        finished = (v for v in self._newest_first() if files.is_finished(self.spark, v.path))
+        finished = filter(self._is_finished, self._newest_first())
         return next((version.number + 1 for version in finished), 0)
 
-    def publish(self, write: Callable[[str], object], is_full: bool, number: int | None = None):
-        """Have ``write`` fill the folder of the next version, unless ``number`` is there already."""
+    def publish(
+        self, write: Callable[[str], object], is_full: bool, number: int | None = None
+    ) -> None:
+        """Have ``write`` fill a new version's folder, unless ``number`` has been written before."""
         next_number = self.next_number()
         if number is not None and number < next_number:
             return
@@ -62,11 +71,16 @@ class Versions:
         if not files.is_finished(self.spark, folder):
             files.write_text(self.spark, files.join(folder, files.FINISHED_MARKER), "")
 
+    def _is_finished(self, version: Version) -> bool:
+        if version.path not in self._known_finished and files.is_finished(self.spark, version.path):
+            self._known_finished.add(version.path)
+        return version.path in self._known_finished
+
     def _newest_first(self) -> list[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, reversed(files.list_names(self.spark, self.path)))
+        names = sorted(files.list_names(self.spark, self.path), reverse=True)
         return [
             Version(int(match[1]), match[2] == "full", files.join(self.path, match[0]))
-            for match in matches
+            for match in map(_FOLDER_NAME.fullmatch, names)
             if match
         ]
 
@@ -163,7 +177,7 @@ def stored_once(rows: DataFrame, path: str) -> DataFrame:
     """The rows as the first call with this path wrote them. Later calls only read."""
     versions = Versions(rows.sparkSession, path)
     versions.publish(rows.write.parquet, is_full=True, number=0)
-    return rows.sparkSession.read.schema(rows.schema).parquet(versions.current()[-1].path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(versions.latest())
 
 
 def _as_struct(schema: StructType | str) -> StructType:

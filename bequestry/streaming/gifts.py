@@ -49,13 +49,14 @@ def stream_gift_ingest(
     accepted = AppendTable(spark, files.join(output, "accepted"), _INGESTED)
     quarantine = AppendTable(spark, files.join(output, "quarantine"), _INGESTED)
     accounts = data["accounts"]
-    refusal = F.when(F.col("account_id").isNull(), "no_account").otherwise("unknown_account")
+    unowned = F.col("account_id").isNull()
+    refusal = F.when(unowned, "no_account").otherwise("unknown_account")
 
     def store(gifts: DataFrame, version: int) -> None:
-        owned = SpreadRecords(gifts.dropna(subset="account_id"), "account_id")
+        owned = SpreadRecords(gifts.where(~unowned), "account_id")
         with materialized_briefly(spark, unmatched_keys(gifts, accounts, "account_id")) as unknown:
             taken = owned.join(unknown, "left_anti")
-            refused = gifts.where("account_id IS NULL").unionByName(owned.join(unknown, "left_semi"))
+            refused = gifts.where(unowned).unionByName(owned.join(unknown, "left_semi"))
             accepted.append(taken.withColumn("ingest_status", F.lit("accepted")), version)
             quarantine.append(refused.withColumn("ingest_status", refusal), version)
 
@@ -86,7 +87,7 @@ def stream_gift_type_points(
 def stream_daily_gift_totals(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep daily counts and received amounts by kind of gift, correcting past days for late rows."""
+    """Keep daily counts and received amounts by kind of gift, correcting past days as needed."""
     output = output_folder(spark, output)
     key = ["entry_day", "gift_class"]
     table = KeyedTable(spark, files.join(output, "totals"), _DAILY_TOTALS, key)
@@ -114,5 +115,6 @@ def stream_daily_gift_totals(
         F.when(bequest.IS_RECEIVED.holds(), F.col("amount")).alias("won_amount"),
         is_late().cast("int").alias("late_count"),
     )
-    run_stream(first_arrivals(gifts).withColumn("opportunity_count", F.lit(1)), store, output, interval)
+    new_gifts = first_arrivals(gifts).withColumn("opportunity_count", F.lit(1))
+    run_stream(new_gifts, store, output, interval)
     return table.read()

@@ -55,7 +55,8 @@ def stream_household_scores(
         values = {"score": score, "last_update_id": update["update_id"], DELETED: own.isNull()}
         table.upsert(accounts.join(fixed, "account_id", "left").withColumns(values), version)
 
-    change = F.struct("changed_at", "update_id", F.when(~is_delete(), own_points).alias("own_points"))
+    points_after = F.when(~is_delete(), own_points).alias("own_points")
+    change = F.struct("changed_at", "update_id", points_after)
     feeds = [
         data.stream("account_updates").select("account_id", change.alias("update")),
         evidence_in(data.stream("opportunities").dropna(subset="account_id"), GIFT_RULES),

@@ -1,6 +1,8 @@
 """Following survey answers, and the planned gifts that come of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import or_zero
@@ -26,9 +28,17 @@ _CONVERSIONS = "submission_id string, opportunity_id string, account_id string,
 
 def conversions(leads: DataFrame, planned_gifts: DataFrame, days: int) -> DataFrame:
     """Each lead with each planned gift of its account that was entered within ``days`` after it."""
-    pairs = join_within(leads, planned_gifts, "account_id", ("submitted_at", "created_at"), days)
-    waited = F.extract(F.lit("DAY"), F.col("created_at") - F.col("submitted_at"))
-    return pairs.select("submission_id", "opportunity_id", "account_id", waited.alias("days_to_gift"))
+    asked, entered = F.col("submitted_at"), F.col("created_at")
+    # Literal bounds let Parquet skip the years of one side that the other side cannot reach.
+    pairs = join_within(
+        leads.where(asked >= _earliest(planned_gifts, entered) - timedelta(days=days)),
+        planned_gifts.where(entered >= _earliest(leads, asked)),
+        "account_id",
+        ("submitted_at", "created_at"),
+        days,
+    )
+    waited = F.extract(F.lit("DAY"), entered - asked).alias("days_to_gift")
+    return pairs.select("submission_id", "opportunity_id", "account_id", waited)
 
 
 def stream_survey_intent(
@@ -96,6 +106,11 @@ def stream_survey_conversions(
     return pairs.read()
 
 
+def _earliest(rows: DataFrame, time: Column) -> Column:
+    # By way of text, since a Python datetime would become a literal in the local time zone.
+    return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def _merge_answers(answers: DataFrame, owner: str) -> DataFrame:
     return answers.groupBy(owner).agg(
         F.sum("answer_count").alias("answer_count"),

@@ -1 +1 @@
-"""Following the feed of account changes: merging it, rescoring after it, and watching its effect."""
+"""Following the feed of account changes: merging it, rescoring, and watching its effect."""

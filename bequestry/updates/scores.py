@@ -7,9 +7,9 @@ from bequestry.functions.logic import first_match
 from bequestry.plans.bequest import bequest_scorecard
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
-from bequestry.storage.exports import write_csv
+from bequestry.storage.exports import read_csv, write_csv
 from bequestry.storage.scratch import materialize, output_folder
-from bequestry.storage.tables import DELETED, KeyedTable
+from bequestry.storage.tables import DELETED, KeyedTable, Versions
 from bequestry.updates.accounts import changed_accounts
 
 
@@ -34,8 +34,9 @@ def score_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def score_table_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rescore only the accounts with updates, and export the differences for loading back.
 
-    ``<output>/scores`` starts as a full scoring of the source, and ``<output>/differences`` holds
-    the last run's changes as CSV. The feed must hold all updates since the source's accounts.
+    ``<output>/scores`` starts as a full scoring of the source. Each run adds a numbered folder of
+    CSV files to ``<output>/differences``, so none is lost before it has been loaded. The feed must
+    hold all updates since the source's accounts.
     """
     data = open_source(spark, source)
     card = bequest_scorecard(data.charity)
@@ -59,9 +60,10 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
         )
     )
     # Exported first: if the run stops in between, the next one finds the same differences again.
-    differences = write_csv(
-        score_differences(of_touched(table.read()), rescored), files.join(output, "differences")
-    )
+    found = score_differences(of_touched(table.read()), rescored)
+    exports = Versions(spark, files.join(output, "differences"))
+    exports.publish(lambda folder: write_csv(found, folder), is_full=False)
+    differences = read_csv(spark, exports.latest(), found.schema)
     score = F.col("new_score")
     table.upsert(differences.withColumns({"score": score, DELETED: score.isNull()}))
     return differences

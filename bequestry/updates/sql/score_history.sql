@@ -20,7 +20,8 @@ related AS (
     GROUP BY account_id
 ),
 changes AS (
-    SELECT account_id, changed_at AS valid_from, (history_points + coalesce(points, 0))::INT AS score
+    SELECT account_id, changed_at AS valid_from,
+           (history_points + coalesce(points, 0))::INT AS score
     FROM versions LEFT JOIN own USING (version_id) LEFT JOIN related USING (account_id)
     QUALIFY score IS DISTINCT FROM
             lag(score) OVER (PARTITION BY account_id ORDER BY changed_at NULLS FIRST)

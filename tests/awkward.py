@@ -91,8 +91,8 @@ class _Maker:
         text = self.pick(values, null)
         if text is None or self.random.random() < 0.8:
             return text
-        slips = [text.lower(), text.upper(), text + "  ", " " + text, text + "\t", text + "\xa0", ""]
-        return self.random.choice(slips)
+        padded = [text + "  ", " " + text, text + "\t", text + "\xa0"]
+        return self.random.choice([text.lower(), text.upper(), *padded, ""])
 
     def link(self, ids: list[str]) -> str | None:
         """A pointer to the catch-all row, to any row, or to none."""
@@ -188,7 +188,7 @@ class _Maker:
         rows = [
             {
                 "affiliation_id": f"{'aA'[number % 2]}ff{number:05d}",
-                "contact_id": self.pick(self.contact_ids) if number % 4 else self.link(self.contact_ids),
+                "contact_id": (self.pick if number % 4 else self.link)(self.contact_ids),
                 "organization_id": self.link(organizations),
                 "record_type_id": self.typed(CHARITY.board_record_type_id),
                 "title": self.typed("Board Member", "Board Member", "Owner", "Staff"),

@@ -61,7 +61,8 @@ def test_gift_quantiles(spark, folder):
     for band, amounts in truth:
         slack = 0.002 * len(amounts) + 1
         for share, estimate in zip((0.5, 0.9, 0.99), result[band][2:], strict=True):
-            first, last = bisect.bisect_left(amounts, estimate) + 1, bisect.bisect(amounts, estimate)
+            first = bisect.bisect_left(amounts, estimate) + 1
+            last = bisect.bisect_right(amounts, estimate)
             assert first <= last
             assert first - slack <= share * len(amounts) <= last + slack
 

@@ -96,18 +96,18 @@ def test_rule_weights_are_the_optimum_that_newtons_method_finds(spark, request,
 
 
 def test_a_rule_that_never_varies_gets_no_weight(spark, database):
-    accounts = [
-        household(f"a{n}", rolling_status="Active", consecutive_years=n) for n in range(20)
-    ]
+    accounts = [household(f"a{n}", rolling_status="Active", consecutive_years=n) for n in range(20)]
     gifts = [{"account_id": f"a{n}", **PLANNED} for n in (3, 12, 17, 19)]
-    result = by_key(learned_rule_weights(spark, database(accounts=accounts, opportunities=gifts)), "term")
+    folder = database(accounts=accounts, opportunities=gifts)
+    result = by_key(learned_rule_weights(spark, folder), "term")
     assert {term for term, row in result.items() if row.weight} == {"intercept", "giving_streak"}
 
 
 def test_one_kind_of_outcome_teaches_nothing(spark, database):
     folder = database(accounts=[household(f"a{n}", consecutive_years=n) for n in range(12)])
     assert learned_rule_weights(spark, folder).collect() == []
-    assert [row.probability for row in learned_bequest_propensity(spark, folder).collect()] == [0] * 12
+    predicted = learned_bequest_propensity(spark, folder).collect()
+    assert [row.probability for row in predicted] == [0] * 12
 
 
 def test_lapse_risk_ranks_better_than_counting_giving_years(spark, large_sample, tmp_path):
@@ -220,7 +220,7 @@ def test_band_edges_fall_where_the_rate_changes():
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"])
-def test_the_proposed_scorecard_runs_and_gives_the_reported_points(spark, request, tables, tmp_path):
+def test_the_proposed_scorecard_gives_the_reported_points(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
     bands = learned_scorecard_bands(spark, folder, tmp_path).collect()
     scores = configured_scorecard(spark, folder, config=f"{tmp_path}/scorecard.toml").collect()

@@ -32,14 +32,12 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 
 
 def test_a_key_links_five_households_but_not_six(spark, database):
-    accounts = [household(f"{group}{n}") for group in "ab" for n in range(6)]
+    ids = [f"{group}{n}" for group in "ab" for n in range(6)]
+    accounts = [household(key) for key in ids]
     accounts[5]["account_type"] = "Organization"
-    contacts = [
-        contact(f"c{copy}{account['account_id']}", account["account_id"], email=f"{account['account_id'][0]}@x.example")
-        for account in accounts
-        for copy in range(2)
-    ]
-    result = by_key(duplicate_household_clusters(spark, database(accounts=accounts, contacts=contacts)))
+    contacts = [contact(f"{key}{n}", key, email=f"{key[0]}@x.example") for key in ids for n in "12"]
+    folder = database(accounts=accounts, contacts=contacts)
+    result = by_key(duplicate_household_clusters(spark, folder))
     assert {key: row[1:] for key, row in result.items()} == {
         **{f"a{n}": ("a0", 5) for n in range(5)},
         **{f"b{n}": (f"b{n}", 1) for n in range(6)},
@@ -56,10 +54,11 @@ def test_introductions_follow_a_chain_to_the_nearest_and_lowest_source(spark, da
     folder = database(
         accounts=[household(key) for key in ids],
         contacts=[contact(key, key) for key in ids],
-        affiliations=[*chain, board_seat("h00"), board_seat("h12"), board_seat("h13", title="Staff")],
+        affiliations=[*chain, board_seat("h00"), board_seat("h12"), board_seat("h13", title="")],
     )
     expected = [(ids[n], min(n, 12 - n), "h00" if n <= 6 else "h12") for n in range(13)]
-    assert sorted(board_introduction_distance(spark, folder).collect()) == [*expected, ("h13", None, None)]
+    result = board_introduction_distance(spark, folder).collect()
+    assert sorted(result) == [*expected, ("h13", None, None)]
 
 
 SAME_DWELLING = [
@@ -87,12 +86,13 @@ OTHER_DWELLING = [
 
 def test_addresses_match_across_spellings_but_not_across_dwellings(spark, database):
     accounts = [
-        household(f"{case:02d}{side}", billing_street=street, billing_postal_code=f"{case:05d}{extra}")
-        for case, streets in enumerate(SAME_DWELLING + OTHER_DWELLING)
+        household(f"{n:02d}{side}", billing_street=street, billing_postal_code=f"{n:05d}{extra}")
+        for n, streets in enumerate(SAME_DWELLING + OTHER_DWELLING)
         for side, street, extra in zip("ab", streets, ("", "-1234"))
     ]
     result = fuzzy_household_matching(spark, database(accounts=accounts)).collect()
-    assert [(row.match_billing_street, row.billing_street) for row in sorted(result)] == SAME_DWELLING
+    matched = [(row.match_billing_street, row.billing_street) for row in sorted(result)]
+    assert matched == SAME_DWELLING
     assert [row.similarity for row in sorted(result)][:2] == [1, pytest.approx(0.938)]
 
 

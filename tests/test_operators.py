@@ -82,8 +82,9 @@ def test_a_whole_table_is_numbered_across_its_slices(records):
 
 
 def test_large_groups_are_cut_before_the_shuffle(records):
-    kept = small_groups(records.where("id > 1000"), ["key"], ["id"], max_size=3)
-    sized = records.where("id > 1000").withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    uneven = records.where("id > 1000")
+    kept = small_groups(uneven, ["key"], ["id"], max_size=3)
+    sized = uneven.withColumn("size", F.count("*").over(Window.partitionBy("key")))
     assert_same_rows(kept.collect(), sized.where("size <= 3").drop("size").collect())
     assert "row_number(), 4, Partial" in executed_plan(kept)
 
@@ -95,4 +96,5 @@ def test_a_time_range_join_includes_both_ends_wherever_periods_fall(spark):
     earlier = spark.createDataFrame([("k", t) for t in starts], "key string, a timestamp_ntz")
     later = spark.createDataFrame([("k", t) for t in ends], "key string, b timestamp_ntz")
     result = join_within(earlier, later, "key", ("a", "b"), days).select("a", "b").collect()
-    assert_same_rows(result, [(a, b) for a in starts for b in ends if a <= b <= a + timedelta(days)])
+    expected = [(a, b) for a in starts for b in ends if a <= b <= a + timedelta(days)]
+    assert_same_rows(result, expected)

@@ -17,7 +17,8 @@ from tests.support import assert_matches_sql, contact, household
 
 
 def csv_rows(folder):
-    return [row for path in folder.glob("*.csv") for row in csv.reader(path.read_text().splitlines())]
+    lines = [line for path in folder.glob("*.csv") for line in path.read_text().splitlines()]
+    return list(csv.reader(lines))
 
 
 def breaking(data, table, column):
@@ -31,7 +32,8 @@ def test_the_export_has_the_import_header_and_replaces_the_last_one(spark, datab
     assert csv_rows(tmp_path) == [header, ["old", "0"]]
 
     newer = database(accounts=[household("new", rolling_status="Active")])
-    assert household_score_export(spark, newer, tmp_path, decimal_point=True).collect() == [("new", 5)]
+    result = household_score_export(spark, newer, tmp_path, decimal_point=True)
+    assert result.collect() == [("new", 5)]
     assert csv_rows(tmp_path) == [header, ["new", "5.0"]]
 
 
@@ -102,8 +104,11 @@ def test_the_score_table_ends_as_a_full_rescoring_and_then_stays(spark, awkward,
     expected = crosscheck.expand("SELECT account_id, score FROM ${updated_points}")
     differences = score_table_upsert(spark, awkward, tmp_path).collect()
     assert {row.change_kind for row in differences} == {"insert", "update", "delete"}
-    assert csv_rows(tmp_path / "differences")[0] == list(differences[0].asDict())
     assert_matches_sql(score_table(spark, tmp_path).read(), awkward, expected)
 
     assert score_table_upsert(spark, awkward, tmp_path).collect() == []
     assert_matches_sql(score_table(spark, tmp_path).read(), awkward, expected)
+
+    header = list(differences[0].asDict())
+    first, second = map(csv_rows, sorted((tmp_path / "differences").iterdir()))
+    assert (first[0], len(first), second) == (header, 1 + len(differences), [header])

@@ -138,7 +138,8 @@ WORKED_OUT = {
 
 def test_households_scored_by_hand(spark, database):
     folder = database(**BY_HAND)
-    assert {key: row[-2:] for key, row in by_key(score_components(spark, folder)).items()} == WORKED_OUT
+    components = by_key(score_components(spark, folder))
+    assert {key: row[-2:] for key, row in components.items()} == WORKED_OUT
     for all_rules in (False, True):
         expected = {key: totals[all_rules] for key, totals in WORKED_OUT.items()}
         assert dict(score_total(spark, folder, all_rules).collect()) == expected
@@ -169,8 +170,8 @@ def test_repeating_and_shuffling_records_changes_no_points(spark, awkward):
 
 
 def test_the_score_needs_only_four_tables(spark, awkward):
-    four = open_source(spark, awkward).open(["accounts", "contacts", "opportunities", "affiliations"])
-    result = score_total(spark, DonorData.from_frames(four))
+    four = ["accounts", "contacts", "opportunities", "affiliations"]
+    result = score_total(spark, DonorData.from_frames(open_source(spark, awkward).open(four)))
     assert_matches_sql(result, awkward, crosscheck.statement("score_total"))
 
 

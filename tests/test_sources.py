@@ -29,7 +29,7 @@ def test_missing_and_mistyped_columns_are_named(spark, awkward, tmp_path):
     accounts = open_source(spark, awkward)["accounts"]
     broken = accounts.drop("years_donated").withColumn("consecutive_years", F.lit("many"))
     broken.write.parquet(f"{tmp_path}/accounts.parquet")
-    complaint = "table accounts: column years_donated is missing; column consecutive_years is string"
+    complaint = "accounts: column years_donated is missing; column consecutive_years is string"
     with pytest.raises(SourceError, match=complaint):
         open_source(spark, tmp_path)["accounts"]
     with pytest.raises(SourceError, match=complaint):
@@ -46,7 +46,8 @@ def test_related_types_are_cast_and_extra_columns_dropped(spark, database):
     )
     accounts = DonorData.from_frames({"accounts": delivered})["accounts"]
     assert accounts.schema.simpleString() == SCHEMAS["accounts"].simpleString()
-    assert accounts.select("consecutive_years", "first_close_date").first() == (8, date(2004, 12, 31))
+    row = accounts.first()
+    assert (row.consecutive_years, row.first_close_date) == (8, date(2004, 12, 31))
 
 
 def test_catalog_tables_are_a_source(spark, awkward):
@@ -140,7 +141,8 @@ def embedded(spark, awkward, tmp_path_factory):
 @pytest.mark.parametrize("split_by", [None, "N", '"close_date"'])
 def test_a_database_table_reads_the_same_however_it_is_split(spark, awkward, embedded, split_by):
     relation = Relation(table="opportunities", split_by=split_by, splits=4)
-    rows = replace(embedded, relations={"opportunities": relation}).donor_data(spark)["opportunities"]
+    data = replace(embedded, relations={"opportunities": relation}).donor_data(spark)
+    rows = data["opportunities"]
     assert rows.rdd.getNumPartitions() == (4 if split_by else 1)
     assert_matches_sql(rows, awkward, "SELECT * FROM opportunities")
 

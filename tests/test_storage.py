@@ -52,7 +52,8 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=2)
     assert not table.exists() and table.read().collect() == []
     expected, snapshots = {}, []
-    for change in ({"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4}, {"a": 5, "c": None}, {"z": None}):
+    changes = [{"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4}, {"a": 5, "c": None}, {"z": None}]
+    for change in changes:
         rows = spark.createDataFrame(list(change.items()), SCHEMA)
         table.upsert(rows.withColumn(DELETED, F.col("value").isNull()))
         expected = {key: value for key, value in (expected | change).items() if value is not None}

@@ -58,7 +58,7 @@ def test_a_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, deliver, m
     assert_matches_sql(run(), awkward, crosscheck.statement(name))
 
 
-def test_scores_stand_before_anything_arrives_and_the_session_is_unchanged(spark, tmp_path, deliver):
+def test_an_idle_stream_has_starting_scores_and_leaves_no_trace(spark, tmp_path, deliver):
     settings = spark.conf.getAll
     scores = STREAMS["stream_household_scores"](spark, tmp_path).collect()
     assert scores and {row.last_update_id for row in scores} == {None}
