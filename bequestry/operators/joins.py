@@ -1,19 +1,13 @@
 """Joins from records to their owners, where a catch-all owner may hold a third of the records."""
 
-import math
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot, and is spread over several tasks.
-ROWS_PER_LANE = 100_000
-# Past this many hot keys, none of the others can hold more than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
-_MAX_LANES = 10_000
-# The rows that the search for hot keys expects to see of a key that fills one lane.
-_SAMPLED_PER_LANE = 100
+from bequestry.operators.skew import HotKeys
+
 # Where each row has many partners, fewer of them fill a task.
 _ROWS_PER_PAIRING_LANE = 1_000
 
@@ -21,11 +15,7 @@ _LANE = "_lane"
 
 
 class SpreadRecords:
-    """Records made ready for joins on a key, with each hot key dealt into lanes.
-
-    One sampling pass over the keys finds the hot ones, null included. The sample decides only
-    where rows meet, never which. It is skipped if ``row_count`` shows that no key can be hot.
-    """
+    """Records made ready for joins on a key, with the rows of ``HotKeys`` dealt into lanes."""
 
     def __init__(
         self,
@@ -36,9 +26,7 @@ class SpreadRecords:
     ):
         self._records = records
         self._keys = [on] if isinstance(on, str) else list(on)
-        rows_per_lane = rows_per_lane or ROWS_PER_LANE
-        is_small = row_count is not None and row_count <= rows_per_lane
-        self._hot = {} if is_small else self._find_hot_keys(rows_per_lane)
+        self._hot = HotKeys(records, self._keys, rows_per_lane, row_count)
 
     def join(self, owners: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as a plain join. The owner rows of a hot key are copied to its lanes."""
@@ -46,33 +34,12 @@ class SpreadRecords:
             raise ValueError(f"owner rows are copied, so a {how} join would repeat them")
         if not self._hot:
             return self._records.join(owners, self._keys, how)
-        lanes = self._lane_count()
+        lanes = self._hot.lane_count()
         # A row's content spreads distinct records; its partition spreads the copies of one.
         dealt = self._records.withColumn(_LANE, F.pmod(F.hash("*", F.spark_partition_id()), lanes))
         copied = owners.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
         return dealt.join(copied, [*self._keys, _LANE], how).drop(_LANE)
 
-    def _find_hot_keys(self, rows_per_lane: int) -> dict[int, int]:
-        """The lanes that each hot key needs, by the key's hash."""
-        fraction = min(1.0, _SAMPLED_PER_LANE / rows_per_lane)
-        lane_full = rows_per_lane * fraction
-        hot = (
-            self._records.select(self._keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*self._keys).alias("key_hash"))
-            .agg(F.count("*").alias("sampled"))
-            .where(F.col("sampled") > lane_full)
-            .orderBy(F.desc("sampled"))
-            .take(_MAX_HOT_KEYS)
-        )
-        return {row.key_hash: min(_MAX_LANES, math.ceil(row.sampled / lane_full)) for row in hot}
-
-    def _lane_count(self) -> Column:
-        key_hash = F.xxhash64(*self._keys)
-        hashes = F.lit(list(self._hot)).cast("array<bigint>")
-        lanes = F.map_from_arrays(hashes, F.lit(list(self._hot.values())))
-        return F.when(key_hash.isin(list(self._hot)), lanes[key_hash]).otherwise(1)
-
 
 def lookup(
     records: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "left"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bequestry.functions.numbers import score_band
 from bequestry.functions.text import region_code
 from bequestry.operators.groups import top_per_group
-from bequestry.operators.ordering import Running, SlicedOrder
+from bequestry.operators.ordering import cut_into_slices, number_rows
 from bequestry.scoring.households import (
     count_households,
     has_planned_gift,
@@ -32,20 +32,19 @@ def with_standing(counts: DataFrame, score: str = "score", within: Sequence[str]
 
 def ranks(scores: DataFrame) -> DataFrame:
     """Each household's rank, place in the full list, decile and percentile."""
-    ties = SlicedOrder(["score"], ["account_id"])
-    sliced = ties.cut(scores.select("account_id", "score"))
+    sliced = cut_into_slices(scores.select("account_id", "score"), ["score", "account_id"])
     # One row per score that the rules can add up to.
     standing = F.broadcast(with_standing(count_households(sliced, "score")))
     return (
-        ties.with_running(sliced, ahead=Running("sum", F.lit(1)))
+        number_rows(sliced, ["score"], ["account_id"], "among_ties")
         .join(standing, "score")
-        .withColumn("ahead", F.col("higher") + F.col("ahead"))
+        .withColumn("list_position", F.col("higher") + F.col("among_ties"))
         .select(
             "account_id",
             "score",
             (F.col("higher") + 1).alias("score_rank"),
-            (F.col("ahead") + 1).alias("list_position"),
-            F.expr("1 + 10 * ahead div total").cast("int").alias("decile"),
+            "list_position",
+            F.expr("1 + 10 * (list_position - 1) div total").cast("int").alias("decile"),
             ((F.col("total") - F.col("higher")) / F.col("total")).alias("share_at_or_below"),
         )
     )

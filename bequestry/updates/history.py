@@ -1,12 +1,14 @@
 """The periods for which each household's score held."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import or_zero
 from bequestry.operators.frames import union_all
-from bequestry.operators.joins import lookup
-from bequestry.operators.ordering import SLICE, Running, SlicedOrder
+from bequestry.operators.ordering import Running, with_running, with_running_in_slices
+from bequestry.operators.skew import HotKeys
 from bequestry.plans.bequest import bequest_scorecard
 from bequestry.plans.scorecard import Scorecard
 from bequestry.sources import DonorData, Source, open_source
@@ -31,37 +33,51 @@ def account_versions(data: DonorData, card: Scorecard) -> DataFrame:
     return union_all([updated, data["accounts"].select("account_id", points.alias("points"))])
 
 
-def periods_of_equal_points(versions: DataFrame) -> DataFrame:
+def score_periods(
+    versions: DataFrame, record_scores: DataFrame, add_running: Callable[..., DataFrame]
+) -> DataFrame:
     """Merge consecutive versions with the same points into numbered periods.
 
-    A catch-all account may change far more often than one task could sort, hence the slices.
+    Points from related records are the same in every version, so they are added last.
     """
-    timeline = SlicedOrder(["account_id"], ["valid_from"])
-    with_previous = timeline.with_running(
-        timeline.cut(versions), previous=Running("max", F.struct("valid_from", "points"))
+    timeline = (["account_id"], ["valid_from"])
+    points = F.col("points")
+    changes = (
+        add_running(versions, *timeline, previous=Running("max", F.struct("valid_from", points)))
+        .where(~points.eqNullSafe(F.col("previous.points")))
+        .drop("previous")
     )
-    changes = with_previous.where(~F.col("points").eqNullSafe(F.col("previous.points")))
-    is_scored = F.col("points").isNotNull()
-    periods = timeline.with_running(
-        materialize(changes.drop("previous")),
+    periods = add_running(
+        changes,
+        *timeline,
+        earlier_periods=Running("sum", points.isNotNull().cast("int")),
         valid_to=Running("min", F.col("valid_from"), ahead=True),
-        period_number=Running("sum", is_scored.cast("int")),
     )
-    number = (F.col("period_number") + 1).cast("int")
-    return periods.where(is_scored).withColumn("period_number", number).drop(SLICE)
+    return (
+        periods.where(points.isNotNull())
+        .join(record_scores, "account_id", "left")
+        .select(
+            "account_id",
+            (or_zero("earlier_periods") + 1).cast("int").alias("period_number"),
+            (points + or_zero("record_score")).alias("score"),
+            "valid_from",
+            "valid_to",
+        )
+    )
 
 
 def score_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the history of each household's score, with the period for which each value held."""
     data = open_source(spark, source)
     card = bequest_scorecard(data.charity)
-    # Points from related records are the same in every version, so they are added last.
-    periods = materialize(periods_of_equal_points(account_versions(data, card)))
-    history = lookup(periods, card.record_scores(data), "account_id").select(
-        "account_id",
-        "period_number",
-        (F.col("points") + or_zero("record_score")).alias("score"),
-        "valid_from",
-        "valid_to",
-    )
-    return write_table(history, output_folder(spark, output))
+    versions, record_scores = account_versions(data, card), card.record_scores(data)
+    parts = []
+    # A catch-all account may change more often than one task could sort.
+    if hot := HotKeys(data["account_updates"], ["account_id"]):
+        is_hot, record_scores = hot.include_row(), materialize(record_scores)
+        # One row for each of at most MAX_HOT_KEYS accounts.
+        hot_scores = F.broadcast(record_scores.where(is_hot))
+        parts.append(score_periods(versions.where(is_hot), hot_scores, with_running_in_slices))
+        versions = versions.where(~is_hot)
+    parts.append(score_periods(versions, record_scores, with_running))
+    return write_table(union_all(parts), output_folder(spark, output))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from bequestry.operators.groups import small_groups
 from bequestry.operators.joins import SpreadRecords, join_within
-from bequestry.operators.ordering import SLICE, Running, SlicedOrder, number_rows
+from bequestry.operators.ordering import (
+    SLICE,
+    Running,
+    cut_into_slices,
+    number_rows,
+    with_running_in_slices,
+)
 from tests.support import assert_same_rows, executed_plan
 
 ROWS = 6000
@@ -56,12 +62,13 @@ def test_a_spread_join_refuses_to_keep_unmatched_owners(records):
 
 
 def test_running_values_equal_those_of_a_plain_window(records):
-    order = SlicedOrder(["key"], ["id"])
-    sliced, value = order.cut(records), F.col("value")
+    sliced, value = cut_into_slices(records, ["key", "id"]), F.col("value")
     assert largest_share(sliced, SLICE) < 1 / 4
 
-    result = order.with_running(
+    result = with_running_in_slices(
         sliced,
+        ["key"],
+        ["id"],
         total=Running("sum", value),
         previous=Running("max", F.col("id")),
         least_ahead=Running("min", value, ahead=True),
@@ -69,11 +76,11 @@ def test_running_values_equal_those_of_a_plain_window(records):
     group = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, -1)
     expected = records.select(
         "*",
-        F.coalesce(F.sum(value).over(group.orderBy("id")), F.lit(0)),
+        F.sum(value).over(group.orderBy("id")),
         F.max("id").over(group.orderBy("id")),
         F.min(value).over(group.orderBy(F.desc("id"))),
     )
-    assert_same_rows(result.drop(SLICE).collect(), expected.collect())
+    assert_same_rows(result.collect(), expected.collect())
 
 
 def test_a_whole_table_is_numbered_across_its_slices(records):

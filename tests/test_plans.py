@@ -7,7 +7,7 @@ import pytest
 
 from bequestry import bequest_scorecard, crosscheck
 from bequestry.jobs import all_jobs
-from bequestry.operators import joins
+from bequestry.operators import skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
 from bequestry.sources.schemas import SCORING_TABLES
@@ -70,7 +70,7 @@ def test_without_broadcasts_the_score_takes_four_shuffles(spark, sample, configu
 def test_results_hold_when_keys_are_hot_and_groups_span_slices(
     spark, awkward, configure, monkeypatch, name
 ):
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
