@@ -1,12 +1,30 @@
-"""Aggregates of fixed size that stand in for exact ones."""
+"""Aggregates of bounded size that stand in for exact ones."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**14 registers give a standard error of 0.8% in 16 kB.
+# 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+# With this many values per level, a quantile's rank is within 0.04% of the rows 99 times in 100.
+_QUANTILE_VALUES = 8192
+_MERGE_GROUPS = 256
 
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a HyperLogLog sketch of a column's distinct non-null values, of any type."""
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
+
+
+def amount_sketch(column: str) -> Column:
+    """Aggregate: a KLL sketch of amounts. It holds whole cents, so no amount is ever rounded."""
+    return F.kll_sketch_agg_bigint((F.col(column) * 100).cast("long"), _QUANTILE_VALUES)
+
+
+def amount_quantile(sketch: str, share: float) -> Column:
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+    return (cents.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
+
+def merge_group() -> Column:
+    """A key to aggregate by first, so that no one task has to merge the sketches of all others."""
+    return F.spark_partition_id() % _MERGE_GROUPS

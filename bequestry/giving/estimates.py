@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import score_band
-from bequestry.functions.sketches import distinct_sketch
+from bequestry.functions.sketches import amount_quantile, amount_sketch, distinct_sketch
 from bequestry.functions.text import folded
 from bequestry.giving.gifts import each_once, received_gifts
 from bequestry.giving.streaks import RECENT_YEARS
@@ -14,8 +14,6 @@ from bequestry.scoring.households import score_total
 from bequestry.sources import Source, open_source
 
 _PERCENTILES = (50, 90, 99)
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
 
 
 def approx_donor_reach(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,10 +50,9 @@ def approx_gift_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .select("opportunity_id", "account_id", "amount")
     )
     gifts = each_once(lookup(received, bands, "account_id", "inner"), "score_band", "amount")
-    quantiles = F.percentile_approx("amount", [p / 100 for p in _PERCENTILES], _RANK_ACCURACY)
     return (
         gifts.groupBy("score_band")
-        .agg(F.count("*").alias("gift_count"), quantiles.alias("amounts"))
-        .withColumns({f"amount_p{p}": F.col("amounts")[at] for at, p in enumerate(_PERCENTILES)})
+        .agg(F.count("*").alias("gift_count"), amount_sketch("amount").alias("amounts"))
+        .withColumns({f"amount_p{p}": amount_quantile("amounts", p / 100) for p in _PERCENTILES})
         .drop("amounts")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bequestry.functions.sketches import distinct_sketch
+from bequestry.functions.sketches import distinct_sketch, merge_group
 from bequestry.operators.frames import one_row_each, union_all
 from bequestry.plans.rules import RELATED_RECORDS
 from bequestry.plans.signals import owner_column
@@ -16,31 +16,34 @@ CATCH_ALL_SHARE = 0.0015
 _TRACKED_IDS = 10_000
 # No more ids than this can each hold 0.1% of the rows.
 _REPORTABLE_IDS = 1_000
-# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
-_MERGE_GROUPS = 256
 
 
-def column_profile(rows: DataFrame, table: str) -> DataFrame:
-    """Per column: exact counts of rows, nulls and blanks, and an estimate of distinct values."""
+def column_tallies(rows: DataFrame, table: str) -> DataFrame:
+    """Per column and merge group: counts of rows, nulls and blanks, and a sketch of the values."""
     per_column = one_row_each(
         {
             "table_name": table,
             "column_name": name,
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(name),
-            "blank_count": F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)),
-            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
+            "rows": F.count("*"),
+            "filled": F.count(name),
+            "blanks": F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)),
+            "sketch": distinct_sketch(name),
         }
         for name, kind in rows.dtypes
     )
-    return rows.agg(per_column)
+    tallies = rows.withColumn("merge_group", merge_group()).groupBy("merge_group").agg(per_column)
+    # An empty table has no merge groups, but its columns are still reported.
+    unfilled = rows.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(table).alias("table_name"), F.explode(F.lit(rows.columns)).alias("column_name")
+    )
+    return union_all([tallies, unfilled]).fillna(0)
 
 
 def heavy_hitters(ids: DataFrame) -> DataFrame:
     """Per ``table_name``, each ``record_id`` that holds ``CATCH_ALL_SHARE`` of its rows."""
     tracked = F.lit(_TRACKED_IDS)
     partial = (
-        ids.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        ids.withColumn("merge_group", merge_group())
         .groupBy("table_name", "merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("record_id"), tracked).alias("sketch"),
@@ -59,9 +62,18 @@ def heavy_hitters(ids: DataFrame) -> DataFrame:
 
 
 def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every source column, to notice a field that has emptied before it lowers scores."""
+    """Profile every source column, to notice a field that has emptied before it lowers scores.
+
+    Rows, nulls and blanks are counted exactly; the number of distinct values is an estimate.
+    """
     tables = open_source(spark, source).open(SCORING_TABLES)
-    return union_all(column_profile(rows, name) for name, rows in tables.items())
+    tallies = union_all(column_tallies(rows, name) for name, rows in tables.items())
+    return tallies.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("filled")).alias("null_count"),
+        F.sum("blanks").alias("blank_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
 
 
 def approx_catch_all_records(spark: SparkSession, source: Source) -> DataFrame:

@@ -58,8 +58,9 @@ class DonorData:
             if not files.is_folder(spark, path):
                 # A file stream follows a folder or a pattern, so a lone file goes in as a pattern.
                 path = files.join(folder, f"{{{name}.parquet}}")
-            reader = spark.readStream.schema(SCHEMAS[name])
-            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+            # By default, Spark would skip a file dated a week before the newest that it has seen.
+            options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+            return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
         return cls(read, charity, read_stream)
 

@@ -54,6 +54,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = locate(spark, path)
+    if system.getScheme() == "file":
+        # Without the checksum file, which would make the text unreadable once someone edits it.
+        system = system.getRawFileSystem()
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))

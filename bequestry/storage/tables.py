@@ -166,7 +166,8 @@ class KeyedTable:
         deltas = self.spark.read.schema(self._delta_schema).parquet(*delta_paths)
         if pending is not None:
             deltas = deltas.unionByName(pending)
-        latest = first_per_group(deltas, self.key, [F.desc(_NUMBER)])
+        may_repeat = pending is not None or len(delta_paths) > 1
+        latest = first_per_group(deltas, self.key, [F.desc(_NUMBER)]) if may_repeat else deltas
         changed = latest.where(~F.col(DELETED)).select(self.schema.names)
         if not full_paths:
             return changed

@@ -8,10 +8,12 @@ from bequestry.plans.bequest import bequest_scorecard
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
 from bequestry.storage.exports import read_csv, write_csv
-from bequestry.storage.scratch import materialize, output_folder
+from bequestry.storage.scratch import materialize_counted, output_folder
 from bequestry.storage.tables import DELETED, KeyedTable, Versions
 from bequestry.updates.accounts import changed_accounts
 
+_MAX_BROADCAST_IDS = 500_000
+
 
 def score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``score_table_upsert`` maintains in a folder."""
@@ -45,22 +47,17 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
     if not table.exists():
         table.replace(card.scores(data))
 
-    # Stored, so that Spark knows its size: a small set is broadcast, and against a large one the
-    # rows of a catch-all account are split by the adaptive skew join.
-    touched = materialize(data["account_updates"].select("account_id").distinct())
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "account_id", "left_semi")
+    updates = data["account_updates"]
+    touched, touched_count = materialize_counted(updates.select("account_id").distinct())
+    changed = {"accounts": changed_accounts(updates)}
+    # With more ids than this, other accounts' records are dropped after their aggregation instead.
+    if touched_count <= _MAX_BROADCAST_IDS:
+        for name in ("contacts", "opportunities"):
+            changed[name] = data[name].join(F.broadcast(touched), "account_id", "left_semi")
+    stored = table.read().join(touched, "account_id", "left_semi")
+    found = score_differences(stored, card.scores(data.replacing(**changed)))
 
-    rescored = card.scores(
-        data.replacing(
-            accounts=changed_accounts(data["account_updates"]),
-            contacts=of_touched(data["contacts"]),
-            opportunities=of_touched(data["opportunities"]),
-        )
-    )
     # Exported first: if the run stops in between, the next one finds the same differences again.
-    found = score_differences(of_touched(table.read()), rescored)
     exports = Versions(spark, files.join(output, "differences"))
     exports.publish(lambda folder: write_csv(found, folder), is_full=False)
     differences = read_csv(spark, exports.latest(), found.schema)

@@ -2,11 +2,13 @@
 
 import bisect
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from bequestry import crosscheck
+from bequestry.functions.sketches import amount_quantile, amount_sketch
 from bequestry.giving.estimates import approx_donor_reach, approx_gift_quantiles
 from bequestry.outreach.ranking import sample_by_band, score_review_sample
 from bequestry.plans.rules import RELATED_RECORDS
@@ -67,6 +69,17 @@ def test_gift_quantiles(spark, folder):
             assert first - slack <= share * len(amounts) <= last + slack
 
 
+def test_quantiles_of_many_amounts_too_large_for_a_double(spark):
+    largest, count = Decimal("9999999999999999.99"), 400_000
+    amounts = spark.range(0, count, 1, 16).selectExpr(f"{largest} - 7 * id AS amount")
+    sketched = amounts.agg(amount_sketch("amount").alias("sketch"))
+    for share in (0.5, 0.99):
+        estimate = sketched.select(amount_quantile("sketch", share)).first()[0]
+        places_from_top = (largest - estimate) / 7
+        assert places_from_top % 1 == 0
+        assert int(places_from_top) == pytest.approx((1 - share) * count, abs=0.002 * count)
+
+
 def test_source_profile(spark, folder):
     expected = {}
     for table in SCORING_TABLES:

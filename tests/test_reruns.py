@@ -100,7 +100,11 @@ def test_updates_merge_the_same_in_any_order_and_any_number_of_times(spark, awkw
     assert_matches_sql(merge("false"), awkward, expected)
 
 
-def test_the_score_table_ends_as_a_full_rescoring_and_then_stays(spark, awkward, tmp_path):
+@pytest.mark.parametrize("most_ids", [0, 1000], ids=["many updates", "few updates"])
+def test_the_score_table_ends_as_a_full_rescoring_and_then_stays(
+    spark, awkward, tmp_path, monkeypatch, most_ids
+):
+    monkeypatch.setattr("bequestry.updates.scores._MAX_BROADCAST_IDS", most_ids)
     expected = crosscheck.expand("SELECT account_id, score FROM ${updated_points}")
     differences = score_table_upsert(spark, awkward, tmp_path).collect()
     assert {row.change_kind for row in differences} == {"insert", "update", "delete"}

@@ -112,10 +112,10 @@ BY_HAND = {
         {"contact_id": "c5", "program_id": "p", "end_date": date(2010, 1, 1)},
     ],
     "submissions": [
-        answer("S0", "c1", "I have done so"),
-        answer("S2", "c5", "I have done so"),
-        answer("S1", "c5", "Have done so"),
-        answer("S3", "c6", "I have another will"),
+        answer("form0", "c1", "I have done so"),
+        answer("form2", "c5", "I have done so"),
+        answer("form1", "c5", "Have done so"),
+        answer("form3", "c6", "I have another will"),
     ],
 }
 # The score, and the total of all fifteen rules.

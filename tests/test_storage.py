@@ -34,6 +34,7 @@ def test_any_text_survives_a_csv_export(spark, database, tmp_path, texts):
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_an_export_refuses_a_path_that_holds_other_files(spark, tmp_path, write):
+    write(spark.range(1), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
@@ -91,6 +92,13 @@ def test_a_brief_copy_is_gone_after_its_block(spark):
     assert written and not any(files.exists(spark, path) for path in written)
 
 
+def test_a_written_text_can_be_edited_by_hand(spark, tmp_path):
+    path = tmp_path / "card.toml"
+    files.write_text(spark, str(path), "points = 1")
+    path.write_text("points = 2 # révisé")
+    assert files.read_text(spark, str(path)) == "points = 2 # révisé"
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, applicationId="app", folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -1,6 +1,9 @@
 """Streams give the batch answer, however their rows arrive and wherever they are stopped."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from bequestry import DonorData, crosscheck
 from bequestry.jobs import all_jobs
+from bequestry.sources.schemas import SCHEMAS
 from bequestry.storage.tables import Versions
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql
@@ -15,6 +19,8 @@ from tests.support import arrow_table, assert_matches_sql
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 FEEDS = ("opportunities", "submissions", "account_updates")
 DELIVERIES = 3
+# The last delivery keeps an old file date, as one restored from an archive would.
+LONG_AGO = 1e9
 
 
 @pytest.fixture
@@ -30,7 +36,11 @@ def deliver(tmp_path):
     def deliver_part(part):
         for name in FEEDS:
             rows = arrow_table(name, tables[name][part::DELIVERIES])
-            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{part}.parquet")
+            staged = tmp_path / f"{name}-{part}"
+            pq.write_table(rows, staged)
+            if part == DELIVERIES - 1:
+                os.utime(staged, (LONG_AGO, LONG_AGO))
+            staged.rename(tmp_path / f"{name}.parquet" / f"{part}.parquet")
 
     return deliver_part
 
@@ -64,3 +74,28 @@ def test_an_idle_stream_has_starting_scores_and_leaves_no_trace(spark, tmp_path,
     assert scores and {row.last_update_id for row in scores} == {None}
     assert spark.conf.getAll == settings
     assert spark.streams.active == []
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward, tmp_path, deliver):
+    name = "stream_gift_type_points"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(STREAMS[name], spark, tmp_path, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for part in range(DELIVERIES):
+                    deliver(part)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_sql(running.result(), awkward, crosscheck.statement(name))
+
+
+def test_a_catalog_table_can_be_the_feed(spark, awkward):
+    name = "stream_daily_gift_totals"
+    spark.sql("CREATE DATABASE feeds")
+    spark.catalog.createTable("feeds.opportunities", schema=SCHEMAS["opportunities"])
+    spark.read.parquet(f"{awkward}/opportunities.parquet").write.insertInto("feeds.opportunities")
+    result = STREAMS[name](spark, DonorData.from_catalog(spark, "feeds"))
+    assert_matches_sql(result, awkward, crosscheck.statement(name))
