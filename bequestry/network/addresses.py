@@ -7,6 +7,7 @@ from bequestry.extracts.records import households
 from bequestry.functions.addresses import plain_words, postal_district, street_parts
 from bequestry.functions.numbers import row_sum
 from bequestry.network.duplicates import personal_keys
+from bequestry.operators.groups import first_per_group
 from bequestry.operators.joins import SpreadRecords, lookup
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.storage.scratch import materialize, materialize_counted
@@ -17,19 +18,31 @@ _MIN_LETTERS_FOR_TYPO = 6
 _PART_WEIGHTS = {"postal": 0.25, "town": 0.15, "unit": 0.1}
 _STREET_WEIGHT = 0.5
 
+# Each field of an address, as accounts and as contacts name it.
+_FIELDS = {
+    "street": ("billing_street", "mailing_street"),
+    "city": ("billing_city", "mailing_city"),
+    "state": ("billing_state_code", "mailing_state"),
+    "postal_code": ("billing_postal_code", "mailing_postal_code"),
+}
+
 
 def household_addresses(data: DonorData) -> DataFrame:
-    """The households' addresses that have a house number and a street, in comparable parts."""
-    town = F.concat(
-        F.nullif(plain_words("billing_city"), F.lit("")),
-        F.lit(","),
-        plain_words("billing_state_code"),
-    )
-    cleaned = households(data).select(
+    """Each household's billing address, with gaps filled from its first contact that has one."""
+    mailed = data["contacts"].where(F.col("mailing_street").isNotNull())
+    first = first_per_group(mailed, ["account_id"], ["contact_id"])
+    fields = [F.coalesce(*columns).alias(name) for name, columns in _FIELDS.items()]
+    return households(data).join(first, "account_id", "left").select("account_id", *fields)
+
+
+def parse_addresses(addresses: DataFrame) -> DataFrame:
+    """The addresses that have a house number and a street name, in comparable parts."""
+    town = F.concat(F.nullif(plain_words("city"), F.lit("")), F.lit(","), plain_words("state"))
+    cleaned = addresses.select(
         "account_id",
-        "billing_street",
-        plain_words("billing_street").alias("words"),
-        postal_district("billing_postal_code").alias("postal"),
+        "street",
+        plain_words("street").alias("words"),
+        postal_district("postal_code").alias("postal"),
         town.alias("town"),
     )
     # Stored before the filter, which Spark would otherwise answer by parsing a second time.
@@ -69,7 +82,7 @@ def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
     says how much of the two addresses agrees, so that staff can start with the surest.
     """
     data = open_source(spark, source)
-    addresses = household_addresses(data)
+    addresses = parse_addresses(household_addresses(data))
     links, size = materialize_counted(same_dwelling_links(addresses))
 
     keys = materialize(personal_keys(data))
@@ -86,8 +99,8 @@ def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
             "account_id",
             "match_account_id",
             _similarity().alias("similarity"),
-            "billing_street",
-            "match_billing_street",
+            "street",
+            "match_street",
         )
     )
 

@@ -3,16 +3,15 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied only where neither the caller nor spark-submit has chosen a value.
 _DEFAULTS = {
-    "spark.app.name": "bequestry",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site per column expression triples the time to build a scorecard.
+    # Recording a Python call site for each column expression makes a scorecard slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,9 +20,12 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. The jobs work on any other session too."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master:
-        conf.setMaster(master)
+        chosen.setMaster(master)
+    # What spark-submit has set can be seen only once Python is attached to the JVM.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
     for key, value in _DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

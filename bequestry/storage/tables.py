@@ -174,6 +174,17 @@ class KeyedTable:
         return changed.unionByName(full.join(deltas, self.key, "left_anti"))
 
 
+def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
+    """The current rows of a table that some job maintains. A keyed table needs its ``key``."""
+    schema = spark.read.parquet(Versions(spark, path).latest()).schema
+    if key:
+        values = [field for field in schema if field.name not in (DELETED, _NUMBER)]
+        return KeyedTable(spark, path, StructType(values), key).read()
+    if DELETED in schema.names:
+        raise ValueError(f"{path} holds a keyed table, so it cannot be read without its key")
+    return AppendTable(spark, path, schema).read()
+
+
 def stored_once(rows: DataFrame, path: str) -> DataFrame:
     """The rows as the first call with this path wrote them. Later calls only read."""
     versions = Versions(rows.sparkSession, path)

@@ -68,7 +68,10 @@ def stream_gift_ingest(
 def stream_gift_type_points(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each account's planned-gift, stock and donor-advised-fund points current."""
+    """Keep each account's planned-gift, stock and donor-advised-fund points current.
+
+    The table is ``<output>/points``, keyed by account.
+    """
     output = output_folder(spark, output)
     # An extreme is the same however often a row comes, so there is no need to remember rows.
     points = (
@@ -87,7 +90,10 @@ def stream_gift_type_points(
 def stream_daily_gift_totals(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep daily counts and received amounts by kind of gift, correcting past days as needed."""
+    """Keep daily counts and received amounts by kind of gift, correcting past days as needed.
+
+    The table is ``<output>/totals``, keyed by day of entry and class of gift.
+    """
     output = output_folder(spark, output)
     key = ["entry_day", "gift_class"]
     table = KeyedTable(spark, files.join(output, "totals"), _DAILY_TOTALS, key)

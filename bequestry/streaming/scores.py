@@ -29,7 +29,8 @@ def stream_household_scores(
     """Keep the score table current from two feeds: account changes and new opportunities.
 
     The state is one row per account: its deciding update, reduced to points, and its gift points.
-    Deleted and unknown accounts have one too, so a row counts whenever it arrives.
+    Deleted and unknown accounts have one too, so a row counts whenever it arrives. The table is
+    ``<output>/scores``, keyed by account.
     """
     data = open_source(spark, source)
     output = output_folder(spark, output)
@@ -72,7 +73,8 @@ def stream_prospect_alerts(
     """Keep one alert per household whose score an opportunity lifts to that of a prospect.
 
     The state is each account's earliest opportunity under each gift rule. A late row that is
-    earlier still takes its place, and the alert is worked out anew.
+    earlier still takes its place, and the alert is worked out anew. The table is
+    ``<output>/alerts``, keyed by account.
     """
     data = open_source(spark, source)
     output = output_folder(spark, output)

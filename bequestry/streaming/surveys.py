@@ -44,7 +44,10 @@ def conversions(leads: DataFrame, planned_gifts: DataFrame, days: int) -> DataFr
 def stream_survey_intent(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Track each account's survey points, and flag those whose latest answer is worth less."""
+    """Track each account's survey points, and flag those whose latest answer is worth less.
+
+    The table is ``<output>/intent``, keyed by account.
+    """
     data = open_source(spark, source)
     output = output_folder(spark, output)
     table = KeyedTable(spark, files.join(output, "intent"), _INTENT, ["account_id"])
@@ -79,7 +82,7 @@ def stream_survey_conversions(
     """Match promising answers with the planned gifts entered soon after, as both arrive.
 
     Either side may come first, however late, so both are kept in tables. Each batch joins only
-    its own new rows to them, and so finds each pair exactly once.
+    its own new rows to them, and so appends each pair to ``<output>/conversions`` exactly once.
     """
     data = open_source(spark, source)
     output = output_folder(spark, output)

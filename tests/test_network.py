@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bequestry import crosscheck
 from bequestry.network.addresses import fuzzy_household_matching
@@ -91,7 +92,7 @@ def test_addresses_match_across_spellings_but_not_across_dwellings(spark, databa
         for side, street, extra in zip("ab", streets, ("", "-1234"))
     ]
     result = fuzzy_household_matching(spark, database(accounts=accounts)).collect()
-    matched = [(row.match_billing_street, row.billing_street) for row in sorted(result)]
+    matched = [(row.match_street, row.street) for row in sorted(result)]
     assert matched == SAME_DWELLING
     assert [row.similarity for row in sorted(result)][:2] == [1, pytest.approx(0.938)]
 
@@ -108,16 +109,11 @@ def test_a_crowded_address_gives_one_proposal_each_unless_a_detail_is_shared(spa
 
 def test_addresses_alone_recover_the_duplicates_that_contact_details_prove(spark, sample):
     data = open_source(spark, sample)
-    proposals = fuzzy_household_matching(spark, data.replacing(contacts=data["contacts"].limit(0)))
+    hidden = data["contacts"].withColumns({"email": F.lit(""), "phone": F.lit("")})
+    proposals = fuzzy_household_matching(spark, data.replacing(contacts=hidden))
     proposed = components_by_brute_force(row[:2] for row in proposals.collect())
-    _, clusters = run_sql(
-        sample,
-        crosscheck.expand(
-            """SELECT list(account_id)
-               FROM ${duplicate_household_clusters} JOIN accounts USING (account_id)
-               WHERE billing_street IS NOT NULL GROUP BY cluster_id"""
-        ),
-    )
+    members = "SELECT list(account_id ORDER BY account_id) FROM ${duplicate_household_clusters}"
+    _, clusters = run_sql(sample, crosscheck.expand(f"{members} GROUP BY cluster_id"))
     found = [b in proposed.get(a, ()) for (ids,) in clusters for a, b in zip(ids, ids[1:])]
     assert len(found) > 50
     assert sum(found) / len(found) > 0.95

@@ -12,7 +12,7 @@ from bequestry.sources import open_source
 from bequestry.storage import files
 from bequestry.storage.exports import write_csv, write_table
 from bequestry.storage.scratch import CHECKPOINT_SETTING, materialized_briefly, scratch_folder
-from bequestry.storage.tables import DELETED, AppendTable, KeyedTable
+from bequestry.storage.tables import DELETED, AppendTable, KeyedTable, read_stored
 from tests.support import assert_matches_sql
 
 SCHEMA = "key string, value int"
@@ -62,6 +62,9 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
     assert [version.is_full for version in table.versions.current()] == [True, False, False]
     for snapshot, rows in snapshots:
         assert sorted(snapshot.collect()) == sorted(rows.items())
+    assert dict(read_stored(spark, str(tmp_path), ["key"]).collect()) == expected
+    with pytest.raises(ValueError, match="without its key"):
+        read_stored(spark, str(tmp_path))
 
 
 def test_a_stopped_write_leaves_a_table_as_it_was(spark, tmp_path):
@@ -80,7 +83,7 @@ def test_a_numbered_write_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     for number in (1, 1, 2, 2):
         table.append(spark.createDataFrame([("a", number)], SCHEMA), number)
-    assert sorted(table.read().collect()) == [("a", 1), ("a", 2)]
+    assert sorted(read_stored(spark, str(tmp_path)).collect()) == [("a", 1), ("a", 2)]
     assert table.read(before=2).collect() == [("a", 1)]
     assert table.read(since=2).collect() == [("a", 2)]
 
