@@ -36,6 +36,7 @@ def gains(counts: DataFrame, score: str) -> DataFrame:
     """From ``households`` and ``positives`` per score: what a cutoff at each score would reach.
 
     ``auc`` is the share of positive-negative pairs that the score orders rightly, ties as half.
+    The windows span the whole input, which has only one row per score.
     """
     households, positives = F.col("households"), F.col("positives")
     negatives = households - positives
@@ -77,7 +78,8 @@ def last_shortlisted(entries: DataFrame) -> DataFrame:
 
 def removal_impact(points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule: how many of the shortlisted households stay on the list without its points."""
-    points = materialize(points)
+    columns = [rule.points_column for rule in rules]
+    points = materialize(points.select("account_id", "score", *columns))
     variants = [F.col("score"), *(F.col("score") - F.col(rule.points_column) for rule in rules)]
     per_variant = F.posexplode(F.array(*variants)).alias("variant", "score")
     lasts = last_shortlisted(points.select("account_id", per_variant))

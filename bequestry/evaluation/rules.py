@@ -105,6 +105,7 @@ def frequent_sets(points: DataFrame, rules: Sequence[Rule], min_percent: int) ->
     return (
         sets.groupBy(members)
         .agg(F.sum(households).alias("household_count"), F.sum("score_sum").alias("score_sum"))
+        # One row per set of rules is left, and every household meets the empty set.
         .withColumn("everyone", F.max(households).over(Window.partitionBy()))
         .where((F.bit_count(members) >= 2) & (100 * households >= min_percent * F.col("everyone")))
         .select(

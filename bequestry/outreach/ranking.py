@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import score_band
-from bequestry.functions.text import region_code
 from bequestry.operators.groups import top_per_group
 from bequestry.operators.ordering import cut_into_slices, number_rows
+from bequestry.outreach.territories import region_codes
 from bequestry.scoring.households import (
     count_households,
     has_planned_gift,
@@ -18,6 +18,8 @@ from bequestry.scoring.households import (
 from bequestry.sources import Source, open_source
 from bequestry.storage.scratch import materialize
 
+PROSPECTS_PER_STATE = 25
+
 
 def with_standing(counts: DataFrame, score: str = "score", within: Sequence[str] = ()) -> DataFrame:
     """To counts of ``households`` by score, add how many score ``higher``, and the ``total``.
@@ -50,12 +52,45 @@ def ranks(scores: DataFrame) -> DataFrame:
     )
 
 
+def distribution(scores: DataFrame) -> DataFrame:
+    """The households at and above each score, by ``country_code`` and for ``ALL``."""
+    counts = (
+        count_households(scores, "country_code", "score")
+        .withColumn("country_code", F.explode(F.array("country_code", F.lit("ALL"))))
+        .groupBy("country_code", "score")
+        .agg(F.sum("households").alias("households"))
+    )
+    reached = F.col("higher") + F.col("households")
+    return with_standing(counts, within=["country_code"]).select(
+        "country_code",
+        "score",
+        F.col("households").alias("household_count"),
+        reached.alias("count_at_or_above"),
+        (reached / F.col("total")).alias("share_at_or_above"),
+    )
+
+
+def best_by_state(points: DataFrame, per_state: int = PROSPECTS_PER_STATE) -> DataFrame:
+    """The highest-scoring households without an open planned gift, by country and state."""
+    state = ["country_code", "state_code"]
+    without_gift = points.where(~has_planned_gift())
+    candidates = materialize(without_gift.select("account_id", *state, "score"))
+    best_first = [F.desc("score"), "account_id"]
+    best = top_per_group(candidates, state, best_first, per_state, "state_position")
+    sizes = candidates.groupBy(state).agg(F.count("*").alias("candidate_count"))
+    return best.join(sizes, state).select(
+        "account_id", *state, "state_position", "score", "candidate_count"
+    )
+
+
 def sample_by_band(scores: DataFrame, per_band: int, seed: int) -> DataFrame:
     """Up to ``per_band`` households from each score band, with the weight that each stands for.
 
     The draw takes the lowest hashes of seed and id, so row order and file layout play no part.
     """
-    banded = materialize(scores.withColumn("score_band", score_band("score")))
+    banded = materialize(
+        scores.select("account_id", "score", score_band("score").alias("score_band"))
+    )
     lot = F.xxhash64(F.lit(seed).cast("long"), "account_id")
     drawn = top_per_group(banded, ["score_band"], [lot, "account_id"], per_band)
     size = F.col("households")
@@ -75,39 +110,14 @@ def household_score_ranks(spark: SparkSession, source: Source) -> DataFrame:
 
 def score_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many households reach each score, per country and overall, to choose a mailing cutoff."""
-    country = region_code("billing_country_code").alias("country_code")
-    points = summed_points(open_source(spark, source), [country])
-    counts = (
-        count_households(points, "country_code", "score")
-        .withColumn("country_code", F.explode(F.array("country_code", F.lit("ALL"))))
-        .groupBy("country_code", "score")
-        .agg(F.sum("households").alias("households"))
-    )
-    reached = F.col("higher") + F.col("households")
-    return with_standing(counts, within=["country_code"]).select(
-        "country_code",
-        "score",
-        F.col("households").alias("household_count"),
-        reached.alias("count_at_or_above"),
-        (reached / F.col("total")).alias("share_at_or_above"),
-    )
+    return distribution(summed_points(open_source(spark, source), keep=region_codes()))
 
 
-def top_prospects_by_state(spark: SparkSession, source: Source, per_state: int = 25) -> DataFrame:
+def top_prospects_by_state(
+    spark: SparkSession, source: Source, per_state: int = PROSPECTS_PER_STATE
+) -> DataFrame:
     """Each state's or province's best households that have no open planned gift yet."""
-    codes = [
-        region_code("billing_country_code").alias("country_code"),
-        region_code("billing_state_code").alias("state_code"),
-    ]
-    state = ["country_code", "state_code"]
-    points = summed_points(open_source(spark, source), codes).where(~has_planned_gift())
-    candidates = materialize(points.select("account_id", *state, "score"))
-    best_first = [F.desc("score"), "account_id"]
-    best = top_per_group(candidates, state, best_first, per_state, "state_position")
-    sizes = candidates.groupBy(state).agg(F.count("*").alias("candidate_count"))
-    return best.join(sizes, state).select(
-        "account_id", *state, "state_position", "score", "candidate_count"
-    )
+    return best_by_state(summed_points(open_source(spark, source), keep=region_codes()), per_state)
 
 
 def score_review_sample(

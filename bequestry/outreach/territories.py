@@ -1,6 +1,6 @@
 """Where the promising households live."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import first_match
@@ -15,6 +15,15 @@ POSTAL_AREA_LENGTH = 3
 _LEVELS = {"country": "country_code", "state": "state_code", "postal_area": "postal_area"}
 
 
+def region_codes() -> list[Column]:
+    """An accounts row's ``country_code``, ``state_code`` and ``postal_area``."""
+    return [
+        region_code("billing_country_code").alias("country_code"),
+        region_code("billing_state_code").alias("state_code"),
+        region_code("billing_postal_code", POSTAL_AREA_LENGTH).alias("postal_area"),
+    ]
+
+
 def region_summary(scores: DataFrame, prospect_score: int) -> DataFrame:
     """Counts, mean and exact median at each level of region, and in total.
 
@@ -41,9 +50,4 @@ def region_summary(scores: DataFrame, prospect_score: int) -> DataFrame:
 def score_region_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise scores by country, state and postal area, with subtotals, to plan territories."""
     data = open_source(spark, source)
-    codes = [
-        region_code("billing_country_code").alias("country_code"),
-        region_code("billing_state_code").alias("state_code"),
-        region_code("billing_postal_code", POSTAL_AREA_LENGTH).alias("postal_area"),
-    ]
-    return region_summary(summed_points(data, codes), data.charity.prospect_score)
+    return region_summary(summed_points(data, keep=region_codes()), data.charity.prospect_score)

@@ -9,8 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from bequestry.storage import files
@@ -59,14 +58,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
     """Replace the folders of some values of a partitioned Parquet table, and keep the others."""
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(column).alias("values"))
-    with _replacing(observed, path, [column]) as writer:
+    spark = rows.sparkSession
+    folders = [files.join(path, f"{column}={value}") for value in values]
+    earlier = {folder: set(files.list_names(spark, folder)) for folder in folders}
+    with _replacing(rows, path, [column]) as writer:
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     # Spark leaves alone the folder of a value that has no rows this time.
-    for value in set(values) - set(written.get["values"]):
-        emptied = files.join(path, f"{column}={value}")
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(emptied)
+    for folder, names in earlier.items():
+        if names and names == set(files.list_names(spark, folder)):
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
 
 
 @contextmanager

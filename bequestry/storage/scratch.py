@@ -5,8 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bequestry.storage import files
 
@@ -33,10 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows taken during the write."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    """``materialize``, with the number of rows, which Parquet answers from its footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 @contextmanager

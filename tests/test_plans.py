@@ -5,12 +5,12 @@ from collections import Counter
 
 import pytest
 
-from bequestry import bequest_scorecard, crosscheck
+from bequestry import DonorData, bequest_scorecard, crosscheck
 from bequestry.jobs import all_jobs
 from bequestry.operators import skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
-from bequestry.sources.schemas import SCORING_TABLES
+from bequestry.sources.schemas import SCORING_TABLES, record_id
 from tests.support import assert_matches_sql, executed_plan
 
 JOBS = all_jobs()
@@ -50,6 +50,16 @@ def test_without_broadcasts_the_score_takes_four_shuffles(spark, sample, configu
     assert "Broadcast" not in plan
 
 
+def test_bucketed_accounts_and_contacts_are_not_shuffled(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    spark.sql("CREATE DATABASE bucketed")
+    for name, rows in open_source(spark, sample).open(bequest_scorecard().tables).items():
+        rows.write.bucketBy(8, record_id(name)).saveAsTable(f"bucketed.{name}")
+    scores = score_total(spark, DonorData.from_catalog(spark, "bucketed"))
+    assert executed_plan(scores).count("Exchange ") == 2
+    assert_matches_sql(scores, sample, crosscheck.statement("score_total"))
+
+
 @pytest.mark.parametrize(
     "name",
     [
