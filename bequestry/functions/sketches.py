@@ -10,9 +10,14 @@ _QUANTILE_VALUES = 8192
 _MERGE_GROUPS = 256
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of a column's distinct non-null values, of any type."""
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
+def fingerprint(column: str) -> Column:
+    """A 64-bit hash of a value of any type; null for null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the distinct non-null values behind some fingerprints."""
+    return F.hll_sketch_agg(fingerprints, _REGISTER_BITS)
 
 
 def amount_sketch(column: str) -> Column:

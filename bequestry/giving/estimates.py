@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import score_band
-from bequestry.functions.sketches import amount_quantile, amount_sketch, distinct_sketch
+from bequestry.functions.sketches import (
+    amount_quantile,
+    amount_sketch,
+    distinct_sketch,
+    fingerprint,
+)
 from bequestry.functions.text import folded
 from bequestry.giving.gifts import each_once, received_gifts
 from bequestry.giving.streaks import RECENT_YEARS
@@ -23,7 +28,7 @@ def approx_donor_reach(spark: SparkSession, source: Source) -> DataFrame:
     """
     gifts = each_once(
         received_gifts(open_source(spark, source)),
-        F.xxhash64("account_id").alias("donor"),
+        fingerprint("account_id").alias("donor"),
         folded("gift_type").alias("gift_type"),
         F.year("close_date").alias("giving_year"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bequestry.evaluation.ranking import count_outcomes
 from bequestry.functions.numbers import clamp, row_sum, weighted_mean
@@ -48,7 +49,7 @@ def rule_weights(points: DataFrame, rules: Sequence[Rule], penalty: float) -> Da
     profiles = materialize(count_households(points, *inputs, label))
     if not has_both_labels(profiles):
         schema = "term string, weight double, objective double, household_count bigint"
-        return points.sparkSession.createDataFrame([], schema)
+        return profiles.limit(0).to(StructType.fromDDL(schema))
 
     # Spark's penalty term is halved, and is on standardised inputs unless told otherwise.
     pipeline = logistic_pipeline(

@@ -1,9 +1,9 @@
 """Segments of households with similar points.
 
 This is weighted k-means over the distinct combinations of points. MLlib's starts from random
-centres and may end with fewer segments than asked for. Here the start is the division that
-fundraisers already use, by streak and planned gift, and every step lowers the squared distances.
-So the result is repeatable, complete, and never worse than that division.
+centres and may end with fewer segments than asked for. Here the start is the division by the two
+largest awards, streak and planned gift, and every step lowers the squared distances. So the
+result is repeatable, complete, and never worse than that division.
 """
 
 from collections.abc import Sequence

@@ -1,7 +1,5 @@
 """Iterative graph algorithms. Each stores its state as it goes, so a lost executor costs a step."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,32 +20,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     so the steps grow with the logarithm of a chain's length and the total work stays linear.
     """
     edges, edge_count = _stored_simple(links)
-    # No table below has more rows than there are ends of edges.
-    most_rows = 2 * edge_count
-
-    def look_up(records: DataFrame, owners: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        return SpreadRecords(records, on, row_count=most_rows).join(owners, how)
-
-    levels = []
-    for step in count():
-        leaders = materialize(_leaders(edges, step))
-        levels.append(leaders)
+    # Each step's leaders, with the most nodes that its edges can have.
+    levels: list[tuple[DataFrame, int]] = []
+    while edge_count or not levels:
+        leaders = materialize(_leaders(edges, step=len(levels)))
+        levels.append((leaders, 2 * edge_count))
         for end in ("a", "b"):
-            followed = look_up(edges, leaders.withColumnRenamed("node", end), end)
+            spread = SpreadRecords(edges, end, row_count=edge_count)
+            followed = spread.join(leaders.withColumnRenamed("node", end))
             edges = followed.drop(end).withColumnRenamed("leader", end)
         edges, edge_count = _stored_simple(edges)
-        if edge_count == 0:
-            break
 
-    roots = levels.pop()
-    for leaders in reversed(levels):
-        onward = look_up(leaders, roots.toDF("leader", "root"), "leader", "left")
+    roots, size = levels.pop()
+    for leaders, size in reversed(levels):
+        spread = SpreadRecords(leaders, "leader", row_count=size)
+        onward = spread.join(roots.toDF("leader", "root"), "left")
         roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return look_up(roots, components, "leader").drop("leader")
+    return SpreadRecords(roots, "leader", row_count=size).join(components).drop("leader")
 
 
 def _stored_simple(links: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,6 @@
 """The built-in scorecard: how likely a household is to leave the charity a gift in a will.
 
-The categories, thresholds and points below are the model itself, as fundraisers have set it.
+The categories, thresholds and points below are the model itself.
 """
 
 from datetime import date

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bequestry.functions.sketches import distinct_sketch, merge_group
+from bequestry.functions.sketches import distinct_sketch, fingerprint, merge_group
 from bequestry.operators.frames import one_row_each, union_all
 from bequestry.plans.rules import RELATED_RECORDS
 from bequestry.plans.signals import owner_column
@@ -20,18 +20,27 @@ _REPORTABLE_IDS = 1_000
 
 def column_tallies(rows: DataFrame, table: str) -> DataFrame:
     """Per column and merge group: counts of rows, nulls and blanks, and a sketch of the values."""
+    # An aggregation with sketches is interpreted, so the work on values is done ahead of it.
+    reduced = rows.select(
+        merge_group().alias("merge_group"),
+        *(fingerprint(name).alias(name) for name in rows.columns),
+        *(
+            (F.trim(name) == "" if kind == "string" else F.lit(False)).alias(f"{name}_is_blank")
+            for name, kind in rows.dtypes
+        ),
+    )
     per_column = one_row_each(
         {
             "table_name": table,
             "column_name": name,
             "rows": F.count("*"),
             "filled": F.count(name),
-            "blanks": F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)),
+            "blanks": F.count_if(f"{name}_is_blank"),
             "sketch": distinct_sketch(name),
         }
-        for name, kind in rows.dtypes
+        for name in rows.columns
     )
-    tallies = rows.withColumn("merge_group", merge_group()).groupBy("merge_group").agg(per_column)
+    tallies = reduced.groupBy("merge_group").agg(per_column)
     # An empty table has no merge groups, but its columns are still reported.
     unfilled = rows.sparkSession.range(0, 1, 1, 1).select(
         F.lit(table).alias("table_name"), F.explode(F.lit(rows.columns)).alias("column_name")
