@@ -1,4 +1,4 @@
-"""What the scores would be under other readings of the same rules.
+"""What the scores would be under other rules, or other readings of the same ones.
 
 Where only the rules differ, the variants ride along in the built-in scorecard as unsummed rules,
 so that one pass over the tables gives both scores.
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from bequestry.functions.logic import first_match
 from bequestry.functions.numbers import row_sum
 from bequestry.functions.text import is_one_of
+from bequestry.outreach.ranking import with_standing
 from bequestry.plans import bequest
+from bequestry.plans.config import DRAFT_SCORECARD, parse_scorecard
 from bequestry.plans.rules import Rule
+from bequestry.plans.scorecard import Scorecard
 from bequestry.quality.audits import CATEGORY_COLUMNS, without_stray_space
+from bequestry.scoring.households import has_planned_gift
 from bequestry.sources import Source, open_source
+from bequestry.storage import files
 from bequestry.updates.scores import score_differences
 
 _FIVE_RECENT_YEARS = replace(bequest.RECENT_GIVING, columns=bequest.RECENT_GIVING.columns[:5])
@@ -69,6 +74,36 @@ def score_as_documented(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def scorecard_comparison(
+    spark: SparkSession, source: Source, config: str = DRAFT_SCORECARD
+) -> DataFrame:
+    """How a draft scorecard would move accounts between deciles, and where planned gifts end up.
+
+    Decile 1 is best, equal scores share a decile, and an account outside a scorecard's population
+    has none there. Both scorecards are taken whole, with any points for planned gifts themselves.
+    """
+    draft = parse_scorecard(files.read_text(spark, config)).summed_only()
+    data = open_source(spark, source)
+    current = bequest.bequest_scorecard(data.charity).summed_only()
+    variants = [_alongside(rule) for rule in draft.rules]
+    points = Scorecard(population=(), rules=(*current.rules, *variants)).components(
+        data, keep=[current.covers().alias("in_current"), draft.covers().alias("in_draft")]
+    )
+    draft_score = row_sum(rule.points_column for rule in variants).alias("draft")
+    counts = (
+        points.where(F.col("in_current") | F.col("in_draft"))
+        .groupBy("in_current", "in_draft", F.col("score").alias("current"), draft_score)
+        .agg(F.count("*").alias("households"), F.count_if(has_planned_gift()).alias("planned"))
+    )
+    decile = F.expr("1 + 10 * higher div total").cast("int")
+    for side in ("current", "draft"):
+        ranked = with_standing(counts, side, within=[f"in_{side}"])
+        counts = ranked.withColumn(f"{side}_decile", F.when(F.col(f"in_{side}"), decile))
+    return counts.groupBy("current_decile", "draft_decile").agg(
+        F.sum("households").alias("account_count"), F.sum("planned").alias("planned_gift_count")
+    )
+
+
 def spelling_repair_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The households whose score would appear or change if stray spellings were fixed.
 

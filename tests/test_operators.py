@@ -1,6 +1,7 @@
 """The skew-safe operators give what their plain counterparts give, and do spread the work."""
 
 from datetime import datetime, timedelta
+from itertools import islice
 
 import pytest
 from pyspark.sql import Window
@@ -56,6 +57,18 @@ def test_a_spread_join_leaves_no_task_with_a_hot_keys_share(spark, records, colu
     assert largest_share(SpreadRecords(rows, "key", rows_per_lane=20).join(owners, "left")) < 1 / 4
 
 
+def test_rows_keep_their_lanes_when_a_shuffle_is_lost_halfway(spark, records):
+    shuffled = records.repartition("value")
+    owners = spark.range(500).selectExpr("string(id) AS key")
+    joined = SpreadRecords(shuffled, "key", rows_per_lane=20).join(owners, "left")
+    rows = joined.toLocalIterator()
+    seen = [row.id for row in islice(rows, ROWS // 2)]
+    # What Spark does when an executor dies: the remaining partitions need the shuffles made anew.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(seen + [row.id for row in rows]) == list(range(ROWS))
+
+
 def test_a_spread_join_refuses_to_keep_unmatched_owners(records):
     with pytest.raises(ValueError):
         SpreadRecords(records, "key", row_count=0).join(records, "full")
