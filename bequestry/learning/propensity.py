@@ -53,7 +53,12 @@ def rule_weights(points: DataFrame, rules: Sequence[Rule], penalty: float) -> Da
 
     # Spark's penalty term is halved, and is on standardised inputs unless told otherwise.
     pipeline = logistic_pipeline(
-        inputs, weightCol="households", regParam=2 * penalty, standardization=False, tol=1e-12
+        inputs,
+        weightCol="households",
+        regParam=2 * penalty,
+        standardization=False,
+        tol=1e-12,
+        maxIter=500,
     )
     model = pipeline.fit(profiles).stages[-1]
     weights = model.coefficients.toArray().tolist()

@@ -30,6 +30,11 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_sample(sample_root) -> str:
+    return str(sample_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample(sample_root) -> str:
     return str(sample_root / "sf0.01")

@@ -70,7 +70,7 @@ def test_held_out_planned_gifts_do_not_move_the_propensity(spark, awkward):
         assert row.probability == pytest.approx(unseen[key].probability, abs=1e-6)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["small_sample", "sample", "large_sample", "awkward"])
 def test_rule_weights_are_the_optimum_that_newtons_method_finds(spark, request, tables):
     folder = request.getfixturevalue(tables)
     columns, rows = run_sql(folder, crosscheck.statement("score_components"))
