@@ -9,6 +9,8 @@ from bequestry.storage.scratch import materialize, materialize_counted
 
 # Steps within one plan share the shuffles of the edges; longer plans are slow to optimise.
 _STEPS_PER_PLAN = 4
+# From this many memberships on, shuffling them costs more than one further small write.
+_LARGE_GRAPH = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -66,6 +68,7 @@ class GroupGraph:
 
     def __init__(self, memberships: DataFrame):
         self.memberships, size = materialize_counted(memberships)
+        self._is_large = size >= _LARGE_GRAPH
         self._by_member = SpreadRecords(self.memberships, "member", row_count=size)
         self._by_group = SpreadRecords(self.memberships, "group", row_count=size)
 
@@ -76,6 +79,9 @@ class GroupGraph:
         lowest = F.min("source").alias("source")
         while size:
             groups = self._by_member.join(frontier).groupBy("group").agg(lowest)
+            if self._is_large:
+                # Knowing their size, Spark broadcasts the few groups at the end of a long chain.
+                groups = materialize(groups)
             reached = self._by_group.join(groups).groupBy("member").agg(lowest)
             # A neighbour is at most one hop nearer, so older levels need no checking.
             unseen = reached.join(union_all(levels[-2:]), "member", "left_anti")

@@ -48,12 +48,22 @@ def lookup(
     return SpreadRecords(records, on).join(owners, how)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that some rows have keys for, to outer-join them with.
+
+    Spark cannot broadcast the kept side of an outer join, so even a few rows would have the whole
+    table shuffled. It can broadcast them here.
+    """
+    return table.join(rows.select(key), key, "left_semi")
+
+
 def unmatched_keys(records: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     """The distinct non-null keys of records that no owner has.
 
     They are usually few, so that the records themselves can then be sorted out without a shuffle.
     """
-    return records.select(key).dropna().distinct().join(owners, key, "left_anti")
+    keys = records.select(key).where(F.col(key).isNotNull()).distinct()
+    return keys.join(narrowed(owners, keys, key), key, "left_anti")
 
 
 def attach(entities: DataFrame, signals: Iterable[DataFrame], key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import or_zero, row_sum
 from bequestry.operators.frames import union_all
+from bequestry.operators.joins import narrowed
 from bequestry.plans.bequest import GIFT_RULES, bequest_scorecard
 from bequestry.plans.scorecard import Scorecard
 from bequestry.plans.signals import evidence_in
@@ -54,7 +55,8 @@ def stream_household_scores(
         own = F.when(update.isNull(), F.col("own_points")).otherwise(update["own_points"])
         score = own + row_sum(map(or_zero, ["record_score", *gift_columns]))
         values = {"score": score, "last_update_id": update["update_id"], DELETED: own.isNull()}
-        table.upsert(accounts.join(fixed, "account_id", "left").withColumns(values), version)
+        changed = accounts.join(narrowed(fixed, accounts, "account_id"), "account_id", "left")
+        table.upsert(changed.withColumns(values), version)
 
     points_after = F.when(~is_delete(), own_points).alias("own_points")
     change = F.struct("changed_at", "update_id", points_after)

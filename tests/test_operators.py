@@ -1,5 +1,6 @@
 """The skew-safe operators give what their plain counterparts give, and do spread the work."""
 
+import re
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -8,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bequestry.operators.groups import small_groups
-from bequestry.operators.joins import SpreadRecords, join_within
+from bequestry.operators.joins import SpreadRecords, join_within, unmatched_keys
 from bequestry.operators.ordering import (
     SLICE,
     Running,
@@ -74,6 +75,13 @@ def test_a_spread_join_refuses_to_keep_unmatched_owners(records):
         SpreadRecords(records, "key", row_count=0).join(records, "full")
 
 
+def test_a_few_records_are_checked_without_shuffling_their_many_owners(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
+    unmatched = unmatched_keys(spark.range(-2, 3), spark.range(1_000_000), "id")
+    assert sorted(unmatched.collect()) == [(-2,), (-1,)]
+    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(unmatched))
+
+
 def test_running_values_equal_those_of_a_plain_window(records):
     sliced, value = cut_into_slices(records, ["key", "id"]), F.col("value")
     assert largest_share(sliced, SLICE) < 1 / 4

@@ -7,7 +7,7 @@ import pytest
 
 from bequestry import DonorData, bequest_scorecard, crosscheck
 from bequestry.jobs import all_jobs
-from bequestry.operators import skew
+from bequestry.operators import graph, skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
@@ -81,6 +81,7 @@ def test_results_hold_when_keys_are_hot_and_groups_span_slices(
     spark, awkward, configure, monkeypatch, name
 ):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(graph, "_LARGE_GRAPH", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
