@@ -1,7 +1,8 @@
 """Keeping a few rows of each group.
 
 Spark applies a small ``row_number`` limit on both sides of the shuffle, so each input partition
-sends on at most that many rows per group, however large the group is.
+sends on at most that many rows per group, however large the group is. A limit above Spark's
+threshold for that is first applied to each input partition's share of a group, to the same effect.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LIMIT_THRESHOLD_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(
     rows: DataFrame,
@@ -18,8 +21,14 @@ def top_per_group(
     position: str = "position",
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, number).where(F.col(position) <= limit)
+
+    def cut(rows: DataFrame, *lane: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys, *lane).orderBy(*order))
+        return rows.withColumn(position, number).where(F.col(position) <= limit).drop(*lane)
+
+    if limit > int(rows.sparkSession.conf.get(_LIMIT_THRESHOLD_SETTING)):
+        rows = cut(rows.withColumn("_lane", F.spark_partition_id()), "_lane")
+    return cut(rows)
 
 
 def first_per_group(
