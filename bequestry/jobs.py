@@ -7,16 +7,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import bequestry
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "evaluation",
+    "extracts",
+    "giving",
+    "inspection",
+    "learning",
+    "network",
+    "outreach",
+    "quality",
+    "reporting",
+    "scoring",
+    "streaming",
+    "updates",
+)
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by the module that defines it."""
     jobs = {}
-    for found in pkgutil.walk_packages(bequestry.__path__, f"{bequestry.__name__}."):
-        if not found.name.endswith("__main__"):
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name)).values()
             jobs |= {job.__name__: job for job in members if _is_job(job, found.name)}
     return jobs
