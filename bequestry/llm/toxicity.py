@@ -31,8 +31,9 @@ NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
 
 _SCORED_BYTES = 1 << 21
-# A subword gets a vector if its G statistic against the label is beyond chance (p < 0.00001).
-_MIN_EVIDENCE = 19.5
+# A subword gets a vector if toxic texts use it so many times as often as clean ones, and the
+# G statistic of that difference is beyond chance (p < 0.001).
+_MIN_LIFT, _MIN_EVIDENCE = 10, 10.83
 _VOCABULARY_BOUNDS = (64, 200_000)
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-6
@@ -132,8 +133,8 @@ def train_toxicity_model(
 
     The training sample is bounded: at most ``max_rows`` whole texts and ``max_bytes`` for each of
     the two classes, which weigh the same. Null labels and labels without a document are ignored,
-    and a document with conflicting labels counts as toxic. Unless both classes have an example
-    there is nothing to learn, and the model gives every text a score near 0.
+    and a document with conflicting labels counts as toxic. If no subword tells the classes
+    apart, as when one of them has no example, the model gives every text a score near 0.
     """
     marks = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     labelled = sizes(documents, doc_id()).join(marks, "doc_id")
@@ -147,12 +148,11 @@ def fit_toxicity_model(
     """Minimise the cross-entropy on texts in memory, with full-batch Adam."""
     random = np.random.default_rng(0)
     output = random.normal(0, 1, (dimensions, 2))
-    if not clean or not toxic:
-        nothing = np.zeros((0, dimensions))
-        return ToxicityModel(np.zeros(0, np.int64), nothing, output, np.array([20.0, 0.0]))
-
     classes = [list(_bagged(pa.array(texts, pa.binary()))) for texts in (clean, toxic)]
-    buckets = _telling_buckets(classes, np.array([len(clean), len(toxic)]))
+    buckets = _telling_buckets(classes)
+    if not len(buckets):
+        return ToxicityModel(buckets, np.zeros((0, dimensions)), output, np.array([20.0, 0.0]))
+
     rows, columns, shares = _averaging_matrix([*classes[0], *classes[1]], buckets)
     targets = np.repeat([0.0, 1.0], [len(clean), len(toxic)])
     weights = np.where(targets, 0.5 / len(toxic), 0.5 / len(clean))
@@ -179,20 +179,23 @@ def fit_toxicity_model(
     return ToxicityModel(buckets, embeddings, output, bias)
 
 
-def _telling_buckets(classes: list[list[_Bags]], totals: np.ndarray) -> np.ndarray:
-    """The subwords whose presence in a text says most about its class.
+def _telling_buckets(classes: list[list[_Bags]]) -> np.ndarray:
+    """The subwords that most surely mark the second class.
 
     With few labels, the vectors of the others would only learn the training texts by heart.
     """
-    having = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for texts_with, portion in zip(having, classes):
-        for bags in portion:
-            np.add.at(texts_with, bags.counts()[1], np.int32(1))
-    seen = np.flatnonzero(having.any(axis=0))
-    observed = np.stack([having[:, seen], totals[:, None] - having[:, seen]]).astype(np.float32)
-    expected = observed.sum(axis=1, keepdims=True) * np.float32(totals / totals.sum())[:, None]
-    ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+    uses = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+    for of_class, portion in zip(uses, classes):
+        for _, subwords, counts in map(_Bags.counts, portion):
+            # Repeats within one text say less than uses in several.
+            np.add.at(of_class, subwords, np.sqrt(counts, dtype=np.float32))
+    totals = uses.sum(axis=1, dtype=np.float64, keepdims=True)
+    if not totals.all():
+        return np.zeros(0, np.int64)
+    seen = np.flatnonzero(uses[1] > uses[0] * np.float32(_MIN_LIFT * totals[1] / totals[0]))
+    observed = uses[:, seen]
+    expected = observed.sum(axis=0) * totals / totals.sum()
+    evidence = 2 * (observed * np.log(observed.clip(1e-9) / expected)).sum(axis=0)
     count = np.clip(np.count_nonzero(evidence >= _MIN_EVIDENCE), *_VOCABULARY_BOUNDS)
     return np.sort(seen[np.argsort(-evidence, kind="stable")[:count]])
 
