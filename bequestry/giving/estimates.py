@@ -17,6 +17,7 @@ from bequestry.operators.joins import lookup
 from bequestry.plans import bequest
 from bequestry.scoring.households import score_total
 from bequestry.sources import Source, open_source
+from bequestry.storage.scratch import materialize
 
 _PERCENTILES = (50, 90, 99)
 
@@ -54,7 +55,8 @@ def approx_gift_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .where(bequest.HAS_AMOUNT.holds() & bequest.IS_RECEIVED.holds())
         .select("opportunity_id", "account_id", "amount")
     )
-    gifts = each_once(lookup(received, bands, "account_id", "inner"), "score_band", "amount")
+    banded = lookup(received, materialize(bands), "account_id", "inner", read_once=True)
+    gifts = each_once(banded, "score_band", "amount")
     return (
         gifts.groupBy("score_band")
         .agg(F.count("*").alias("gift_count"), amount_sketch("amount").alias("amounts"))

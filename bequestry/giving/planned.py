@@ -47,7 +47,7 @@ def giving_before_planned_gift(spark: SparkSession, source: Source) -> DataFrame
         "opportunity_id", "account_id", "close_date", "amount", is_asset.alias("is_asset")
     )
     prior = (
-        lookup(gifts, planners, "account_id", "inner")
+        lookup(gifts, planners, "account_id", "inner", read_once=True)
         .where(F.col("close_date") < F.col("planned_on"))
         .distinct()
         .groupBy("account_id")

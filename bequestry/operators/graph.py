@@ -1,16 +1,21 @@
 """Iterative graph algorithms. Each stores its state as it goes, so a lost executor costs a step."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bequestry.operators.frames import one_row_each, union_all
 from bequestry.operators.joins import SpreadRecords
-from bequestry.storage.scratch import materialize, materialize_counted
+from bequestry.storage import files
+from bequestry.storage.scratch import Workspace, materialize, materialize_counted, scratch_folder
 
 # Steps within one plan share the shuffles of the edges; longer plans are slow to optimise.
 _STEPS_PER_PLAN = 4
 # From this many memberships on, shuffling them costs more than one further small write.
 _LARGE_GRAPH = 1_000_000
+# A search writes a smaller graph once it has passed one member for so many of the memberships left.
+_MEMBERSHIPS_PER_PASSED = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,33 +26,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). It shrinks by a constant factor each time,
     so the steps grow with the logarithm of a chain's length and the total work stays linear.
     """
-    edges, edge_count = _stored_simple(links)
-    # Each step's leaders, with the most nodes that its edges can have.
-    levels: list[tuple[DataFrame, int]] = []
-    while edge_count or not levels:
-        leaders = materialize(_leaders(edges, step=len(levels)))
-        levels.append((leaders, 2 * edge_count))
-        for end in ("a", "b"):
-            spread = SpreadRecords(edges, end, row_count=edge_count)
-            followed = spread.join(leaders.withColumnRenamed("node", end))
-            edges = followed.drop(end).withColumnRenamed("leader", end)
-        edges, edge_count = _stored_simple(edges)
-
-    roots, size = levels.pop()
-    for leaders, size in reversed(levels):
-        spread = SpreadRecords(leaders, "leader", row_count=size)
-        onward = spread.join(roots.toDF("leader", "root"), "left")
-        roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+    with Workspace(links.sparkSession) as work:
+        edges, edge_count = _stored_simple(work, links)
+        # Each step's leaders, with the most nodes that its edges can have.
+        levels: list[tuple[DataFrame, int]] = []
+        while edge_count or not levels:
+            leaders, superseded = work.store(_leaders(edges, step=len(levels))), edges
+            levels.append((leaders, 2 * edge_count))
+            for end in ("a", "b"):
+                spread = SpreadRecords(edges, end, row_count=edge_count)
+                followed = spread.join(leaders.withColumnRenamed("node", end))
+                edges = followed.drop(end).withColumnRenamed("leader", end)
+            edges, edge_count = _stored_simple(work, edges)
+            work.release(superseded)
+
+        roots, size = levels.pop()
+        for leaders, size in reversed(levels):
+            spread = SpreadRecords(leaders, "leader", row_count=size)
+            onward = spread.join(roots.toDF("leader", "root"), "left")
+            roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
+        roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return SpreadRecords(roots, "leader", row_count=size).join(components).drop("leader")
 
 
-def _stored_simple(links: DataFrame) -> tuple[DataFrame, int]:
+def _stored_simple(work: Workspace, links: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize_counted(links.where(F.col("a") != F.col("b")).select(ends).distinct())
+    edges = work.store(links.where(F.col("a") != F.col("b")).select(ends).distinct())
+    return edges, edges.count()
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -67,27 +75,47 @@ class GroupGraph:
     """
 
     def __init__(self, memberships: DataFrame):
-        self.memberships, size = materialize_counted(memberships)
-        self._is_large = size >= _LARGE_GRAPH
-        self._by_member = SpreadRecords(self.memberships, "member", row_count=size)
-        self._by_group = SpreadRecords(self.memberships, "group", row_count=size)
+        self.memberships, self._size = materialize_counted(memberships)
 
     def nearest_sources(self, sources: DataFrame) -> DataFrame:
-        """Per reachable ``member``: its fewest ``hops``, and the lowest ``source`` that near."""
-        frontier, size = materialize_counted(sources.selectExpr("member", "member AS source"))
-        levels = [frontier]
-        lowest = F.min("source").alias("source")
-        while size:
-            groups = self._by_member.join(frontier).groupBy("group").agg(lowest)
-            if self._is_large:
-                # Knowing their size, Spark broadcasts the few groups at the end of a long chain.
-                groups = materialize(groups)
-            reached = self._by_group.join(groups).groupBy("member").agg(lowest)
-            # A neighbour is at most one hop nearer, so older levels need no checking.
-            unseen = reached.join(union_all(levels[-2:]), "member", "left_anti")
-            frontier, size = materialize_counted(unseen)
-            levels.append(frontier)
-        return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        """Per reachable ``member``: its fewest ``hops``, and the lowest ``source`` that near.
+
+        The members that the search has passed are dropped as it goes, and their groups with them,
+        so the hops along a thin chain do not read the whole graph.
+        """
+        spark = sources.sparkSession
+        folder = scratch_folder(spark, "levels")
+        found = sources.selectExpr("member", "member AS source")
+        schema, lowest = found.schema, F.min("source").alias("source")
+        levels: list[DataFrame] = []
+
+        def all_levels() -> DataFrame:
+            return spark.read.schema(schema).parquet(folder)
+
+        left, size, passed = self.memberships, self._size, 0
+        by_member, by_group = _spread(left, size)
+        with Workspace(spark) as work:
+            for hops in count():
+                found.write.parquet(level := files.join(folder, f"hops={hops}"))
+                frontier = spark.read.schema(schema).parquet(level)
+                if not (frontier_size := frontier.count()):
+                    return all_levels()
+                if passed * _MEMBERSHIPS_PER_PASSED > size:
+                    behind, superseded = all_levels().where(F.col("hops") < hops), left
+                    left = work.store(by_member.join(behind.select("member"), "left_anti"))
+                    work.release(superseded)
+                    size, passed = left.count(), 0
+                    by_member, by_group = _spread(left, size)
+                passed += frontier_size
+
+                groups = by_member.join(frontier).groupBy("group").agg(lowest)
+                if size >= _LARGE_GRAPH:
+                    # Knowing their size, Spark broadcasts the few groups of a thin chain.
+                    groups = work.store(groups)
+                reached = by_group.join(groups).groupBy("member").agg(lowest)
+                # A neighbour is at most one hop nearer, so older levels need no checking.
+                levels = [*levels[-1:], frontier]
+                found = reached.join(union_all(levels), "member", "left_anti")
 
     def diffuse(self, start: str, damping: float, steps: int) -> DataFrame:
         """Each member's ``weight`` after some steps of a random walk with restart.
@@ -104,10 +132,19 @@ class GroupGraph:
 
         weights = per_member(self.memberships, F.max(start))
         renewed = damping * F.sum("share") + (1 - damping) * F.max(start)
-        for step in range(1, steps + 1):
-            sent = weights.select("member", (F.col("weight") / F.col("groups")).alias("sent"))
-            shares = self._by_member.join(sent).groupBy("group").agg(F.avg("sent").alias("share"))
-            weights = per_member(self._by_group.join(shares), renewed)
-            if step % _STEPS_PER_PLAN == 0 and step < steps:
-                weights = materialize(weights)
-        return weights.drop("groups")
+        by_member, by_group = _spread(self.memberships, self._size)
+        stored = weights
+        with Workspace(weights.sparkSession) as work:
+            for step in range(1, steps + 1):
+                sent = weights.select("member", (F.col("weight") / F.col("groups")).alias("sent"))
+                shares = by_member.join(sent).groupBy("group").agg(F.avg("sent").alias("share"))
+                weights = per_member(by_group.join(shares), renewed)
+                if step % _STEPS_PER_PLAN == 0 and step < steps:
+                    weights = work.store(weights)
+                    work.release(stored)
+                    stored = weights
+            return materialize(weights.drop("groups"))
+
+
+def _spread(memberships: DataFrame, size: int) -> list[SpreadRecords]:
+    return [SpreadRecords(memberships, key, row_count=size) for key in ("member", "group")]

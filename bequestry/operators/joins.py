@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bequestry.operators.skew import HotKeys
+from bequestry.storage.scratch import materialize
 
 # Where each row has many partners, fewer of them fill a task.
 _ROWS_PER_PAIRING_LANE = 1_000
 
+# Up to this many keys are passed to a scan as a filter.
+_MAX_LISTED_KEYS = 1_000
+
 _LANE = "_lane"
 
 
@@ -41,29 +45,42 @@ class SpreadRecords:
         return dealt.join(copied, [*self._keys, _LANE], how).drop(_LANE)
 
 
-def lookup(
-    records: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """``records.join(owners, on, how)``, with the records of hot keys spread over several tasks."""
-    return SpreadRecords(records, on).join(owners, how)
+def is_known_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of their size is low enough for it to broadcast the rows."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a large table that some rows have keys for, to outer-join them with.
+def lookup(
+    records: DataFrame,
+    owners: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    read_once: bool = False,
+) -> DataFrame:
+    """``records.join(owners, on, how)``, with the records of hot keys spread over several tasks.
 
-    Spark cannot broadcast the kept side of an outer join, so even a few rows would have the whole
-    table shuffled. It can broadcast them here.
+    Finding those takes a pass over the records, or with ``read_once`` over a stored copy of them.
+    Where the owners will be broadcast no key can crowd a task, and that pass is saved.
     """
-    return table.join(rows.select(key), key, "left_semi")
+    if is_known_small(owners):
+        return records.join(owners, on if isinstance(on, str) else list(on), how)
+    return SpreadRecords(materialize(records) if read_once else records, on).join(owners, how)
 
 
-def unmatched_keys(records: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null keys of records that no owner has.
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A part of a table that holds all the keys of some rows, to join those rows with.
 
-    They are usually few, so that the records themselves can then be sorted out without a shuffle.
+    A few keys become a filter, by which a table that is stored in key order skips most of its
+    files. More are semi-joined, which lets Spark broadcast them as it could not in an outer join.
     """
-    keys = records.select(key).where(F.col(key).isNotNull()).distinct()
-    return keys.join(narrowed(owners, keys, key), key, "left_anti")
+    if is_known_small(table):
+        return table
+    keys = rows.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(listed))
+    return table.join(keys, key, "left_semi")
 
 
 def attach(entities: DataFrame, signals: Iterable[DataFrame], key: str) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and gets one lane for each so many.
 ROWS_PER_LANE = 100_000
-# Past this many hot keys, none of the others can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-_MAX_LANES = 10_000
 # The rows that the sample is expected to hold of a key that fills one lane.
 _SAMPLED_PER_LANE = 100
 
@@ -20,6 +17,9 @@ class HotKeys:
 
     They are found in one sampling pass over the keys, which is skipped if ``row_count`` shows that
     none can be hot. They may only decide where rows are processed, never with what result.
+
+    No more keys are split than a shuffle has tasks, since any further key holds less than an
+    average task's share of the rows.
     """
 
     def __init__(
@@ -56,6 +56,6 @@ class HotKeys:
             .agg(F.count("*").alias("sampled"))
             .where(F.col("sampled") > lane_full)
             .orderBy(F.desc("sampled"))
-            .take(MAX_HOT_KEYS)
+            .take(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         )
-        return {key: min(_MAX_LANES, math.ceil(sampled / lane_full)) for key, sampled in hot}
+        return {key: math.ceil(sampled / lane_full) for key, sampled in hot}

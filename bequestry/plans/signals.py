@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bequestry.functions.logic import any_of
 from bequestry.functions.numbers import or_zero
 from bequestry.operators.frames import union_all
+from bequestry.operators.joins import lookup
 from bequestry.plans.rules import RELATED_RECORDS, RecordRule
 from bequestry.sources import DonorData
 
@@ -20,8 +21,7 @@ def owner_column(table: str) -> str:
 def related_records(data: DonorData, table: str) -> DataFrame:
     """A table with all the columns that rules on it may test."""
     if table == "memberships":
-        # Spark broadcasts the programs if their size allows, and else splits a hot program.
-        return data["memberships"].join(data["programs"], "program_id", "left")
+        return lookup(data["memberships"], data["programs"], "program_id", read_once=True)
     return data[table]
 
 

@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import any_of
-from bequestry.functions.numbers import MONEY_TOTAL, sum_where
+from bequestry.functions.numbers import MONEY_TOTAL, or_zero
 from bequestry.functions.text import folded
-from bequestry.giving.gifts import each_once, received_gifts
+from bequestry.giving.gifts import each_once, gift_year, received_gifts
 from bequestry.operators.frames import one_row_each, union_all
-from bequestry.operators.joins import lookup, unmatched_keys
+from bequestry.operators.joins import lookup
 from bequestry.plans.bequest import HAS_AMOUNT
 from bequestry.session import run_together
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
 from bequestry.storage import files
 from bequestry.storage.exports import write_table
-from bequestry.storage.scratch import materialize, output_folder
+from bequestry.storage.scratch import Workspace, materialize, output_folder
 
 # For each table: its columns that point to a row of another table, and that table.
 LINKS = {
@@ -29,6 +29,7 @@ LINKS = {
 }
 
 _REPEATED = "repeated_row"
+_ANY_ROW = "any_row"
 
 
 def row_checks(table: str) -> dict[str, Column]:
@@ -47,29 +48,62 @@ def check_names(table: str) -> list[str]:
     return [_REPEATED, *row_checks(table), *(f"{link}_orphan" for link in LINKS.get(table, {}))]
 
 
-def failing_rows(data: DonorData, table: str) -> DataFrame:
-    """A table's rows once for each check that they fail, with its ``check_name``.
+def suspect_keys(data: DonorData) -> DataFrame:
+    """From one pass over the ids and links of all tables: each ``key`` that fails a check.
 
-    A repeated row appears once, and ``failed_rows`` holds the number of its surplus copies.
+    These are the ids that occur more than once and the links that lead nowhere, with their number
+    of ``rows``. One further row for each table that is not empty has its size.
     """
-    rows = data[table]
-    failures = [
-        rows.groupBy(rows.columns)
-        .agg(F.lit(_REPEATED).alias("check_name"), (F.count("*") - 1).alias("failed_rows"))
-        .where(F.col("failed_rows") > 0)
-    ]
-    if checks := row_checks(table):
-        failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-        failing = rows.where(any_of(checks.values()))
-        failures.append(failing.withColumn("check_name", F.explode(failed)))
-    for link, target in LINKS.get(table, {}).items():
-        ids = data[target].select(F.col(record_id(target)).alias(link))
-        unknown = materialize(unmatched_keys(rows, ids, link))
-        orphans = lookup(rows.dropna(subset=link), unknown, link, "left_semi")
-        failures.append(orphans.withColumn("check_name", F.lit(f"{link}_orphan")))
+
+    def keys_in(table: str) -> DataFrame:
+        checks = [(_ANY_ROW, "", F.lit("")), (_REPEATED, "", _id_key(table))]
+        checks += [(f"{link}_orphan", to, F.col(link)) for link, to in LINKS.get(table, {}).items()]
+        keys = one_row_each({"check_name": name, "target": to, "key": k} for name, to, k in checks)
+        return data[table].select(F.lit(table).alias("table_name"), keys).dropna()
+
+    targets = sorted({target for links in LINKS.values() for target in links.values()})
+    known = union_all(
+        data[name].select(F.lit(name).alias("target"), F.col(record_id(name)).alias("key"))
+        for name in targets
+    )
+    keys = union_all(map(keys_in, SCORING_TABLES))
+    return (
+        keys.groupBy(keys.columns)
+        .agg(F.count("*").alias("rows"))
+        .where((F.col("check_name") != _REPEATED) | (F.col("rows") > 1))
+        .join(known, ["target", "key"], "left_anti")
+    )
+
+
+def suspect_rows(rows: DataFrame, table: str, suspects: DataFrame) -> DataFrame:
+    """A table's rows once for each check that they may fail, from one pass over them."""
+    columns, checks = rows.columns, row_checks(table)
+    keys = {_REPEATED: _id_key(table)} | {f"{k}_orphan": F.col(k) for k in LINKS.get(table, {})}
+    for name, key in keys.items():
+        listed = suspects.where(F.col("check_name") == name).select("key", F.lit(True).alias(name))
+        rows = lookup(rows.withColumn("key", key), listed, "key")
+        checks[name] = F.col(name)
+    failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    failing = rows.where(any_of(checks.values()))
+    return failing.select(*columns, F.explode(failed).alias("check_name"))
+
+
+def confirmed_failures(suspects: DataFrame) -> DataFrame:
+    """Rows with a shared id are compared in full, and a repeated one then appears once.
+
+    Its ``failed_rows`` holds the number of its surplus copies. That of every other row is 1.
+    """
+    shares_id = F.col("check_name") == _REPEATED
+    surplus = (F.count("*") - 1).alias("failed_rows")
+    repeats = suspects.where(shares_id).groupBy(suspects.columns).agg(surplus)
+    failures = [repeats.where(F.col("failed_rows") > 0), suspects.where(~shares_id)]
     return union_all(failures).fillna(1, "failed_rows")
 
 
+def _id_key(table: str) -> Column:
+    return F.coalesce(record_id(table), F.lit(""))
+
+
 def source_validation_report(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -83,38 +117,56 @@ def source_validation_report(
     output = output_folder(spark, output)
 
     def check(table: str) -> DataFrame:
-        stored = write_table(failing_rows(data, table), files.join(output, "quarantine", table))
-        checked = F.lit(tables[table].count()).cast("long")
-        per_check = one_row_each(
-            {
-                "table_name": table,
-                "check_name": name,
-                "checked_rows": checked,
-                "failed_rows": sum_where(F.col("check_name") == name, "failed_rows"),
-            }
-            for name in check_names(table)
-        )
-        return stored.agg(per_check)
-
-    return write_table(union_all(run_together(spark, check, tables)), files.join(output, "report"))
+        own = suspects.where(F.col("table_name") == table)
+        failures = confirmed_failures(work.store(suspect_rows(tables[table], table, own)))
+        stored = write_table(failures, files.join(output, "quarantine", table))
+        return stored.select(F.lit(table).alias("table_name"), "check_name", "failed_rows")
+
+    with Workspace(spark) as work:
+        suspects = work.store(suspect_keys(data))
+        totals = suspects.where(F.col("check_name") == _ANY_ROW).select("table_name", "rows")
+        sizes = dict(totals.collect())
+        quarantined = run_together(spark, check, tables)
+
+    every_check = one_row_each(
+        {"table_name": table, "check_name": name, "checked_rows": sizes.get(table, 0)}
+        for table in tables
+        for name in check_names(table)
+    )
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("checked_rows", "failed_rows"))
+    listed = union_all([spark.range(0, 1, 1, 1).select(every_check), *quarantined])
+    report = listed.groupBy("table_name", "check_name").agg(*counts)
+    return write_table(report, files.join(output, "report"))
 
 
-def double_entered_gifts(spark: SparkSession, source: Source) -> DataFrame:
+def double_entered_gifts(
+    spark: SparkSession, source: Source, max_yearly_gifts: int = 100
+) -> DataFrame:
     """Received gifts that look keyed in twice: same account, day, type and amount, but other ids.
 
     Unlike a row that was delivered twice, these inflate every count and total that is built from
     single gifts. ``surplus_amount`` is what the entries after the first add.
+
+    An account with more than ``max_yearly_gifts`` in some year ``is_catch_all``: it collects the
+    gifts of strangers, which match by chance. Its groups are listed, but with no surplus.
     """
     alike = ["account_id", "close_date", "gift_type", "amount"]
     gifts = received_gifts(open_source(spark, source)).where(HAS_AMOUNT.holds())
-    return (
+    groups = materialize(
         each_once(gifts.withColumn("gift_type", folded("gift_type")), *alike)
         .groupBy(alike)
         .agg(
             F.count("*").alias("entry_count"),
-            F.min("opportunity_id").alias("first_opportunity_id"),
-            F.max("opportunity_id").alias("last_opportunity_id"),
-            (F.sum("amount") - F.col("amount")).cast(MONEY_TOTAL).alias("surplus_amount"),
+            F.when(F.count("*") > 1, F.min("opportunity_id")).alias("first_opportunity_id"),
+            F.when(F.count("*") > 1, F.max("opportunity_id")).alias("last_opportunity_id"),
         )
-        .where(F.col("entry_count") > 1)
+    )
+    yearly = groups.groupBy("account_id", gift_year()).agg(F.sum("entry_count").alias("gifts"))
+    crowded = yearly.where(F.col("gifts") > max_yearly_gifts)
+    catch_alls = crowded.select("account_id", F.lit(True).alias("is_catch_all")).distinct()
+    surplus = F.when(F.col("is_catch_all"), 0).otherwise(F.col("entry_count") - 1) * F.col("amount")
+    return (
+        lookup(groups.where(F.col("entry_count") > 1), catch_alls, "account_id")
+        .fillna(False, "is_catch_all")
+        .withColumn("surplus_amount", surplus.cast(MONEY_TOTAL))
     )

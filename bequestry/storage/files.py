@@ -26,6 +26,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, FINISHED_MARKER))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, in no order; none if the folder does not exist."""
     system, location = locate(spark, folder)

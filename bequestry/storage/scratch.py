@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +39,39 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+class Workspace:
+    """Written copies that are removed when they are superseded, or else when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The copy is read in this workspace's session."""
+        folder = scratch_folder(self._spark, "rows")
+        copy = _copy(self._spark, rows, folder)
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove those of the copies that this workspace has made."""
+        for copy in copies:
+            if copy in self._folders:
+                system, own_folder = files.locate(self._spark, self._folders.pop(copy))
+                system.delete(own_folder, True)
+
+
 @contextmanager
 def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """A written copy of rows, read in the given session and removed at the end of the block."""
-    folder = scratch_folder(spark, "rows")
-    try:
-        yield _copy(spark, rows, folder)
-    finally:
-        system, own_folder = files.locate(spark, folder)
-        system.delete(own_folder, True)
+    with Workspace(spark) as work:
+        yield work.store(rows)
 
 
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +82,7 @@ def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files as it ends, and not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files as it ends, not at some later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
         yield
         return

@@ -3,6 +3,10 @@
 Every write goes to a new folder, and counts only once Spark has marked that folder finished. So a
 stopped write leaves the table as it was, and a stream that repeats a batch under the same number
 writes it once. Nothing is edited or removed.
+
+When a table has too many folders, a write takes in the newest of them. It reaches further back only
+over folders that are no larger than what it has taken in, so a row is rewritten a logarithmic
+number of times, and a small batch never rewrites a large table.
 """
 
 import re
@@ -10,22 +14,28 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from bequestry.operators.groups import first_per_group
+from bequestry.operators.joins import narrowed
 from bequestry.storage import files
 
 DELETED = "_deleted"
+MAX_DELTAS = 32
+
 _NUMBER = "_version"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|delta)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|delta|since(\d+))-[0-9a-f]+")
 
 
 class Version(NamedTuple):
+    """A folder that stands for the writes from ``first`` to ``number``."""
+
     number: int
     is_full: bool
     path: str
+    first: int
 
 
 class Versions:
@@ -37,15 +47,13 @@ class Versions:
         self._known_finished: set[str] = set()
 
     def current(self, before: int | None = None) -> list[Version]:
-        """The last finished full version and the finished deltas after it, oldest first."""
-        found: dict[int, Version] = {}
+        """The finished versions that no later one stands for, oldest first."""
+        found = []
         for version in self._newest_first():
-            wanted = version.number not in found and (before is None or version.number < before)
-            if wanted and self._is_finished(version):
-                found[version.number] = version
-                if version.is_full:
-                    break
-        return sorted(found.values())
+            if (before is None or version.number < before) and self._is_finished(version):
+                found.append(version)
+                before = version.first
+        return found[::-1]
 
     def latest(self) -> str:
         """The folder of the last finished version."""
@@ -57,14 +65,29 @@ class Versions:
         finished = filter(self._is_finished, self._newest_first())
         return next((version.number + 1 for version in finished), 0)
 
+    def to_absorb(self, number: int, max_deltas: int) -> list[Version]:
+        """The versions that the write with this number should take in, oldest first."""
+        earlier = self.current(before=number)
+        if sum(not version.is_full for version in earlier) < max_deltas:
+            return []
+        sizes = [files.size(self.spark, version.path) for version in earlier]
+        start = len(earlier) - (max_deltas + 1) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        return earlier[start:]
+
     def publish(
-        self, write: Callable[[str], object], is_full: bool, number: int | None = None
+        self,
+        write: Callable[[str], object],
+        is_full: bool,
+        number: int | None = None,
+        absorbed: Sequence[Version] = (),
     ) -> None:
         """Have ``write`` fill a new version's folder, unless ``number`` has been written before."""
         next_number = self.next_number()
         if number is not None and number < next_number:
             return
-        kind = "full" if is_full else "delta"
+        kind = "full" if is_full else f"since{absorbed[0].first}" if absorbed else "delta"
         name = f"{next_number if number is None else number:010d}-{kind}-{uuid4().hex[:8]}"
         folder = files.join(self.path, name)
         write(folder)
@@ -78,35 +101,53 @@ class Versions:
 
     def _newest_first(self) -> list[Version]:
         names = sorted(files.list_names(self.spark, self.path), reverse=True)
-        return [
-            Version(int(match[1]), match[2] == "full", files.join(self.path, match[0]))
-            for match in map(_FOLDER_NAME.fullmatch, names)
-            if match
-        ]
+        versions = []
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, names)):
+            is_full = match[2] == "full"
+            first = 0 if is_full else int(match[3] or match[1])
+            versions.append(Version(int(match[1]), is_full, files.join(self.path, match[0]), first))
+        return versions
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    Rows that are rewritten are put in the order of ``sorted_by``, so that a filter on that column
+    skips most of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, sorted_by: str | None = None
+    ):
         self.spark = spark
         self.schema = _as_struct(schema)
+        self.sorted_by = sorted_by
         self.versions = Versions(spark, path)
 
-    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
-        """All rows, or those of the versions from ``since`` up to but without ``before``."""
-        paths = [v.path for v in self.versions.current(before) if v.number >= since]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that were written before a version."""
+        return self._rows(self.versions.current(before))
+
+    def append(self, rows: DataFrame, number: int | None = None, **folders: Column) -> None:
+        """Add rows. ``folders`` divides them among subfolders by the values of expressions."""
+        number = self.versions.next_number() if number is None else number
+        rows = rows.to(self.schema)
+        if absorbed := self.versions.to_absorb(number, MAX_DELTAS):
+            rows = rows.unionByName(self._rows(absorbed))
+            rows = rows.orderBy(self.sorted_by) if self.sorted_by else rows.hint("rebalance")
+        writer = rows.withColumns(folders).write.partitionBy(*folders)
+        self.versions.publish(writer.parquet, False, number, absorbed)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self.versions.publish(rows.to(self.schema).write.parquet, is_full=False, number=number)
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(version.path for version in versions))
 
 
 class KeyedTable:
     """A table with one row per non-null key, whose rows can be inserted, updated and deleted.
 
-    An upsert writes only the changed rows. After ``max_deltas`` of them the next one writes the
-    whole table again, which keeps reading cheap.
+    An upsert writes only the changed rows, unless there are ``max_deltas`` such folders already.
+    Rows that are rewritten are put in key order, so that looking up a few keys skips most of them.
     """
 
     def __init__(
@@ -115,12 +156,12 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        max_deltas: int = 32,
+        max_deltas: int | None = None,
     ):
         self.spark = spark
         self.schema = _as_struct(schema)
         self.key = list(key)
-        self.max_deltas = max_deltas
+        self.max_deltas = max_deltas or MAX_DELTAS
         self.versions = Versions(spark, path)
         self._delta_schema = StructType(
             [*self.schema, StructField(DELETED, BooleanType()), StructField(_NUMBER, LongType())]
@@ -144,39 +185,42 @@ class KeyedTable:
         number = self.versions.next_number() if number is None else number
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         delta = rows.withColumns({DELETED: deleted, _NUMBER: F.lit(number)}).to(self._delta_schema)
-        earlier = self.versions.current(before=number)
-        if sum(not version.is_full for version in earlier) < self.max_deltas:
-            self.versions.publish(delta.write.parquet, is_full=False, number=number)
-        else:
-            self.replace(self._merged(earlier, delta), number)
+        if absorbed := self.versions.to_absorb(number, self.max_deltas):
+            if absorbed == self.versions.current(before=number):
+                return self.replace(self._merged(absorbed, delta).orderBy(self.key), number)
+            delta = self._last_changes(absorbed, delta).orderBy(self.key)
+        self.versions.publish(delta.write.parquet, False, number, absorbed)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int
     ) -> None:
         """Upsert what ``combine`` makes of new rows together with the stored rows of their keys."""
-        stored = self.read(before=number).join(rows, self.key, "left_semi")
-        self.upsert(combine(rows.unionByName(stored)), number)
+        nearby = narrowed(self.read(before=number), rows, self.key[0])
+        self.upsert(combine(rows.unionByName(nearby.join(rows, self.key, "left_semi"))), number)
+
+    def _last_changes(self, versions: Sequence[Version], pending: DataFrame | None) -> DataFrame:
+        paths = [version.path for version in versions if not version.is_full]
+        deltas = self.spark.read.schema(self._delta_schema).parquet(*paths)
+        if pending is not None:
+            deltas = deltas.unionByName(pending)
+        may_repeat = pending is not None or len(paths) > 1
+        return first_per_group(deltas, self.key, [F.desc(_NUMBER)]) if may_repeat else deltas
 
-    def _merged(self, versions: list[Version], pending: DataFrame | None = None) -> DataFrame:
+    def _merged(self, versions: Sequence[Version], pending: DataFrame | None = None) -> DataFrame:
         full_paths = [version.path for version in versions if version.is_full]
-        delta_paths = [version.path for version in versions if not version.is_full]
         full = self.spark.read.schema(self.schema).parquet(*full_paths)
-        if not delta_paths and pending is None:
+        if len(full_paths) == len(versions) and pending is None:
             return full
-        deltas = self.spark.read.schema(self._delta_schema).parquet(*delta_paths)
-        if pending is not None:
-            deltas = deltas.unionByName(pending)
-        may_repeat = pending is not None or len(delta_paths) > 1
-        latest = first_per_group(deltas, self.key, [F.desc(_NUMBER)]) if may_repeat else deltas
-        changed = latest.where(~F.col(DELETED)).select(self.schema.names)
+        changes = self._last_changes(versions, pending)
+        changed = changes.where(~F.col(DELETED)).select(self.schema.names)
         if not full_paths:
             return changed
-        return changed.unionByName(full.join(deltas, self.key, "left_anti"))
+        return changed.unionByName(full.join(changes, self.key, "left_anti"))
 
 
 def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
     """The current rows of a table that some job maintains. A keyed table needs its ``key``."""
-    schema = spark.read.parquet(Versions(spark, path).latest()).schema
+    schema = spark.read.parquet(Versions(spark, path).latest(), recursiveFileLookup=True).schema
     if key:
         values = [field for field in schema if field.name not in (DELETED, _NUMBER)]
         return KeyedTable(spark, path, StructType(values), key).read()
@@ -185,10 +229,10 @@ def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> Data
     return AppendTable(spark, path, schema).read()
 
 
-def stored_once(rows: DataFrame, path: str) -> DataFrame:
-    """The rows as the first call with this path wrote them. Later calls only read."""
+def stored_once(rows: DataFrame, path: str, sorted_by: str) -> DataFrame:
+    """The rows as the first call with this path wrote them, in order. Later calls only read."""
     versions = Versions(rows.sparkSession, path)
-    versions.publish(rows.write.parquet, is_full=True, number=0)
+    versions.publish(rows.orderBy(sorted_by).write.parquet, is_full=True, number=0)
     return rows.sparkSession.read.schema(rows.schema).parquet(versions.latest())
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from bequestry.functions.logic import any_of, first_match
 from bequestry.functions.numbers import sum_money
-from bequestry.operators.joins import SpreadRecords, unmatched_keys
+from bequestry.operators.joins import lookup, narrowed
 from bequestry.plans import bequest
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
-from bequestry.storage.scratch import materialized_briefly, output_folder
+from bequestry.storage.scratch import output_folder
 from bequestry.storage.tables import AppendTable, KeyedTable
 from bequestry.streaming.runner import first_arrivals, run_stream
 
@@ -42,27 +42,25 @@ def stream_gift_ingest(
 ) -> DataFrame:
     """Load arriving opportunities exactly once, setting aside those without a known account.
 
-    Rows go to ``<output>/accepted`` or ``<output>/quarantine``. Both are returned.
+    The table is ``<output>/gifts``. Each batch is written once, to the folders ``sent_to=accepted``
+    and ``sent_to=quarantine`` of its version. The rows of both are returned.
     """
     data = open_source(spark, source)
     output = output_folder(spark, output)
-    accepted = AppendTable(spark, files.join(output, "accepted"), _INGESTED)
-    quarantine = AppendTable(spark, files.join(output, "quarantine"), _INGESTED)
-    accounts = data["accounts"]
-    unowned = F.col("account_id").isNull()
-    refusal = F.when(unowned, "no_account").otherwise("unknown_account")
+    table = AppendTable(spark, files.join(output, "gifts"), _INGESTED)
+    accounts = data["accounts"].select("account_id", F.lit(True).alias("is_known"))
+    cases = [(F.col("is_known"), "accepted"), (F.col("account_id").isNull(), "no_account")]
+    folder = F.when(F.col("ingest_status") == "accepted", "accepted").otherwise("quarantine")
 
     def store(gifts: DataFrame, version: int) -> None:
-        owned = SpreadRecords(gifts.where(~unowned), "account_id")
-        with materialized_briefly(spark, unmatched_keys(gifts, accounts, "account_id")) as unknown:
-            taken = owned.join(unknown, "left_anti")
-            refused = gifts.where(unowned).unionByName(owned.join(unknown, "left_semi"))
-            accepted.append(taken.withColumn("ingest_status", F.lit("accepted")), version)
-            quarantine.append(refused.withColumn("ingest_status", refusal), version)
+        checked = lookup(gifts, narrowed(accounts, gifts, "account_id"), "account_id")
+        status = first_match(cases, "unknown_account")
+        table.append(checked.withColumn("ingest_status", status), version, sent_to=folder)
 
     arriving = data.stream("opportunities").withColumn("is_late", is_late())
-    run_stream(first_arrivals(arriving.drop("created_at", "loaded_at")), store, output, interval)
-    return accepted.read().unionByName(quarantine.read())
+    new_gifts = first_arrivals(arriving.drop("created_at", "loaded_at"), "opportunity_id")
+    run_stream(new_gifts, store, output, interval)
+    return table.read()
 
 
 def stream_gift_type_points(
@@ -121,6 +119,6 @@ def stream_daily_gift_totals(
         F.when(bequest.IS_RECEIVED.holds(), F.col("amount")).alias("won_amount"),
         is_late().cast("int").alias("late_count"),
     )
-    new_gifts = first_arrivals(gifts).withColumn("opportunity_count", F.lit(1))
+    new_gifts = first_arrivals(gifts, "opportunity_id").withColumn("opportunity_count", F.lit(1))
     run_stream(new_gifts, store, output, interval)
     return table.read()

@@ -20,20 +20,14 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def first_arrivals(stream: DataFrame, *ids: str) -> DataFrame:
+    """Of the rows that are equal in their ids, and so copies, the first to arrive.
 
-    A stream's ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregation
-    merges them where they are read, and the batch's time tells new rows from those seen before.
+    The state holds nothing but ids. Copies are first dropped within the lane of the task that read
+    them, so however often a row comes, few of its copies meet in one task.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([*ids, "_lane"])
+    return in_lanes.drop("_lane").dropDuplicates(list(ids))
 
 
 def run_stream(
@@ -42,7 +36,7 @@ def run_stream(
     output: str,
     interval: str | None = None,
 ) -> None:
-    """Call ``store(rows, version)`` with the rows of an aggregated stream that each batch changes.
+    """Call ``store(rows, version)`` with the rows that each batch of a stream adds or changes.
 
     Versions count from 1, leaving 0 for a table's starting state. A batch that is repeated after a
     stop has the same rows and the same version, which a stored table takes only once.

@@ -43,6 +43,7 @@ def stream_household_scores(
         .join(card.record_scores(data), "account_id", "full")
         .fillna(0, "record_score"),
         files.join(output, "fixed_points"),
+        sorted_by="account_id",
     )
     table = KeyedTable(spark, files.join(output, "scores"), _SCORES, ["account_id"])
     starting = fixed.withColumn("score", F.col("own_points") + F.col("record_score"))
@@ -84,11 +85,13 @@ def stream_prospect_alerts(
     below = stored_once(
         _without_gift_rules(data).scores(data).where(F.col("score") < threshold),
         files.join(output, "starting_scores"),
+        sorted_by="account_id",
     )
     table = KeyedTable(spark, files.join(output, "alerts"), _ALERTS, ["account_id"])
 
     def store(accounts: DataFrame, version: int) -> None:
-        table.upsert(_crossings(accounts.join(below, "account_id"), threshold), version)
+        started = accounts.join(narrowed(below, accounts, "account_id"), "account_id")
+        table.upsert(_crossings(started, threshold), version)
 
     gift = F.struct("created_at", "opportunity_id")
     earliest = [F.min(F.when(rule.qualifies(), gift)).alias(rule.name) for rule in GIFT_RULES]

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import or_zero
 from bequestry.operators.frames import union_all
-from bequestry.operators.joins import join_within, lookup
+from bequestry.operators.joins import join_within, lookup, narrowed
 from bequestry.plans.bequest import IS_PLANNED_GIFT, SURVEY_INTENT
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
-from bequestry.storage.scratch import output_folder
+from bequestry.storage.scratch import materialized_briefly, output_folder
 from bequestry.storage.tables import AppendTable, KeyedTable
 from bequestry.streaming.runner import first_arrivals, run_stream
 
@@ -29,14 +29,7 @@ _CONVERSIONS = "submission_id string, opportunity_id string, account_id string,
 def conversions(leads: DataFrame, planned_gifts: DataFrame, days: int) -> DataFrame:
     """Each lead with each planned gift of its account that was entered within ``days`` after it."""
     asked, entered = F.col("submitted_at"), F.col("created_at")
-    # Literal bounds let Parquet skip the years of one side that the other side cannot reach.
-    pairs = join_within(
-        leads.where(asked >= _earliest(planned_gifts, entered) - timedelta(days=days)),
-        planned_gifts.where(entered >= _earliest(leads, asked)),
-        "account_id",
-        ("submitted_at", "created_at"),
-        days,
-    )
+    pairs = join_within(leads, planned_gifts, "account_id", ("submitted_at", "created_at"), days)
     waited = F.extract(F.lit("DAY"), entered - asked).alias("days_to_gift")
     return pairs.select("submission_id", "opportunity_id", "account_id", waited)
 
@@ -68,7 +61,7 @@ def stream_survey_intent(
         .dropna(subset=["contact_id", "bequest_answer"])
         .select("submission_id", "contact_id", "submitted_at", SURVEY_INTENT.rate().alias("worth"))
     )
-    run_stream(first_arrivals(answers), store, output, interval)
+    run_stream(first_arrivals(answers, "submission_id"), store, output, interval)
     return table.read().drop("first", "latest")
 
 
@@ -81,23 +74,32 @@ def stream_survey_conversions(
 ) -> DataFrame:
     """Match promising answers with the planned gifts entered soon after, as both arrive.
 
-    Either side may come first, however late, so both are kept in tables. Each batch joins only
-    its own new rows to them, and so appends each pair to ``<output>/conversions`` exactly once.
+    Either side may come first, however late, so both are kept in tables, in order of time. Each
+    batch joins only its own new rows to the periods of those that it can reach, and so appends
+    each pair to ``<output>/conversions`` exactly once.
     """
     data = open_source(spark, source)
     output = output_folder(spark, output)
-    leads = AppendTable(spark, files.join(output, "leads"), _LEADS)
-    gifts = AppendTable(spark, files.join(output, "planned_gifts"), _PLANNED_GIFTS)
+    leads = AppendTable(spark, files.join(output, "leads"), _LEADS, "submitted_at")
+    gifts = AppendTable(spark, files.join(output, "planned_gifts"), _PLANNED_GIFTS, "created_at")
     pairs = AppendTable(spark, files.join(output, "conversions"), _CONVERSIONS)
     owners = data["contacts"].select("contact_id", "account_id").dropna()
+    reach = timedelta(days=days)
 
     def store(arrived: DataFrame, version: int) -> None:
         answers = arrived.select("submission_id", "contact_id", "submitted_at").dropna()
-        leads.append(lookup(answers, owners, "contact_id", "inner"), version)
-        gifts.append(arrived.dropna(subset="opportunity_id"), version)
-        of_new_leads = conversions(leads.read(since=version), gifts.read(), days)
-        of_old_leads = conversions(leads.read(before=version), gifts.read(since=version), days)
-        pairs.append(of_new_leads.unionByName(of_old_leads), version)
+        new_gifts = arrived.select(gifts.schema.names).dropna()
+        resolved = lookup(answers, narrowed(owners, answers, "contact_id"), "contact_id", "inner")
+        with materialized_briefly(spark, resolved.select(leads.schema.names)) as new_leads:
+            asked, entered = F.col("submitted_at"), F.col("created_at")
+            first_lead, last_lead = _period(new_leads, asked)
+            first_gift, last_gift = _period(new_gifts, entered)
+            old_gifts = gifts.read(version).where(entered.between(first_lead, last_lead + reach))
+            old_leads = leads.read(version).where(asked.between(first_gift - reach, last_gift))
+            of_new_leads = conversions(new_leads, old_gifts.unionByName(new_gifts), days)
+            pairs.append(of_new_leads.unionByName(conversions(old_leads, new_gifts, days)), version)
+            leads.append(new_leads, version)
+        gifts.append(new_gifts, version)
 
     promising = data.stream("submissions").where(SURVEY_INTENT.qualifies())
     planned = data.stream("opportunities").where(IS_PLANNED_GIFT.holds())
@@ -105,13 +107,16 @@ def stream_survey_conversions(
         promising.select("submission_id", "contact_id", "submitted_at").dropna(),
         planned.select("opportunity_id", "account_id", "created_at").dropna(),
     ]
-    run_stream(first_arrivals(union_all(feeds)), store, output, interval)
+    arriving = first_arrivals(union_all(feeds), "submission_id", "opportunity_id")
+    run_stream(arriving, store, output, interval)
     return pairs.read()
 
 
-def _earliest(rows: DataFrame, time: Column) -> Column:
+def _period(rows: DataFrame, time: Column) -> list[Column]:
+    """The first and last time as literals, by which Parquet can skip the other periods."""
     # By way of text, since a Python datetime would become a literal in the local time zone.
-    return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast("timestamp_ntz")
+    ends = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return [F.lit(end).cast("timestamp_ntz") for end in ends]
 
 
 def _merge_answers(answers: DataFrame, owner: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Building small donor databases, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
 from datetime import datetime
+from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bequestry.charity import Charity
@@ -46,6 +49,25 @@ def board_seat(contact_id: str | None, **values) -> dict:
     }
 
 
+def gift(account_id: str | None, day: str, amount: int = 100, **values) -> dict:
+    """A donation that was received and entered on one day, unless ``values`` say otherwise."""
+    entered = datetime.fromisoformat(day)
+    return {
+        "account_id": account_id,
+        "gift_type": "Donation",
+        "stage_name": "Closed Won",
+        "amount": Decimal(amount),
+        "close_date": entered.date(),
+        "created_at": entered,
+        "loaded_at": entered,
+        **values,
+    }
+
+
+def planned_gift(account_id: str | None, day: str = "2024-06-01", **values) -> dict:
+    return gift(account_id, day, **{"gift_type": "Planned Gift", "stage_name": "Pledged", **values})
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """A donor table from partial rows. Ids and times are filled in; other gaps are null."""
     key = record_id(name)
@@ -105,6 +127,23 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action's tasks read from files and databases, stored copies included."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_stages()), -1)
+    action()
+    own = takewhile(lambda stage: stage.stageId() > last_before, newest_stages())
+    return sum(stage.inputRecords() for stage in own)
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

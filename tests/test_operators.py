@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bequestry.operators.groups import small_groups
-from bequestry.operators.joins import SpreadRecords, join_within, unmatched_keys
+from bequestry.operators.groups import small_groups, top_per_group
+from bequestry.operators.joins import SpreadRecords, join_within, lookup, narrowed
 from bequestry.operators.ordering import (
     SLICE,
     Running,
@@ -17,7 +17,7 @@ from bequestry.operators.ordering import (
     number_rows,
     with_running_in_slices,
 )
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, rows_read
 
 ROWS = 6000
 
@@ -75,11 +75,32 @@ def test_a_spread_join_refuses_to_keep_unmatched_owners(records):
         SpreadRecords(records, "key", row_count=0).join(records, "full")
 
 
-def test_a_few_records_are_checked_without_shuffling_their_many_owners(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
-    unmatched = unmatched_keys(spark.range(-2, 3), spark.range(1_000_000), "id")
-    assert sorted(unmatched.collect()) == [(-2,), (-1,)]
-    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(unmatched))
+def test_a_few_keys_skip_most_of_a_table_that_is_stored_in_order(spark, tmp_path):
+    spark.range(0, 800_000, 1, 8).write.parquet(f"{tmp_path}/table")
+    nearby = narrowed(spark.read.parquet(f"{tmp_path}/table"), spark.range(-20, 30), "id")
+    assert sorted(nearby.collect()) == [(n,) for n in range(30)]
+    assert rows_read(spark, nearby.collect) <= 100_000
+
+
+def test_more_keys_are_matched_without_shuffling_their_many_owners(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 100_000})
+    nearby = narrowed(spark.range(1_000_000), spark.range(-2, 2000), "id")
+    assert sorted(nearby.collect()) == [(n,) for n in range(2000)]
+    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(nearby))
+
+
+def test_hot_keys_are_not_looked_for_if_the_owners_will_be_broadcast(spark, records, configure):
+    owners = spark.range(5).selectExpr("string(id) AS key")
+    assert rows_read(spark, lambda: lookup(records, owners, "key")) == ROWS
+    configure({"spark.sql.autoBroadcastJoinThreshold": 100_000})
+    assert rows_read(spark, lambda: lookup(records, owners, "key")) == 0
+
+
+def test_a_large_limit_is_applied_to_each_partitions_share_first(records):
+    top = top_per_group(records, ["key"], ["id"], 1001)
+    numbered = records.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(top.collect(), numbered.where("n <= 1001").collect())
+    assert re.search(r"hashpartitioning\(key#\d+, _lane", executed_plan(top))
 
 
 def test_running_values_equal_those_of_a_plain_window(records):

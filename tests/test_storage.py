@@ -59,7 +59,7 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
         table.upsert(rows.withColumn(DELETED, F.col("value").isNull()))
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         snapshots.append((table.read(), expected))
-    assert [version.is_full for version in table.versions.current()] == [True, False, False]
+    assert len(table.versions.current()) <= 3
     for snapshot, rows in snapshots:
         assert sorted(snapshot.collect()) == sorted(rows.items())
     assert dict(read_stored(spark, str(tmp_path), ["key"]).collect()) == expected
@@ -85,7 +85,41 @@ def test_a_numbered_write_counts_once(spark, tmp_path):
         table.append(spark.createDataFrame([("a", number)], SCHEMA), number)
     assert sorted(read_stored(spark, str(tmp_path)).collect()) == [("a", 1), ("a", 2)]
     assert table.read(before=2).collect() == [("a", 1)]
-    assert table.read(since=2).collect() == [("a", 2)]
+
+
+def test_small_upserts_never_rewrite_a_large_table_and_survive_a_stop(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(100_000).selectExpr("string(id) AS key", "0 AS value"), number=0)
+    (large,) = table.versions.current()
+    for number in range(1, 37):
+        change = spark.sql(f"SELECT '{number % 5}' AS key, {number} AS value")
+        if number == 33:
+            with pytest.raises(Exception, match="stopped"):
+                table.upsert(failing(change), number)
+        table.upsert(change.withColumn(DELETED, F.col("key") == "0"), number)
+    assert table.versions.current()[0] == large
+    assert len(table.versions.current()) < 10
+    assert sorted(table.read().where("value > 0").collect()) == list(zip("1234", (36, 32, 33, 34)))
+    assert table.read().count() == 99_999
+
+
+def test_changes_as_large_as_the_table_are_folded_into_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=1)
+    table.replace(spark.sql("SELECT 'old' AS key, 0 AS value"))
+    for value in (1, 2):
+        table.upsert(spark.range(1000).selectExpr("string(id) AS key", f"{value} AS value"))
+    assert [version.is_full for version in table.versions.current()] == [True]
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 1, 2: 1000}
+
+
+def test_an_appended_table_keeps_few_folders_and_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bequestry.storage.tables.MAX_DELTAS", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, sorted_by="value")
+    for number in [*range(1, 9), 8]:
+        table.append(spark.sql(f"SELECT 'a' AS key, {number} AS value"), number)
+        assert len(table.versions.current()) <= 3
+    assert sorted(row.value for row in table.read().collect()) == list(range(1, 9))
+    assert sorted(row.value for row in table.read(before=7).collect()) == list(range(1, 7))
 
 
 def test_a_brief_copy_is_gone_after_its_block(spark):

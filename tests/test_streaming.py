@@ -51,10 +51,12 @@ def test_a_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, deliver, m
         data = DonorData.from_folder(spark, str(tmp_path), files_per_batch=1)
         return STREAMS[name](spark, data, tmp_path / "output")
 
+    # Every batch after the first then also compacts its tables, the stopped one included.
+    monkeypatch.setattr("bequestry.storage.tables.MAX_DELTAS", 1)
     publish = Versions.publish
 
-    def stop_after_first_write_of_second_batch(versions, write, is_full, number=None):
-        publish(versions, write, is_full, number)
+    def stop_after_first_write_of_second_batch(versions, write, is_full, number=None, absorbed=()):
+        publish(versions, write, is_full, number, absorbed)
         if number == 2:
             raise RuntimeError("stopped")
 
