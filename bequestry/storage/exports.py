@@ -2,6 +2,9 @@
 
 A new export replaces the last one through Spark's overwrite mode. Each export marks its folder,
 and a path that holds any other data is refused, so a mistyped output cannot destroy a source.
+
+The last export is touched only when the new rows are all computed, so a job that fails leaves it as
+it was. A run that is stopped later on, while it copies those rows, can simply be repeated.
 """
 
 import re
@@ -13,29 +16,33 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from bequestry.storage import files
+from bequestry.storage.scratch import Workspace
 
 # Spark skips names with a leading underscore when it reads a folder.
 EXPORT_MARKER = "_BEQUESTRY_EXPORT"
 
 # How the names in a folder that may be replaced begin.
 _OF_AN_EXPORT = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
-_OF_A_KILLED_WRITE = re.compile(r"_temporary|\.spark-staging-")
 
 # RFC 4180, with null as an empty field and empty text as "". Outer spaces are data.
 _CSV_DIALECT = {
-    "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_FILES = {"header": True, "lineSep": "\n"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Read CSV by position under a schema, keeping empty text apart from null."""
+def csv_reading_options(**more: str) -> dict[str, str]:
     # Spark reads both an empty field and "" as null unless some other text is named as null.
-    settings = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid4().hex, **options}
-    return spark.read.schema(schema).options(**settings).csv(path)
+    options = {**_CSV_DIALECT, "nullValue": uuid4().hex, **more}
+    return {name: str(value) for name, value in options.items()}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a CSV export by position under a schema, keeping empty text apart from null."""
+    options = {**csv_reading_options(), **_CSV_FILES, "multiLine": True}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,7 +52,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Export rows as CSV files with a header each, and return them as they read back."""
     with _replacing(rows, path, folders_by) as writer:
-        writer.options(**_CSV_DIALECT).csv(path)
+        writer.options(**_CSV_DIALECT, **_CSV_FILES).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema).select(rows.columns)
 
 
@@ -73,15 +80,25 @@ def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[i
 def _replacing(
     rows: DataFrame, path: str, folders_by: Sequence[str] = ()
 ) -> Iterator[DataFrameWriter]:
-    _refuse_foreign_files(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    yield writer.partitionBy(*folders_by) if folders_by else writer
-    files.write_text(rows.sparkSession, files.join(path, EXPORT_MARKER), "")
-
-
-def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    spark = rows.sparkSession
+    system, folder = files.locate(spark, path)
+    folder = system.makeQualified(folder)
+    # Overwriting clears the marker in the folder, so a claim beside it stands in for the while.
+    claim = files.join(folder.getParent().toString(), f"._{folder.getName()}{EXPORT_MARKER}")
+    _refuse_foreign_files(spark, path, claim)
+    with Workspace(spark) as work:
+        ready = work.store(rows) if files.holds_data(spark, path) else rows
+        files.write_text(spark, claim, "")
+        writer = ready.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        yield writer.partitionBy(*folders_by) if folders_by else writer
+    files.write_text(spark, files.join(path, EXPORT_MARKER), "")
+    _, own_claim = files.locate(spark, claim)
+    system.delete(own_claim, False)
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str, claim: str) -> None:
     names = list(files.list_names(spark, path))
-    replaceable = _OF_AN_EXPORT if EXPORT_MARKER in names else _OF_A_KILLED_WRITE
+    is_export = EXPORT_MARKER in names or files.exists(spark, claim)
     for name in names:
-        if not replaceable.match(name):
+        if not (is_export and _OF_AN_EXPORT.match(name)):
             raise FileExistsError(f"{path} holds {name}, which is no part of an earlier export")
