@@ -4,6 +4,7 @@ Where only the rules differ, the variants ride along in the built-in scorecard a
 so that one pass over the tables gives both scores.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,25 +13,38 @@ from pyspark.sql import functions as F
 from bequestry.functions.logic import first_match
 from bequestry.functions.numbers import row_sum
 from bequestry.functions.text import is_one_of
+from bequestry.operators.frames import one_row_each
 from bequestry.outreach.ranking import with_standing
 from bequestry.plans import bequest
+from bequestry.plans.conditions import Condition
 from bequestry.plans.config import DRAFT_SCORECARD, parse_scorecard
-from bequestry.plans.rules import Rule
+from bequestry.plans.rules import Lookup, RecordRule, Rule
 from bequestry.plans.scorecard import Scorecard
 from bequestry.quality.audits import CATEGORY_COLUMNS, without_stray_space
 from bequestry.scoring.households import has_planned_gift
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
-from bequestry.updates.scores import score_differences
+from bequestry.updates.scores import changed_scores
 
 _FIVE_RECENT_YEARS = replace(bequest.RECENT_GIVING, columns=bequest.RECENT_GIVING.columns[:5])
 
-# The categories whose case matters to the score, by column.
-_MATCHED_EXACTLY = {
-    bequest.DONOR_STATUS.column: tuple(bequest.DONOR_STATUS.points),
-    bequest.PARTNER_STATUS.column: tuple(bequest.PARTNER_STATUS.points),
-    bequest.IS_FORMER_STAFF.column: bequest.IS_FORMER_STAFF.value,
-}
+_CATEGORIES = {column for columns in CATEGORY_COLUMNS.values() for column in columns}
+
+
+class _RepairedCondition(Condition):
+    """A test of a category that minds neither case nor white space at the ends."""
+
+    def holds(self) -> Column:
+        if self.column not in _CATEGORIES:
+            return super().holds()
+        listed = is_one_of(without_stray_space(self.column), self.value)
+        return ~listed if self.test.startswith("is_not") else listed
+
+
+class _RepairedLookup(Lookup):
+    def listed(self) -> Column:
+        text = without_stray_space(self.column)
+        return first_match(((is_one_of(text, [key]), n) for key, n in self.points.items()), None)
 
 
 def exact_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +94,8 @@ def scorecard_comparison(
     """How a draft scorecard would move accounts between deciles, and where planned gifts end up.
 
     Decile 1 is best, equal scores share a decile, and an account outside a scorecard's population
-    has none there. Both scorecards are taken whole, with any points for planned gifts themselves.
+    has none there. The comparison is made twice: with the scorecards whole, and ``blind``, without
+    the points for planned gifts themselves. Only the blind one shows which card finds them better.
     """
     draft = parse_scorecard(files.read_text(spark, config)).summed_only()
     data = open_source(spark, source)
@@ -89,17 +104,25 @@ def scorecard_comparison(
     points = Scorecard(population=(), rules=(*current.rules, *variants)).components(
         data, keep=[current.covers().alias("in_current"), draft.covers().alias("in_draft")]
     )
-    draft_score = row_sum(rule.points_column for rule in variants).alias("draft")
+
+    def scores(blind: bool) -> dict[str, object]:
+        def total(rules: Sequence[Rule]) -> Column:
+            counted = [rule for rule in rules if not (blind and _rewards_planned_gifts(rule))]
+            return row_sum(rule.points_column for rule in counted)
+
+        return {"blind": blind, "current": total(current.rules), "draft": total(variants)}
+
     counts = (
         points.where(F.col("in_current") | F.col("in_draft"))
-        .groupBy("in_current", "in_draft", F.col("score").alias("current"), draft_score)
+        .select("*", one_row_each(map(scores, (False, True))))
+        .groupBy("blind", "in_current", "in_draft", "current", "draft")
         .agg(F.count("*").alias("households"), F.count_if(has_planned_gift()).alias("planned"))
     )
     decile = F.expr("1 + 10 * higher div total").cast("int")
     for side in ("current", "draft"):
-        ranked = with_standing(counts, side, within=[f"in_{side}"])
+        ranked = with_standing(counts, side, within=["blind", f"in_{side}"])
         counts = ranked.withColumn(f"{side}_decile", F.when(F.col(f"in_{side}"), decile))
-    return counts.groupBy("current_decile", "draft_decile").agg(
+    return counts.groupBy("blind", "current_decile", "draft_decile").agg(
         F.sum("households").alias("account_count"), F.sum("planned").alias("planned_gift_count")
     )
 
@@ -112,18 +135,38 @@ def spelling_repair_impact(spark: SparkSession, source: Source) -> DataFrame:
     the source would be worth, in the form of the differences that it would cause.
     """
     data = open_source(spark, source)
-    card = bequest.bequest_scorecard(data.charity)
-    repaired = {
-        table: data[table].withColumns({name: _repaired(name) for name in columns})
-        for table, columns in CATEGORY_COLUMNS.items()
-    }
-    return score_differences(card.scores(data), card.scores(data.replacing(**repaired)))
+    card = bequest.bequest_scorecard(data.charity).summed_only()
+    variants = [_alongside(_repaired(rule)) for rule in card.rules]
+    # Repairs only ever add households, so the repaired population holds the present one.
+    points = Scorecard(_repaired_conditions(card.population), (*card.rules, *variants)).components(
+        data, keep=[card.covers().alias("scored_now")]
+    )
+    return changed_scores(
+        points.select(
+            "account_id",
+            F.when(F.col("scored_now"), F.col("score")).alias("old_score"),
+            row_sum(rule.points_column for rule in variants).alias("new_score"),
+        )
+    )
+
 
+def _repaired_conditions(conditions: tuple[Condition, ...]) -> tuple[Condition, ...]:
+    return tuple(_RepairedCondition(**vars(condition)) for condition in conditions)
 
-def _repaired(column: str) -> Column:
-    trimmed = without_stray_space(column)
-    known = _MATCHED_EXACTLY.get(column, ())
-    return first_match(((is_one_of(trimmed, [text]), text) for text in known), trimmed)
+
+def _repaired(rule: Rule) -> Rule:
+    if isinstance(rule, RecordRule):
+        return replace(rule, where=_repaired_conditions(rule.where))
+    return _RepairedLookup(**vars(rule)) if isinstance(rule, Lookup) else rule
+
+
+def _rewards_planned_gifts(rule: Rule) -> bool:
+    planned = bequest.IS_PLANNED_GIFT
+    return isinstance(rule, RecordRule) and any(
+        planned.value[0].lower() in map(str.lower, condition.value)
+        for condition in rule.where
+        if condition.column == planned.column and condition.test in ("is", "is_exactly")
+    )
 
 
 def _alongside(rule: Rule) -> Rule:

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bequestry.functions.logic import first_match
+from bequestry.functions.logic import any_of, first_match
+from bequestry.operators.joins import lookup
 from bequestry.plans.bequest import bequest_scorecard
-from bequestry.sources import Source, open_source
+from bequestry.plans.scorecard import Scorecard
+from bequestry.plans.signals import by_table, owner_column
+from bequestry.sources import DonorData, Source, open_source
 from bequestry.storage import files
 from bequestry.storage.exports import read_csv, write_csv
-from bequestry.storage.scratch import materialize_counted, output_folder
+from bequestry.storage.scratch import materialize, output_folder
 from bequestry.storage.tables import DELETED, KeyedTable, Versions
 from bequestry.updates.accounts import changed_accounts
 
-_MAX_BROADCAST_IDS = 500_000
-
 
 def score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``score_table_upsert`` maintains in a folder."""
@@ -21,16 +22,19 @@ def score_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, path, "account_id string, score int", ["account_id"])
 
 
-def score_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one table of scores into another."""
+def changed_scores(scores: DataFrame) -> DataFrame:
+    """The accounts whose ``old_score`` and ``new_score`` differ, with the kind of change."""
     old_score, new_score = F.col("old_score"), F.col("new_score")
     kind = first_match([(old_score.isNull(), "insert"), (new_score.isNull(), "delete")], "update")
-    return (
-        old.withColumnRenamed("score", "old_score")
-        .join(new.withColumnRenamed("score", "new_score"), "account_id", "full")
-        .where(~old_score.eqNullSafe(new_score))
-        .select("account_id", kind.alias("change_kind"), old_score, new_score)
-    )
+    changed = scores.where(~old_score.eqNullSafe(new_score))
+    return changed.select("account_id", kind.alias("change_kind"), old_score, new_score)
+
+
+def score_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one table of scores into another."""
+    before = old.withColumnRenamed("score", "old_score")
+    after = new.withColumnRenamed("score", "new_score")
+    return changed_scores(before.join(after, "account_id", "full"))
 
 
 def score_table_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -48,14 +52,10 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
         table.replace(card.scores(data))
 
     updates = data["account_updates"]
-    touched, touched_count = materialize_counted(updates.select("account_id").distinct())
-    changed = {"accounts": changed_accounts(updates)}
-    # With more ids than this, other accounts' records are dropped after their aggregation instead.
-    if touched_count <= _MAX_BROADCAST_IDS:
-        for name in ("contacts", "opportunities"):
-            changed[name] = data[name].join(F.broadcast(touched), "account_id", "left_semi")
+    touched = materialize(updates.select("account_id").distinct())
+    changed = _records_of(data, touched, card).replacing(accounts=changed_accounts(updates))
     stored = table.read().join(touched, "account_id", "left_semi")
-    found = score_differences(stored, card.scores(data.replacing(**changed)))
+    found = score_differences(stored, card.scores(changed))
 
     # Exported first: if the run stops in between, the next one finds the same differences again.
     exports = Versions(spark, files.join(output, "differences"))
@@ -64,3 +64,16 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
     score = F.col("new_score")
     table.upsert(differences.withColumns({"score": score, DELETED: score.isNull()}))
     return differences
+
+
+def _records_of(data: DonorData, accounts: DataFrame, card: Scorecard) -> DonorData:
+    """The data with only the contacts of some accounts, and only their records that earn points."""
+    contacts = lookup(data["contacts"], accounts, "account_id", "left_semi")
+    owners = {"account_id": accounts, "contact_id": contacts.select("contact_id")}
+    tables = {"contacts": contacts}
+    for table, rules in by_table(card.summed_only().record_rules).items():
+        if table not in tables:
+            earning = data[table].where(any_of(rule.qualifies() for rule in rules))
+            owner = owner_column(table)
+            tables[table] = lookup(earning, owners[owner], owner, "left_semi", read_once=True)
+    return data.replacing(**tables)

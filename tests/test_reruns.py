@@ -11,6 +11,8 @@ from bequestry.outreach.contacts import prospect_contact_list
 from bequestry.scoring.households import household_score_export
 from bequestry.scoring.staged import latest_export, staged_score_run
 from bequestry.sources import open_source
+from bequestry.storage import files
+from bequestry.storage.exports import EXPORT_MARKER
 from bequestry.updates.accounts import account_snapshot_merge
 from bequestry.updates.scores import score_table, score_table_upsert
 from tests.support import assert_matches_sql, contact, household
@@ -37,12 +39,35 @@ def test_the_export_has_the_import_header_and_replaces_the_last_one(spark, datab
     assert csv_rows(tmp_path) == [header, ["new", "5.0"]]
 
 
-def test_an_export_can_be_rerun_after_it_has_failed(spark, awkward, tmp_path):
+def test_a_run_that_fails_while_scoring_leaves_the_last_export(spark, awkward, tmp_path):
     data = open_source(spark, awkward)
-    with pytest.raises(Exception, match="stopped"):
-        household_score_export(spark, breaking(data, "accounts", "rolling_status"), tmp_path)
-    result = household_score_export(spark, data, tmp_path)
-    assert_matches_sql(result, awkward, crosscheck.statement("score_total"))
+    for _ in ("with no export yet", "with a good one"):
+        before = csv_rows(tmp_path)
+        with pytest.raises(Exception, match="stopped"):
+            household_score_export(spark, breaking(data, "accounts", "rolling_status"), tmp_path)
+        assert csv_rows(tmp_path) == before
+        result = household_score_export(spark, data, tmp_path)
+        assert_matches_sql(result, awkward, crosscheck.statement("score_total"))
+
+
+def test_a_run_that_stops_before_marking_its_export_can_be_repeated(
+    spark, database, tmp_path, monkeypatch
+):
+    output, write_text = tmp_path / "scores", files.write_text
+
+    def stop_at_the_marker(session, path, text):
+        if path.endswith(f"/{EXPORT_MARKER}"):
+            raise RuntimeError("stopped")
+        write_text(session, path, text)
+
+    household_score_export(spark, database(accounts=[household("first")]), output)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(files, "write_text", stop_at_the_marker)
+        household_score_export(spark, database(accounts=[household("second")]), output)
+    assert csv_rows(output)[1:] == [["second", "0"]]
+    household_score_export(spark, database(accounts=[household("third")]), output)
+    assert csv_rows(output)[1:] == [["third", "0"]]
+    assert list(tmp_path.iterdir()) == [output]
 
 
 def test_the_contact_list_keeps_no_folder_of_an_earlier_run(spark, database, tmp_path):
@@ -100,11 +125,11 @@ def test_updates_merge_the_same_in_any_order_and_any_number_of_times(spark, awkw
     assert_matches_sql(merge("false"), awkward, expected)
 
 
-@pytest.mark.parametrize("most_ids", [0, 1000], ids=["many updates", "few updates"])
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7], ids=["many updates", "few updates"])
 def test_the_score_table_ends_as_a_full_rescoring_and_then_stays(
-    spark, awkward, tmp_path, monkeypatch, most_ids
+    spark, awkward, tmp_path, configure, broadcast_bytes
 ):
-    monkeypatch.setattr("bequestry.updates.scores._MAX_BROADCAST_IDS", most_ids)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     expected = crosscheck.expand("SELECT account_id, score FROM ${updated_points}")
     differences = score_table_upsert(spark, awkward, tmp_path).collect()
     assert {row.change_kind for row in differences} == {"insert", "update", "delete"}
