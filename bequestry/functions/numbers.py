@@ -31,12 +31,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def clamp(value: Column, low: float, high: float, missing: float | None = None) -> Column:
-    """A value moved into the range from ``low`` to ``high``; ``missing`` for null and NaN."""
-    within = F.greatest(F.lit(low), F.least(value, F.lit(high)))
-    return F.when(value.isNotNull() & ~F.isnan(value), within).otherwise(missing)
-
-
 def score_band(score: str) -> Column:
     """A score rounded down to a multiple of ten, so that -15 falls in -20."""
     return F.col(score) - F.pmod(score, BAND_WIDTH)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bequestry.functions.logic import first_match
-from bequestry.functions.numbers import clamp, row_sum, sum_where
+from bequestry.functions.numbers import or_zero, row_sum, sum_where
 from bequestry.learning.training import (
     has_both_labels,
     is_held_out,
@@ -18,6 +18,7 @@ from bequestry.learning.training import (
     write_quality,
 )
 from bequestry.operators.frames import one_row_each
+from bequestry.operators.ordering import Running, with_running_in_slices
 from bequestry.plans import bequest
 from bequestry.plans.config import format_scorecard
 from bequestry.plans.rules import Band, Bands
@@ -33,8 +34,8 @@ _CANDIDATES = (
     Bands(name="last_gift_year", column="last_close_date", measure="year", bands=()),
     Bands(name="first_gift_year", column="first_close_date", measure="year", bands=()),
 )
-# For each measure, the range within which a band may begin.
-_EDGE_RANGES = {"value": (0, 100), "listed_years": (0, 100), "year": (1900, 2100)}
+# Bands may begin at the whole numbers that cut a measure into so many equal shares.
+_QUANTILES = 200
 
 POINTS_TO_DOUBLE_ODDS = 10
 _MIN_BAND_SHARE = 0.02
@@ -44,7 +45,7 @@ _PENALTY = 0.01
 
 
 class Bin(NamedTuple):
-    low: int
+    low: float
     households: int
     positives: int
 
@@ -52,7 +53,7 @@ class Bin(NamedTuple):
         return Bin(self.low, self.households + above.households, self.positives + above.positives)
 
 
-def band_edges(bins: Sequence[Bin], max_bands: int) -> list[int]:
+def band_edges(bins: Sequence[Bin], max_bands: int) -> list[float]:
     """Where the second and later bands begin, given the outcome counts for each value in order.
 
     The most alike neighbours are merged until the bands are few, sizeable and clearly different
@@ -86,7 +87,7 @@ def learned_scorecard_bands(
     built_in = card.only("giving_streak", "giving_years", "recent_giving", "early_donor")
     names = [rule.name for rule in _CANDIDATES]
     measures = [
-        clamp(rule.measured(), *_EDGE_RANGES[rule.measure]).cast("int").alias(rule.name)
+        F.nanvl(rule.measured().cast("double"), F.lit(None)).alias(rule.name)
         for rule in _CANDIDATES
     ]
     households = materialize(
@@ -111,18 +112,28 @@ def learned_scorecard_bands(
 def _with_edges(examples: DataFrame, max_bands: int) -> list[Bands]:
     """The candidate rules with bands that cover all values, as yet without points."""
     names = [rule.name for rule in _CANDIDATES]
-    # At most one row per candidate and whole value in its range.
+    value, households = F.col("value"), F.col("households")
+    positives = sum_where(F.col("label") == 1, households)
+    totals = {"households": F.sum(households), "positives": positives}
+    # Rounding down this way takes any double. Infinite values can begin no band, but fall in one.
+    per_value = (
+        examples.unpivot(["households", "label"], names, "rule", "value")
+        .where(F.abs(value) < math.inf)
+        .groupBy("rule", (value - F.pmod(value, F.lit(1))).alias("low"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    around = {"below": Running("sum", households), "above": Running("sum", households, ahead=True)}
+    share_below = or_zero("below") / row_sum([households, *map(or_zero, around)])
     counts = (
-        examples.unpivot(["households", "label"], names, "rule", "low")
-        .dropna()
-        .groupBy("rule", "low")
-        .agg(F.sum("households"), sum_where(F.col("label") == 1, "households"))
+        with_running_in_slices(per_value, ["rule"], ["low"], **around)
+        .groupBy("rule", F.floor(_QUANTILES * share_below))
+        .agg(F.rint(F.min("low")), *map(F.sum, totals))
         .collect()
     )
 
     def banded(rule: Bands) -> Bands:
-        edges = band_edges(sorted(Bin(*r[1:]) for r in counts if r.rule == rule.name), max_bands)
-        ends = zip([None, *edges], [*(edge - 1 for edge in edges), None])
+        edges = band_edges(sorted(Bin(*r[2:]) for r in counts if r.rule == rule.name), max_bands)
+        ends = zip([None, *edges], [*(math.nextafter(edge, -math.inf) for edge in edges), None])
         return replace(rule, bands=tuple(Band(0, low, high) for low, high in ends))
 
     return [banded(rule) for rule in _CANDIDATES]
@@ -157,7 +168,7 @@ def _band_report(households: DataFrame, rules: list[Bands]) -> DataFrame:
     def placed(rule: Bands) -> dict[str, object]:
         value = F.col(rule.name)
         covering = [band.covers(value) for band in rule.bands]
-        lows = [F.lit(band.low).cast("int") for band in rule.bands]
+        lows = [F.lit(band.low).cast("double") for band in rule.bands]
         return {
             "measure": rule.name,
             "band": first_match(zip(covering, range(len(lows), 0, -1))),

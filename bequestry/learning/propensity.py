@@ -1,14 +1,15 @@
 """Learning from open planned gifts what the hand-made points only assume."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bequestry.evaluation.ranking import count_outcomes
-from bequestry.functions.numbers import clamp, row_sum, weighted_mean
+from bequestry.functions.numbers import row_sum, weighted_mean
 from bequestry.functions.text import listed_year_count
 from bequestry.learning.training import (
     has_both_labels,
@@ -35,7 +36,6 @@ from bequestry.storage.scratch import materialize, materialize_counted, output_f
 # Every rule but the one that is to be predicted.
 _INPUT_RULES = bequest.bequest_scorecard().without(bequest.PLANNED_GIFT.name).rules
 _PROPENSITY_PENALTY = 0.01
-_LONGEST_HISTORY = 50
 
 
 def rule_weights(points: DataFrame, rules: Sequence[Rule], penalty: float) -> DataFrame:
@@ -92,6 +92,15 @@ def calibration(points: DataFrame) -> DataFrame:
     )
 
 
+def span_features(name: str, years: Column) -> dict[str, Column]:
+    """The logarithm of a span of years, and a flag where it is null, negative or not finite."""
+    known = (years >= 0) & (years < math.inf)
+    return {
+        name: F.when(known, F.log1p(years)).otherwise(0),
+        f"{name}_missing": F.when(known, 0).otherwise(1),
+    }
+
+
 def learned_bequest_propensity(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -104,10 +113,10 @@ def learned_bequest_propensity(
     output = output_folder(spark, output)
     years_since_gift = data.charity.giving_year - F.year("last_close_date")
     history = {
-        "streak": F.log1p(clamp(F.col("consecutive_years"), 0, _LONGEST_HISTORY, missing=0)),
+        **span_features("streak", F.col("consecutive_years")),
+        **span_features("pause", years_since_gift),
         "listed_years": F.log1p(listed_year_count("years_donated")),
         "recent_years": bequest.RECENT_GIVING.measured(),
-        "pause": F.log1p(clamp(years_since_gift, 0, _LONGEST_HISTORY, missing=_LONGEST_HISTORY)),
     }
     points = all_points(data, keep=[value.alias(name) for name, value in history.items()])
     features = [*history, *(rule.points_column for rule in _INPUT_RULES), "base_score"]

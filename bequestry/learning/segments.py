@@ -21,8 +21,6 @@ from bequestry.sources import Source, open_source
 from bequestry.storage.exports import write_table
 from bequestry.storage.scratch import materialize, output_folder
 
-_MAX_PASSES = 100
-
 
 class Segment(NamedTuple):
     label: int
@@ -37,18 +35,26 @@ class Segment(NamedTuple):
 def segment_profiles(
     profiles: DataFrame, columns: Sequence[str], start: Column, count: int
 ) -> tuple[DataFrame, list[Segment]]:
-    """Give each profile the ``label`` of one of ``count`` segments, improving on ``start``."""
+    """Give each profile the ``label`` of one of ``count`` segments, improving on ``start``.
+
+    It ends only when a pass gains nothing, and so when no profile is nearer to another segment's
+    mean. That must happen, because no division can come up twice while the distances fall.
+    """
     labelled, segments = _filled_up(profiles.withColumn("label", start), columns, count)
-    for _ in range(_MAX_PASSES if segments else 0):
+    while segments:
         distances = F.array(*(_squared_distance(F.lit(segment.mean)) for segment in segments))
         nearest = F.array_position(distances, F.array_min(distances))
-        earlier = segments
-        labelled, segments = _filled_up(profiles.withColumn("label", nearest), columns, count)
-        if np.array_equal([s.mean for s in segments], [s.mean for s in earlier]):
+        moved, renewed = _filled_up(profiles.withColumn("label", nearest), columns, count)
+        if _total_scatter(renewed) >= _total_scatter(segments):
             break
+        labelled, segments = moved, renewed
     return labelled, segments
 
 
+def _total_scatter(segments: Sequence[Segment]) -> float:
+    return sum(segment.scatter.sum() for segment in segments)
+
+
 def learned_donor_segments(
     spark: SparkSession, source: Source, output: str | None = None, segments: int = 6
 ) -> DataFrame:

@@ -9,15 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bequestry.evaluation.ranking import gains
-from bequestry.operators.frames import union_all
+from bequestry.functions.numbers import or_zero
+from bequestry.operators.frames import one_row_each
+from bequestry.operators.ordering import Running, with_running_in_slices
 from bequestry.storage import files
 from bequestry.storage.exports import write_table
 from bequestry.storage.tables import Versions
 
-# Predictions are compared at this many decimals, which bounds the table that ranks them.
-_RANKING_DECIMALS = 5
-
 
 def is_held_out(id_column: str) -> Column:
     """True for a fixed quarter of all ids, the same in every run and on every engine."""
@@ -62,20 +60,23 @@ def with_probability(
 
 
 def ranking_quality(rows: DataFrame, outcome: str, rankings: dict[str, Column]) -> DataFrame:
-    """For each named ``ranking`` of the rows: its area under the ROC curve for an outcome."""
-
-    def quality(name: str, ranking: Column) -> DataFrame:
-        counts = rows.groupBy(F.round(ranking, _RANKING_DECIMALS).alias("value")).agg(
-            F.count("*").alias("households"), F.count_if(outcome).alias("positives")
-        )
-        return gains(counts, "value").agg(
-            F.lit(name).alias("ranking"),
-            F.sum("household_count").alias("row_count"),
-            F.sum("positive_count").alias("positive_count"),
-            F.max("auc").alias("auc"),
-        )
-
-    return union_all(quality(name, ranking) for name, ranking in rankings.items())
+    """For each named ``ranking`` of the rows: its exact area under the ROC curve for an outcome."""
+    values = one_row_each(
+        {"ranking": name, "value": ranking.cast("double")} for name, ranking in rankings.items()
+    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    counts = (
+        rows.select(outcome, values)
+        .groupBy("ranking", "value")
+        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
+    )
+    ranked = with_running_in_slices(counts, ["ranking"], ["value"], below=Running("sum", negatives))
+    pairs_won = F.sum(positives * (or_zero("below") + negatives / 2))
+    return ranked.groupBy("ranking").agg(
+        F.sum(positives + negatives).alias("row_count"),
+        F.sum(positives).alias("positive_count"),
+        F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
+    )
 
 
 def write_quality(report: DataFrame, output: str) -> None:

@@ -55,7 +55,7 @@ def test_propensity_beats_the_hand_made_score_on_held_out_households(spark, larg
     assert np.mean(predicted) == pytest.approx(np.mean(labels), abs=0.02)
 
     quality = by_key(spark.read.parquet(f"{tmp_path}/quality"), "ranking")
-    assert quality["model"].auc == pytest.approx(auc(predicted, labels), abs=1e-3)
+    assert quality["model"].auc == pytest.approx(auc(predicted, labels), abs=1e-12)
     assert quality["hand_made_score"].auc == pytest.approx(auc(scores, labels))
 
 
