@@ -1,4 +1,4 @@
 -- Accounts with a gift from a donor-advised fund, at any stage and amount.
 SELECT DISTINCT account_id
 FROM opportunities
-WHERE lower(trim(TRAILING ' ' FROM gift_type)) = 'donor advised fund'
+WHERE gift_type COLLATE UTF8_LCASE_RTRIM = 'donor advised fund'

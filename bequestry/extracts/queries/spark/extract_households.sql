@@ -1,5 +1,5 @@
--- The scored population. The extract_* files run unchanged on both Spark and DuckDB.
+-- The scored population.
 SELECT *
 FROM accounts
-WHERE lower(trim(TRAILING ' ' FROM account_type)) = 'household'
-  AND lower(trim(TRAILING ' ' FROM billing_country_code)) IN ('us', 'ca')
+WHERE account_type COLLATE UTF8_LCASE_RTRIM = 'household'
+  AND billing_country_code COLLATE UTF8_LCASE_RTRIM IN ('us', 'ca')

@@ -1,4 +1,4 @@
 -- Accounts with a gift of stock, at any stage and amount.
 SELECT DISTINCT account_id
 FROM opportunities
-WHERE lower(trim(TRAILING ' ' FROM gift_type)) = 'stock gift'
+WHERE gift_type COLLATE UTF8_LCASE_RTRIM = 'stock gift'

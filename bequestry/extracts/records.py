@@ -4,7 +4,7 @@ The extracts apply the scorecard's own conditions, so they cannot drift apart fr
 keep repeated rows, and rows whose contact or account is unknown.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,13 @@ _MEMBERSHIP_COLUMNS = [
 ]
 
 
+def rows_meeting(data: DonorData, table: str, conditions: Sequence[Condition]) -> DataFrame:
+    """The rows that meet all conditions. A database is asked to leave most others out."""
+    return data.needing_only({table: [conditions]})[table].where(meets(conditions))
+
+
 def households(data: DonorData) -> DataFrame:
-    return data["accounts"].where(meets(bequest.HOUSEHOLDS))
+    return rows_meeting(data, "accounts", bequest.HOUSEHOLDS)
 
 
 def with_accounts(records: DataFrame, contacts: DataFrame, link: str) -> DataFrame:
@@ -58,16 +63,14 @@ def described_memberships(data: DonorData, where: Iterable[Condition] = ()) -> D
     link = "member_contact_id"
     memberships = data["memberships"].drop("membership_id")
     programs = data["programs"].withColumn("member_program_id", F.col("program_id"))
-    described = (
-        memberships.withColumnsRenamed({"contact_id": link, "program_id": "member_program_id"})
-        .join(programs, "member_program_id", "left")
-        .where(meets(where))
-    )
+    links = {"contact_id": link, "program_id": "member_program_id"}
+    linked = memberships.withColumnsRenamed(links)
+    described = lookup(linked, programs, "member_program_id", read_once=True).where(meets(where))
     return with_accounts(described, data["contacts"], link).select(_MEMBERSHIP_COLUMNS)
 
 
 def accounts_with_gift(data: DonorData, rule: RecordRule) -> DataFrame:
-    return data["opportunities"].where(rule.qualifies()).select("account_id").distinct()
+    return rows_meeting(data, rule.table, rule.where).select("account_id").distinct()
 
 
 def extract_households(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,14 +80,14 @@ def extract_households(spark: SparkSession, source: Source) -> DataFrame:
 
 def extract_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """People with a US or Canadian mailing address, with their account, details and flags."""
-    contacts = open_source(spark, source)["contacts"]
-    return contacts.where(bequest.MAILED_AT_HOME.holds()).select(_CONTACT_COLUMNS)
+    contacts = rows_meeting(open_source(spark, source), "contacts", [bequest.MAILED_AT_HOME])
+    return contacts.select(_CONTACT_COLUMNS)
 
 
 def extract_board_members(spark: SparkSession, source: Source) -> DataFrame:
     """The charity's former board members, each resolved to an account."""
     data = open_source(spark, source)
-    seats = data["affiliations"].where(bequest.board_member_rule(data.charity).qualifies())
+    seats = rows_meeting(data, "affiliations", bequest.board_member_rule(data.charity).where)
     link = "affiliation_contact_id"
     return with_accounts(seats.select(F.col("contact_id").alias(link)), data["contacts"], link)
 
@@ -119,8 +122,8 @@ def extract_survey_responses(spark: SparkSession, source: Source) -> DataFrame:
     data = open_source(spark, source)
     link = "submission_contact_id"
     answers = (
-        data["submissions"]
-        .where(F.col("contact_id").isNotNull() & bequest.SURVEY_INTENT.qualifies())
+        rows_meeting(data, "submissions", bequest.SURVEY_INTENT.where)
+        .where(F.col("contact_id").isNotNull())
         .select(F.col("contact_id").alias(link), "submission_id", "bequest_answer")
     )
     resolved = with_accounts(answers, data["contacts"], link)

@@ -1,4 +1,4 @@
--- Former board members. The two ids are the default charity's; edit a copy for another one.
+-- Former board members of the default charity.
 SELECT seat.contact_id AS affiliation_contact_id, person.contact_id, person.account_id
 FROM affiliations AS seat
 LEFT JOIN contacts AS person ON person.contact_id = seat.contact_id

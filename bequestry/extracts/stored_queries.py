@@ -1,4 +1,8 @@
-"""Running extracts that are kept as SQL files, so that adding one takes no code."""
+"""Running extracts that are kept as SQL files, so that adding one takes no code.
+
+A file holds one Spark SQL query over the seven source tables and the one-row table ``charity``,
+which has the charity's settings. ``database_run`` has the database run its own files instead.
+"""
 
 from collections.abc import Sequence
 from pathlib import Path
@@ -15,7 +19,7 @@ from bequestry.storage import files
 from bequestry.storage.exports import write_csv, write_table
 from bequestry.storage.scratch import output_folder
 
-BUILT_IN_QUERIES = f"file:{Path(__file__).resolve().with_name('sql')}"
+BUILT_IN_QUERIES = f"file:{Path(__file__).resolve().with_name('queries') / 'spark'}"
 SCORING_QUERIES = tuple(extract.__name__ for extract in SCORING_EXTRACTS)
 
 
@@ -27,7 +31,7 @@ def read_query(spark: SparkSession, folder: str, name: str) -> str:
 def source_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Make the seven source tables available to SQL by name, and list them with their sizes."""
     data = open_source(spark, source)
-    data.register_views()
+    data.register_views(spark)
     return union_all(
         spark.table(name).select(
             F.lit(name).alias("table_name"),
@@ -46,7 +50,7 @@ def source_sql_file(
 ) -> DataFrame:
     """The result of one stored Spark SQL file, by default the list of volunteers."""
     query = read_query(spark, folder, name)
-    open_source(spark, source).register_views()
+    open_source(spark, source).register_views(spark)
     return spark.sql(query)
 
 
@@ -73,7 +77,7 @@ def sql_file_extract_run(
     Every file is read and analysed before the first runs, so a mistake replaces no earlier result.
     """
     queries = {name: read_query(spark, folder, name) for name in names}
-    open_source(spark, source).register_views()
+    open_source(spark, source).register_views(spark)
     results = {name: spark.sql(query) for name, query in queries.items()}
     output = output_folder(spark, output)
 

@@ -10,7 +10,7 @@ from bequestry.functions.numbers import row_sum
 from bequestry.operators.joins import attach
 from bequestry.plans.conditions import Condition, ScorecardError, meets
 from bequestry.plans.rules import AccountRule, RecordRule, Rule
-from bequestry.plans.signals import signal_points
+from bequestry.plans.signals import by_table, signal_points
 from bequestry.sources import DonorData
 from bequestry.sources.schemas import SCHEMAS
 
@@ -102,6 +102,7 @@ class Scorecard:
 
         ``keep`` adds columns or expressions of the accounts row.
         """
+        data = data.needing_only(self._wanted_rows())
         data.open(self.tables)
         own_points = [rule.earned().alias(rule.points_column) for rule in self.account_rules]
         points = data["accounts"].where(self.covers()).select("account_id", *keep, *own_points)
@@ -115,3 +116,11 @@ class Scorecard:
         """``components`` without the single rules' points."""
         card = self.summed_only()
         return card.components(data, keep).drop(*card.points_columns)
+
+    def _wanted_rows(self) -> dict[str, list[tuple[Condition, ...]]]:
+        wanted = {"accounts": [self.population]}
+        for table, rules in by_table(self.record_rules).items():
+            # Any contact may lead some other record to its account.
+            if table != "contacts":
+                wanted[table] = [rule.where for rule in rules]
+        return wanted

@@ -1,18 +1,22 @@
 """One charity's donor tables, wherever they are kept."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bequestry.charity import Charity
+from bequestry.operators.joins import is_known_small
 from bequestry.sources.schemas import SCHEMAS, SCORING_TABLES, SourceError, conform
 from bequestry.storage import files
 
 # Bounds a stream's batch, so that a long backlog is worked off in restartable pieces.
 FILES_PER_BATCH = 1000
+_MAX_BROADCAST_BYTES = 10_000_000
 
 
 class DonorData:
@@ -111,17 +115,37 @@ class DonorData:
             raise SourceError(f"table {name} cannot be read as a stream from this source")
         return self._read_stream(name)
 
-    def replacing(self, **frames: DataFrame) -> Self:
+    def replacing(self, **frames: DataFrame) -> "DonorData":
         """The same data with some tables swapped, for instance for updated accounts."""
-        return type(self)(
+        return DonorData(
             lambda name: frames[name] if name in frames else self[name],
             self.charity,
             self._read_stream,
         )
 
-    def register_views(self, names: Iterable[str] = SCORING_TABLES) -> None:
-        """Make tables available to ``spark.sql`` under their names."""
-        for name, rows in self.open(names).items():
+    def needing_only(self, wanted: Mapping[str, Sequence[Sequence]]) -> Self:
+        """The data for a job that uses only some rows of some tables.
+
+        Those are the rows that meet all conditions of one of the table's alternatives. A source
+        for which it saves work may leave out others, but the job must still filter.
+        """
+        return self
+
+    def run_query(self, name: str, text: str) -> DataFrame:
+        """The result of a named query that the source itself runs, in its own dialect."""
+        raise SourceError(f"only a database can run {name} itself")
+
+    def register_views(self, spark: SparkSession) -> None:
+        """Make the seven tables available to ``spark.sql``, and the ``charity`` as one row."""
+        tables = self.open(SCORING_TABLES)
+        # Without statistics, Spark would shuffle the memberships of a large program to one task.
+        if not is_known_small(programs := tables["programs"]):
+            size = programs.agg(F.sum(F.octet_length(F.concat_ws(",", *programs.columns)))).first()
+            if (size[0] or 0) <= _MAX_BROADCAST_BYTES:
+                tables["programs"] = F.broadcast(programs)
+        settings = [F.lit(value).alias(name) for name, value in asdict(self.charity).items()]
+        tables["charity"] = F.broadcast(spark.range(0, 1, 1, 1).select(settings))
+        for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
 
 

@@ -44,3 +44,11 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert all_jobs().keys() <= set(capsys.readouterr().out.split())
+
+
+def test_a_catalog_can_be_the_source(spark, database, tmp_path):
+    folder = database(contacts=[contact("c", "a", alumni="Yes"), contact("d", "a")])
+    spark.read.parquet(f"{folder}/contacts.parquet").createOrReplaceGlobalTempView("contacts")
+    ids = ["--organization-id", "us", "--board-record-type-id", "board"]
+    main(["cohort_alumni", "--catalog", "global_temp", "--output", str(tmp_path), *ids])
+    assert [row.contact_id for row in spark.read.parquet(str(tmp_path)).collect()] == ["c"]

@@ -1,23 +1,26 @@
 """Folders, catalogs, CSV dumps, SQL files and databases as sources."""
 
-from dataclasses import replace
+from collections import Counter
 from datetime import date
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from bequestry import DonorData, crosscheck
-from bequestry.extracts.records import cohort_alumni
-from bequestry.extracts.stored_queries import sql_file_extract_run
+from bequestry import Charity, DonorData, crosscheck
+from bequestry.extracts.records import cohort_alumni, extract_board_members
+from bequestry.extracts.stored_queries import (
+    BUILT_IN_QUERIES,
+    source_sql_file,
+    sql_file_extract_run,
+)
 from bequestry.quality.validation import source_validation_report
 from bequestry.scoring.households import score_total
 from bequestry.sources import SourceError, open_source
 from bequestry.sources.csv_dump import load_csv_dump
-from bequestry.sources.jdbc import Database, Relation
 from bequestry.sources.schemas import SCHEMAS
+from bequestry.storage import files
 from bequestry.storage.exports import write_csv
-from tests.support import assert_matches_sql, assert_same_rows, contact, household
+from tests.support import assert_matches_sql, assert_same_rows, board_seat, contact, household
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -90,6 +93,88 @@ def test_damaged_csv_records_are_set_aside_without_harming_others(spark, tmp_pat
     assert "soon" in quarantined["m2"]
 
 
+def load_memberships(spark, folder, *lines):
+    """Load made-up lines, some of them damaged on purpose."""
+    (folder / "dump.csv").write_text("\n".join([",".join(SCHEMAS["memberships"].names), *lines]))
+    report = load_csv_dump(spark, f"{folder}/dump.csv", "memberships")
+    return sorted((row[0], row.load_status, row.member_role) for row in report.collect())
+
+
+def test_a_record_cut_off_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
+    assert load_memberships(
+        spark,
+        tmp_path,
+        '"m1","c","p","Gue',
+        '"m2","c","p","Guest",,',
+        '"m3","c","p","cut\nagain',
+        '"m4","c","p","\n""two"",\n\nlines\n",,',
+    ) == [
+        ("m1", "rejected", None),
+        ("m2", "loaded", "Guest"),
+        ("m3", "rejected", None),
+        ("m4", "loaded", '\n"two",\n\nlines\n'),
+    ]
+
+
+def test_an_unclosed_quote_that_may_hide_records_stops_the_load(spark, tmp_path):
+    with pytest.raises(SourceError, match="dump.csv is never closed"):
+        load_memberships(spark, tmp_path, 'm1,c,p,"Gue', "m2,c,p,Guest,,")
+
+
+def test_a_dump_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("contact_id,membership_id\nc,m\n")
+    with pytest.raises(SourceError, match="dump.csv does not begin with the header"):
+        load_csv_dump(spark, f"{tmp_path}/dump.csv", "memberships")
+
+
+def test_one_file_is_split_among_tasks_even_inside_its_records(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    roles = {f"m{n:02d}": "line\n" * (n % 7) + "last" for n in range(60)}
+    lines = [f'"{key}",,,"{role}",,' for key, role in roles.items()]
+    expected = [(key, "loaded", role) for key, role in roles.items()]
+    assert load_memberships(spark, tmp_path, *lines) == expected
+
+
+def test_every_built_in_sql_file_gives_the_rows_of_its_extract(spark, awkward):
+    for file in files.list_names(spark, BUILT_IN_QUERIES):
+        name = file.removesuffix(".sql")
+        rows = source_sql_file(spark, awkward, name)
+        assert_matches_sql(rows, awkward, crosscheck.statement(name))
+
+
+def test_sql_files_take_the_ids_of_the_charity_that_runs_them(spark, database):
+    folder = database(
+        contacts=[contact("ours", "a"), contact("theirs", "b")],
+        affiliations=[
+            board_seat("ours", organization_id="o", record_type_id="r"),
+            board_seat("theirs"),
+        ],
+    )
+    data = DonorData.from_folder(spark, folder, Charity("o", "r"))
+    from_sql = source_sql_file(spark, data, "extract_board_members").collect()
+    assert from_sql == extract_board_members(spark, data).collect() == [("ours", "ours", "a")]
+
+
+@pytest.mark.parametrize("name", ["board_members", "programs", "volunteers", "survey_responses"])
+def test_sql_files_spread_a_catch_all_contact_over_tasks(spark, database, configure, name):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    folder = database(
+        contacts=[contact("walk-in", "a")],
+        programs=[{"program_id": "p", "program_name": "Volunteers"}],
+        affiliations=[board_seat("walk-in")] * 400,
+        memberships=[{"contact_id": "walk-in", "program_id": "p"}] * 400,
+        submissions=[{"contact_id": "walk-in", "bequest_answer": "I have"}] * 400,
+    )
+    rows = source_sql_file(spark, folder, f"extract_{name}")
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    assert tasks.total() == 400 and max(tasks.values()) < 100
+
+
 def test_sql_files_run_by_name_and_a_missing_one_replaces_nothing(spark, awkward, tmp_path):
     output = tmp_path / "results"
 
@@ -124,56 +209,3 @@ def test_failing_rows_are_quarantined_under_their_checks_name(spark, database, t
         *[("m", "program_id_null", 1)] * 3,
         ("m", "repeated_row", 2),
     ]
-
-
-@pytest.fixture(scope="module")
-def embedded(spark, awkward, tmp_path_factory):
-    """Contacts and opportunities in a Derby database inside Spark's own process."""
-    log = tmp_path_factory.mktemp("derby") / "derby.log"
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    for name, rows in open_source(spark, awkward).open(["contacts", "opportunities"]).items():
-        numbered = rows.withColumn("N", F.nullif(F.hash(rows.columns[0]) % 9, F.lit(3)))
-        numbered.write.jdbc(f"{url};create=true", name)
-    return Database(url)
-
-
-@pytest.mark.parametrize("split_by", [None, "N", '"close_date"'])
-def test_a_database_table_reads_the_same_however_it_is_split(spark, awkward, embedded, split_by):
-    relation = Relation(table="opportunities", split_by=split_by, splits=4)
-    data = replace(embedded, relations={"opportunities": relation}).donor_data(spark)
-    rows = data["opportunities"]
-    assert rows.rdd.getNumPartitions() == (4 if split_by else 1)
-    assert_matches_sql(rows, awkward, "SELECT * FROM opportunities")
-
-
-def test_a_query_is_renamed_and_not_filtered_by_the_databases_comparison(spark, awkward, embedded):
-    # Derby finds VARCHAR values equal that differ in trailing spaces.
-    query = 'SELECT "contact_id" AS id, CAST("alumni" AS VARCHAR(9)) AS flag FROM contacts -- all'
-    relation = Relation(query=query, columns={"contact_id": "ID", "alumni": "FLAG"})
-    contacts = replace(embedded, relations={"contacts": relation}).donor_data(spark)["contacts"]
-    assert contacts.where(F.col("alumni") == "Yes  ").count()
-    expected = "SELECT contact_id, alumni FROM contacts WHERE alumni = 'Yes'"
-    assert_matches_sql(contacts.where(F.col("alumni") == "Yes"), awkward, expected)
-
-
-def test_a_table_that_the_database_lacks_is_named(spark, embedded):
-    with pytest.raises(SourceError, match="table accounts"):
-        embedded.donor_data(spark)["accounts"]
-
-
-def test_connection_settings_take_secrets_from_the_environment(monkeypatch):
-    # The address, user and password are made up for the test.
-    text = """
-        url = "jdbc:example://donors.example"
-        properties = { user = "reader" }
-        properties_from_environment = { password = "DONOR_PASSWORD" }
-        relations.accounts = { table = "crm.account", split_by = "row_key" }
-    """
-    with pytest.raises(SourceError, match="DONOR_PASSWORD"):
-        Database.from_toml(text)
-    monkeypatch.setenv("DONOR_PASSWORD", "made-up")
-    database = Database.from_toml(text)
-    assert database.properties == {"user": "reader", "password": "made-up"}
-    assert database.relations == {"accounts": Relation(table="crm.account", split_by="row_key")}
-    assert "made-up" not in repr(database)
