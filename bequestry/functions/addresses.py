@@ -24,7 +24,20 @@ STREET_KINDS = {
     "way": (),
 }
 
-_KIND_OF_WORD = {word: kind for kind, words in STREET_KINDS.items() for word in (kind, *words)}
+
+def _slips(word: str) -> list[str]:
+    """A word without a letter, or with two swapped. A short word would become another word."""
+    places = range(1, len(word)) if len(word) > 5 else ()
+    dropped = [word[:at] + word[at + 1 :] for at in places]
+    return dropped + [word[:at] + word[at : at + 2][::-1] + word[at + 2 :] for at in places]
+
+
+_KIND_OF_WORD = {
+    spelling: kind
+    for kind, words in STREET_KINDS.items()
+    for word in (kind, *words)
+    for spelling in (word, *_slips(word))
+}
 _KIND = rf"(?:{'|'.join(_KIND_OF_WORD)})\b"
 _COMPASS = r"(?:n|s|e|w|ne|nw|se|sw|north|south|east|west)\b"
 _UNIT = r"(?:\b(?:apartment|apt|ste|suite|unit)\b|#)"
@@ -53,17 +66,19 @@ def plain_words(text: Column | str) -> Column:
 def street_parts(words: Column) -> dict[str, Column]:
     """The ``house_number``, ``street_name``, ``street_kind`` and ``unit`` in a street's words.
 
-    The kind is abbreviated, and includes any direction. The first two are null if the words are no
-    street address, and the unit is null if there is none.
+    The number includes any direction, and the kind is abbreviated. Words that are no street
+    address, such as a post-office box, are all name. A part that is not there is null.
     """
     parts = F.split(F.regexp_replace(words, _STREET, "|$1|$3|$4|$2$5"), r"\|")
     number, name, kind, direction = (F.get(parts, place) for place in (1, 2, 3, 4))
     kinds = F.map_from_arrays(F.lit(list(_KIND_OF_WORD)), F.lit(list(_KIND_OF_WORD.values())))
     initials = F.regexp_replace(direction, "orth|outh|ast|est", "")
+    # A space between digits stays, so that box 1 23 is not box 12 3.
+    compact = F.regexp_replace(F.coalesce(name, words), r"[,#]|(?<!\d) | (?!\d)", "")
     return {
-        "house_number": number,
-        "street_name": F.replace(name, F.lit(" ")),
-        "street_kind": F.concat_ws(" ", kinds[kind], initials),
+        "house_number": F.concat(number, F.lit(" "), initials),
+        "street_name": F.nullif(compact, F.lit("")),
+        "street_kind": kinds[kind],
         "unit": F.nullif(F.regexp_extract(words, rf"{_UNIT}[ #]*(\w+)", 1), F.lit("")),
     }
 

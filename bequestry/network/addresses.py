@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from bequestry.extracts.records import households
 from bequestry.functions.addresses import plain_words, postal_district, street_parts
 from bequestry.functions.numbers import row_sum
-from bequestry.network.duplicates import personal_keys
+from bequestry.network.duplicates import linked_households
 from bequestry.operators.groups import first_per_group
 from bequestry.operators.joins import SpreadRecords, lookup
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.storage.scratch import materialize, materialize_counted
 
-# In a shorter street name, one letter more or less usually makes another street.
-_MIN_LETTERS_FOR_TYPO = 6
 # What each part adds to the similarity where it agrees. It adds half where one side lacks it.
 _PART_WEIGHTS = {"postal": 0.25, "town": 0.15, "unit": 0.1}
 _STREET_WEIGHT = 0.5
+# What is left of the street's weight if one side lacks the kind of street, or both any digit.
+_WITHOUT_KIND, _WITHOUT_DIGITS = 0.85, 0.3
 
 # Each field of an address, as accounts and as contacts name it.
 _FIELDS = {
@@ -36,7 +36,7 @@ def household_addresses(data: DonorData) -> DataFrame:
 
 
 def parse_addresses(addresses: DataFrame) -> DataFrame:
-    """The addresses that have a house number and a street name, in comparable parts."""
+    """The addresses whose street says anything, in comparable parts."""
     town = F.concat(F.nullif(plain_words("city"), F.lit("")), F.lit(","), plain_words("state"))
     cleaned = addresses.select(
         "account_id",
@@ -47,25 +47,28 @@ def parse_addresses(addresses: DataFrame) -> DataFrame:
     )
     # Stored before the filter, which Spark would otherwise answer by parsing a second time.
     parts = materialize(cleaned.withColumns(street_parts(F.col("words"))).drop("words"))
-    return parts.where(F.col("house_number").isNotNull())
+    return parts.where(F.col("street_name").isNotNull())
 
 
 def same_dwelling_links(addresses: DataFrame) -> DataFrame:
     """Tie each ``account_id`` to ``match_account_id``, the lowest one at the same dwelling.
 
-    Two addresses are one building if house number and kind of street agree, so does either the
-    postal district or the town, and the street names are equal once at most one letter is dropped
-    from each. Every such reading is a key, so addresses are grouped and never compared. A building
-    is one dwelling unless it has several known units.
+    Two addresses are at one place if the house numbers agree or both have none, either the postal
+    district or the town agrees, and the names are equal once at most one letter is dropped from
+    each. Every such reading is a key, so addresses are grouped and never compared. A place is then
+    divided by kind of street and by unit, each only where it has several known ones.
     """
-    readings, size = materialize_counted(_building_readings(addresses))
-    divided = (F.min("unit") < F.max("unit")).alias("is_divided")
-    residents = (
-        SpreadRecords(readings, "building", row_count=size)
-        .join(readings.groupBy("building").agg(divided))
-        .withColumn("door", F.coalesce(F.when(F.col("is_divided"), F.col("unit")), F.lit("")))
-    )
-    dwelling = ["building", "door"]
+    residents, size = materialize_counted(_place_readings(addresses))
+    dwelling = ["place"]
+    for part in ("street_kind", "unit"):
+        divided = residents.groupBy(dwelling).agg((F.min(part) < F.max(part)).alias("is_divided"))
+        residents = materialize(
+            SpreadRecords(residents, dwelling, row_count=size)
+            .join(divided)
+            .withColumn(part, F.coalesce(F.when(F.col("is_divided"), F.col(part)), F.lit("")))
+            .drop("is_divided")
+        )
+        dwelling.append(part)
     return (
         SpreadRecords(residents, dwelling, row_count=size)
         .join(residents.groupBy(dwelling).agg(F.min("account_id").alias("match_account_id")))
@@ -78,23 +81,25 @@ def same_dwelling_links(addresses: DataFrame) -> DataFrame:
 def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Propose duplicates from addresses written differently, where no e-mail or phone is shared.
 
-    A dwelling with n entries gives n - 1 proposals rather than all pairs. ``similarity``, up to 1,
-    says how much of the two addresses agrees, so that staff can start with the surest.
+    A dwelling with n entries gives n - 1 proposals rather than all pairs, less those that a chain
+    of shared details already joins. ``similarity``, up to 1, says how much of the two addresses
+    agrees, so that staff can start with the surest. One wrong letter costs more in a short name,
+    and from 0.85 on a proposal is rarely mistaken.
     """
     data = open_source(spark, source)
-    addresses = parse_addresses(household_addresses(data))
-    links, size = materialize_counted(same_dwelling_links(addresses))
+    parsed = parse_addresses(household_addresses(data))
+    links, size = materialize_counted(same_dwelling_links(parsed))
 
-    keys = materialize(personal_keys(data))
-    already_known = lookup(keys, links, "account_id", "inner").join(
-        keys.withColumnRenamed("account_id", "match_account_id"), ["match_account_id", "key"]
+    clusters = linked_households(data).select("account_id", "cluster_id")
+    addresses = parsed.join(clusters, "account_id", "left").withColumn(
+        "cluster_id", F.coalesce("cluster_id", "account_id")
     )
     matches = addresses.toDF(*(f"match_{name}" for name in addresses.columns))
     return (
         SpreadRecords(links, "match_account_id", row_count=size)
         .join(matches)
-        .join(already_known, links.columns, "left_anti")
         .join(addresses, "account_id")
+        .where(F.col("cluster_id") != F.col("match_cluster_id"))
         .select(
             "account_id",
             "match_account_id",
@@ -105,14 +110,14 @@ def fuzzy_household_matching(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _building_readings(addresses: DataFrame) -> DataFrame:
-    """The keys of the buildings that an address may mean, where another address might share one."""
+def _place_readings(addresses: DataFrame) -> DataFrame:
+    """The keys of the places that an address may mean, where another address might share one."""
     locality = F.explode(F.array("postal", "town"))
     sited = (
         addresses.withColumn("locality", locality)
         .where(F.col("locality").isNotNull())
-        .withColumn("site", F.concat_ws("|", "locality", "house_number", "street_kind"))
-        .select("site", "street_name", "unit", "account_id")
+        .withColumn("site", F.concat_ws("|", "locality", "house_number"))
+        .select("site", "street_name", "street_kind", "unit", "account_id")
     )
     name, gap = F.col("street_name"), F.col("gap")
     shared_sites = (
@@ -120,21 +125,29 @@ def _building_readings(addresses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entries"), (F.min(name) < F.max(name)).alias("names_differ"))
         .where(F.col("entries") > 1)
     )
-    may_be_typo = F.col("names_differ") & (F.length(name) >= _MIN_LETTERS_FOR_TYPO)
-    gaps = F.sequence(F.lit(0), F.when(may_be_typo, F.length(name)).otherwise(0))
+    gaps = F.sequence(F.lit(0), F.when(F.col("names_differ"), F.length(name)).otherwise(0))
     reading = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
     return (
         lookup(sited, shared_sites, "site", "inner")
         .withColumn("gap", F.explode(gaps))
-        # Digits stay: West 112th Street is no misspelling of West 113th Street.
-        .where((gap == 0) | ~name.substr(gap, F.lit(1)).between("0", "9"))
-        .select(F.concat_ws("|", "site", reading).alias("building"), "unit", "account_id")
+        # Only letters go: West 112th Street is no misspelling of West 113th Street.
+        .where((gap == 0) | name.substr(gap, F.lit(1)).rlike(r"\p{L}"))
+        .withColumn("place", F.concat_ws("|", "site", reading))
+        .select("place", "street_kind", "unit", "account_id")
     )
 
 
 def _similarity() -> Column:
-    names = ("street_name", "match_street_name")
-    street = 1 - F.levenshtein(*names) / F.greatest(*map(F.length, names))
+    names = name, other = F.col("street_name"), F.col("match_street_name")
+    letters, other_letters = (F.array_sort(F.split(each, "")) for each in names)
+    # Two swapped letters are one slip.
+    slips = F.when((name != other) & (letters == other_letters), 1).otherwise(F.levenshtein(*names))
+    same_kind = F.col("street_kind").eqNullSafe(F.col("match_street_kind"))
+    street = (
+        (1 - slips / F.greatest(*map(F.length, names)))
+        * F.when(same_kind, 1).otherwise(_WITHOUT_KIND)
+        * F.when(F.col("street").rlike("[0-9]"), 1).otherwise(_WITHOUT_DIGITS)
+    )
     parts = []
     for part, weight in _PART_WEIGHTS.items():
         own, other = F.col(part), F.col(f"match_{part}")
