@@ -1,6 +1,8 @@
 """Duplicate households and shared organisations. All addresses are made up for the tests."""
 
 import random
+from datetime import date
+from pathlib import PurePath
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 from bequestry import crosscheck
 from bequestry.network.addresses import fuzzy_household_matching
 from bequestry.network.duplicates import duplicate_household_clusters
+from bequestry.network.merge import household_merge_run
 from bequestry.network.organizations import board_introduction_distance
 from bequestry.operators.graph import connected_components
 from bequestry.sources import open_source
-from tests.support import board_seat, by_key, contact, household, run_sql
+from bequestry.storage import files
+from bequestry.storage.scratch import scratch_folder
+from tests.support import board_seat, by_key, contact, gift, household, run_sql
 
 
 def components_by_brute_force(links):
@@ -32,6 +37,13 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert sorted(result.collect()) == sorted((n, min(g), len(g)) for n, g in expected.items())
 
 
+def test_finding_components_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = str(PurePath(scratch_folder(spark, "unused")).parent)
+    before = set(files.list_names(spark, shared))
+    connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(files.list_names(spark, shared)) - before) == 1
+
+
 def test_a_key_links_five_households_but_not_six(spark, database):
     ids = [f"{group}{n}" for group in "ab" for n in range(6)]
     accounts = [household(key) for key in ids]
@@ -71,30 +83,85 @@ SAME_DWELLING = [
     ('12 Mill Lane "The Loft"', "12 Mill Ln c\\o the porter"),
     ("12 Main St North", "12 Main Street N"),
     ("12 Broadway", "12 broadway #7"),
+    ("12 Maple St", "12 Mapel St"),
+    ("12 Elm", "12 Elm Street"),
+    ("12 Harbour Street", "12 Harbour Stret"),
+    ("12 Quay Avenue", "12 Quay Aveneu"),
+    ("12 Pine Ct", "12 Pinne Court"),
+    ("PO Box 12", "P.O. Box 12"),
+    ("RR 2 Site 4", "RR 2 Site 4"),
+    ("RR #2, Site 4", "rr 2 site 4"),
 ]
 OTHER_DWELLING = [
     ("12 Elm Street", "21 Elm Street"),
-    ("12 Elm Street", "12 Elk Street"),
+    ("12 Elm Street", "12a Elm Street"),
     ("12 Elm Street", "12 Elm Road"),
+    ("12 Elm Street", "12 Elmhurst Street"),
     ("12 Elm Street Apt 1", "12 Elm Street Apt 2"),
     ("12 Main St N", "12 Main St S"),
     ("12 N Harbour St", "12 S Harbour St"),
     ("12 West 112th Street", "12 West 113th Street"),
-    ("unknown", "unknown"),
+    ("PO Box 12", "PO Box 13"),
+    ("PO Box 12", "PO Box 112"),
+    ("RR 2 Site 4", "RR 4 Site 2"),
+    ("Lot 1 23", "Lot 12 3"),
+    ("", " - "),
     (None, None),
 ]
+# Different dwellings that look alike. They may be proposed, but must rank below every true match.
+LOOK_ALIKE = [
+    ("12 Elm Street", "12 Elk Street"),
+    ("12 A Street", "12 B St"),
+    ("unknown", "Unknown"),
+]
 
 
 def test_addresses_match_across_spellings_but_not_across_dwellings(spark, database):
     accounts = [
         household(f"{n:02d}{side}", billing_street=street, billing_postal_code=f"{n:05d}{extra}")
-        for n, streets in enumerate(SAME_DWELLING + OTHER_DWELLING)
+        for n, streets in enumerate(SAME_DWELLING + OTHER_DWELLING + LOOK_ALIKE)
         for side, street, extra in zip("ab", streets, ("", "-1234"))
     ]
-    result = fuzzy_household_matching(spark, database(accounts=accounts)).collect()
-    matched = [(row.match_street, row.street) for row in sorted(result)]
-    assert matched == SAME_DWELLING
-    assert [row.similarity for row in sorted(result)][:2] == [1, pytest.approx(0.938)]
+    result = sorted(fuzzy_household_matching(spark, database(accounts=accounts)).collect())
+    assert [(r.match_street, r.street) for r in result if r.similarity >= 0.85] == SAME_DWELLING
+    assert [(r.match_street, r.street) for r in result if r.similarity < 0.85] == LOOK_ALIKE
+    assert [row.similarity for row in result][:2] == [1, pytest.approx(0.938)]
+
+
+def test_households_that_a_chain_of_details_joins_are_not_proposed_again(spark, database):
+    place = {"billing_street": "1 Quay Rd", "billing_postal_code": "00001"}
+    folder = database(
+        accounts=[household("a", **place), household("b"), household("c", **place)],
+        contacts=[
+            contact("a", "a", phone="100-555-0001"),
+            contact("b", "b", phone="100-555-0001", email="b@x.example"),
+            contact("c", "c", email="b@x.example"),
+        ],
+    )
+    assert fuzzy_household_matching(spark, folder).collect() == []
+
+
+def test_a_merge_joins_split_streaks_and_loses_no_record(spark, database, tmp_path):
+    last_year = gift("b", "2023-05-01", opportunity_id="twice")
+    folder = database(
+        accounts=[
+            household("a", billing_street=" ", partner_status="Active"),
+            household("b", billing_street="1 Quay Rd", billing_city="Orlo"),
+            household("c", years_donated="1999", consecutive_years=0.5),
+        ],
+        contacts=[contact(key, key, phone="100-555-0001") for key in "ab"],
+        opportunities=[gift("a", "2022-05-01"), last_year, last_year, gift("a", "2024-05-01")],
+    )
+    giving = ("Active", date(2022, 5, 1), date(2024, 5, 1), "2022;2023;2024", 3)
+    assert sorted(household_merge_run(spark, folder, tmp_path).collect()) == [
+        ("a", 2, "b", "1 Quay Rd", "Orlo", None, None, "US", *giving, 2, 3),
+        ("c", 1, "c", None, None, None, None, "US", None, None, None, "1999", 0.5, 0, 0),
+    ]
+    merged = open_source(spark, tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/crosswalk.parquet").collect() == [("b", "a")]
+    assert [row.account_id for row in merged["opportunities"].collect()] == ["a"] * 4
+    survivor = by_key(merged["accounts"])["a"]
+    assert (survivor.partner_status, survivor.closed_gift_count) == ("Active", 3)
 
 
 def test_a_crowded_address_gives_one_proposal_each_unless_a_detail_is_shared(spark, database):

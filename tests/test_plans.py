@@ -11,7 +11,7 @@ from bequestry.operators import graph, skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, executed_plan, rows_read
 
 JOBS = all_jobs()
 
@@ -60,6 +60,22 @@ def test_bucketed_accounts_and_contacts_are_not_shuffled(spark, sample, configur
     assert_matches_sql(scores, sample, crosscheck.statement("score_total"))
 
 
+@pytest.mark.parametrize(
+    ("name", "tables", "passes"),
+    [
+        ("spelling_repair_impact", bequest_scorecard().summed_only().tables, 1),
+        ("source_validation_report", SCORING_TABLES, 3),
+        ("stream_gift_ingest", ["opportunities", "accounts"], 3),
+        ("giving_before_planned_gift", ["opportunities"], 2.1),
+        ("approx_gift_quantiles", bequest_scorecard().summed_only().tables, 2),
+    ],
+)
+def test_a_job_reads_its_input_only_so_often(spark, sample, name, tables, passes):
+    given = sum(rows.count() for rows in open_source(spark, sample).open(tables).values())
+    read = rows_read(spark, lambda: JOBS[name](spark, sample).collect())
+    assert given / 2 < read <= passes * given
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -67,10 +83,12 @@ def test_bucketed_accounts_and_contacts_are_not_shuffled(spark, sample, configur
         "duplicate_household_clusters",
         "extract_programs",
         "giving_before_planned_gift",
+        "household_merge_run",
         "household_score_ranks",
         "planned_gift_affinity",
         "rule_removal_impact",
         "score_history",
+        "score_table_upsert",
         "source_validation_report",
         "streaks_at_risk",
         "stream_gift_ingest",
