@@ -122,13 +122,14 @@ def pattern_matches(text: str) -> list[tuple[str, int, int]]:
     def digits(match):
         return [int(mark) for mark in match if mark.isdigit()]
 
-    def luhn(numbers):
-        return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1])) % 10 == 0
+    def is_card(numbers):
+        total = sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1]))
+        return 13 <= len(numbers) <= 19 and total % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: is_card(digits(m))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [
@@ -143,5 +144,5 @@ def pattern_matches(text: str) -> list[tuple[str, int, int]]:
 def personal_data(rows):
     for doc_id, text in rows:
         spans = pattern_matches(text or "")
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = map([span[0] for span in spans].count, ("email", "ip", "card", "phone"))
         yield doc_id, *counts, sha256(",".join(":".join(map(str, span)) for span in spans))

@@ -52,7 +52,7 @@ def table_of(rows: list[tuple]) -> pa.Table:
         "text": pa.array([row[1] for row in rows], pa.string()),
         "lang": pa.array([row[2] if len(row) > 2 else None for row in rows], pa.string()),
     }
-    return pa.table(columns | {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING})
+    return pa.table(columns | {name: pa.repeat(name, len(rows)) for name in CLASHING})
 
 
 def frame(spark, rows: list[tuple], partitions: int = 3):

@@ -29,7 +29,8 @@ def labels_of(spark, pairs):
 
 def test_unseen_misspellings_are_toxic_anywhere_in_a_text(spark):
     rows = [(n, f"{prose(n, 20)} {INSULTS[n % 3] if n % 2 else ''}") for n in range(120)]
-    model = train_toxicity_model(frame(spark, rows), labels_of(spark, ((n, n % 2) for n, _ in rows)))
+    labels = labels_of(spark, ((n, n % 2) for n, _ in rows))
+    model = train_toxicity_model(frame(spark, rows), labels)
     toxic = [f"{prose(200, 10)} {word}" for word in ("BLOCKHEEAD", "nincompooop!", "sc0undrel")]
     toxic.append(prose(201, 30_000) + " scoundrel" * 3000)
     clean = [prose(202, 20), "an unrelated sentence", "", None]
@@ -45,7 +46,8 @@ def test_labels_that_teach_nothing_reject_nothing(spark, labels):
 
 
 def test_a_training_sample_keeps_its_bounds_under_any_partitioning(spark):
-    rows = [(n, f"{n:010d}", "short") for n in range(50)] + [(n, "x" * n, "long") for n in range(60, 130)]
+    rows = [(n, f"{n:010d}", "short") for n in range(50)]
+    rows += [(n, "x" * n, "long") for n in range(60, 130)]
 
     def drawn(partitions):
         documents = frame(spark, rows, partitions)
@@ -81,7 +83,8 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
 
     training = [(1, prose(1, 900), "xx"), (2, other(1, 100), "yy"), (3, "unlabelled", None)]
     model = train_language_model(frame(spark, [*training, (4, "123", "zz")]))
-    texts = [prose(2, 9).upper(), other(2, 9).upper(), f"{prose(3, 300)} {other(3, 9000)}", "1 ?", None]
+    mixed = f"{prose(3, 300)} {other(3, 9000)}"
+    texts = [prose(2, 9).upper(), other(2, 9).upper(), mixed, "1 ?", None]
     found = sorted(identify_languages(frame(spark, list(enumerate(texts))), model).collect())
     assert model.keys() == {"xx", "yy"}
     assert [row.language for row in found] == ["xx", "yy", "yy", "und", "und"]
