@@ -154,7 +154,8 @@ def _corpus_counts(texts: DataFrame, widths: Sequence[int], bloom: Broadcast) ->
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, portion in text_slices(batches, _HASHED_BYTES):
             for found in _passing(_words(portion), widths, bloom.value):
-                yield pa.record_batch(list(np.unique_counts(found.hashes)), ["shingle", "frequency"])
+                shingles, counts = np.unique_counts(found.hashes)
+                yield pa.record_batch({"shingle": shingles, "frequency": counts})
 
     tallies = texts.select("text").mapInArrow(tally, "shingle long, frequency long")
     return tallies.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))

@@ -112,8 +112,8 @@ def hamming_links(
     if not 0 <= distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
     plan = plan_search(fingerprints, distance, parts)
-    keys = _bucket_keys(fingerprints, plan)
-    return _cells(keys, cell_size).mapInArrow(lambda cells: _verify(cells, distance), "a long, b long")
+    cells = _cells(_bucket_keys(fingerprints, plan), cell_size)
+    return cells.mapInArrow(lambda batches: _verify(batches, distance), "a long, b long")
 
 
 def plan_search(fingerprints: DataFrame, distance: int, parts: int | None = None) -> SearchPlan:
@@ -184,7 +184,7 @@ def _mask(bits: Iterable[int]) -> np.int64:
 
 
 def _bucket_keys(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Each fingerprint in the bucket of its own ``signature`` on each part, and in those it probes."""
+    """Each fingerprint in the bucket of its ``signature`` on each part, and in those it probes."""
     shared = fingerprints.sparkSession.sparkContext.broadcast(tuple(plan))
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +194,7 @@ def _bucket_keys(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
             for part, thresholds in enumerate(allocate_thresholds(plan.costs(values))):
                 bits = np.concatenate(plan.groups[part])
                 for flipped in range(thresholds.max(initial=0) + 1):
-                    flips = np.array([_mask(some) for some in combinations(bits, flipped)], np.int64)
+                    flips = np.fromiter(map(_mask, combinations(bits, flipped)), np.int64)
                     sent = np.flatnonzero((thresholds >= flipped) | (flipped == 0))
                     yield pa.record_batch(
                         {
@@ -229,8 +229,9 @@ def _cells(keys: DataFrame, cell_size: int) -> DataFrame:
         return F.when(F.col(roles[role]), cells).otherwise(F.array())
 
     strips = F.concat(strip("entries", "probes"), strip("probes", "entries"))
-    dealt = sized.where("least(entries, probes) > 0").select(*bucket, "fingerprint", F.inline(strips))
-    members = [F.collect_list(F.when(F.col("role") == role, F.col("fingerprint"))) for role in roles]
+    probed = sized.where("least(entries, probes) > 0")
+    dealt = probed.select(*bucket, "fingerprint", F.inline(strips))
+    members = [F.collect_list(F.when(dealt.role == role, dealt.fingerprint)) for role in roles]
     cells = dealt.groupBy(*bucket, *roles).agg(*members).drop(*bucket, *roles).toDF(*roles)
     return cells.where("size(entries) > 0 AND size(probes) > 0")
 

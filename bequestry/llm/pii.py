@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bequestry.llm.corpus import doc_id, sizes, training_texts, valid_text
 from bequestry.llm.pii_examples import invented_examples
-from bequestry.llm.pii_features import MAX_ENTITY_TOKENS, SIGNAL, Stretch, candidates, stretches
+from bequestry.llm.pii_features import SIGNAL, Stretch, candidates, stretches
 from bequestry.llm.pii_patterns import KINDS, Span, pattern_spans
 from bequestry.llm.semi_markov import Candidates, Segment, SegmentModel, fit_segment_model
 from bequestry.llm.texts import text_slices
@@ -47,7 +47,7 @@ def _labelled(
         for kind, start, end in spans:
             if start in starts and end in ends:
                 first, last = starts.index(start), ends.index(end)
-                if last - first < MAX_ENTITY_TOKENS and possible.allowed[number, last, last - first]:
+                if last - first in np.flatnonzero(possible.allowed[number, last]):
                     entities.append(Segment(number, first, last + 1, KINDS.index(kind) + 1))
     return possible, entities
 
@@ -96,7 +96,7 @@ def _masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:
 
 
 def find_personal_data(documents: DataFrame, model: SegmentModel, mask: bool = False) -> DataFrame:
-    """Per row: ``doc_id`` and its ``spans``, each a ``kind``, ``start``, ``end`` and ``by_pattern``.
+    """Per row: ``doc_id``, and ``spans`` with ``kind``, ``start``, ``end`` and ``by_pattern``.
 
     Offsets count code points, with the end excluded. Spans are ordered by kind as in ``KINDS``,
     then by start. Every pattern match stays, and the model adds only spans that overlap none. With

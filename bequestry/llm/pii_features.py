@@ -92,7 +92,7 @@ class _Token(NamedTuple):
 
 
 def _token_arrays(batch: Sequence[Stretch], size: int) -> tuple[_Token, np.ndarray, np.ndarray]:
-    """Tokens, the gap before each (0 none, 1 space, 2 line break) and signals, ``size`` a stretch."""
+    """Tokens, the gap before each (0 none, 1 space, 2 line break) and signals, padded to a size."""
     numbers: dict[str, int] = {}
     tokens, gaps = [], []
     for text, spans, _, _ in batch:
@@ -144,8 +144,8 @@ def candidates(batch: Sequence[Stretch]) -> Candidates:
     is_card = (np.where(odd[last], luhn[1], luhn[0]) % 10 == 0) & (digits >= 13) & (digits <= 19)
     shape, outline = sequence(token.shape), sequence(token.sort)
     latest_word = np.maximum.accumulate(np.where(token.is_word, places, 0))
-    cue = latest_word[first - 1]
-    cues = [np.where(at >= first - _CONTEXT, token.word[at], 0) for at in (cue, latest_word[cue - 1])]
+    nearest = latest_word[first - 1]
+    cues = [token.word[at] * (at >= first - _CONTEXT) for at in (nearest, latest_word[nearest - 1])]
     tied_before = (gaps[first] == 0) * (token.sort[first - 1] + (gaps[first - 1] == 0))
     tied_after = (gaps[last + 1] == 0) * (token.sort[last + 1] + (gaps[last + 2] == 0))
     described = [

@@ -60,7 +60,7 @@ def _emails(text: str) -> list[Span]:
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """E-mail addresses, IPv4 addresses, card numbers and international phone numbers, in that order.
+    """E-mail and IPv4 addresses, card numbers and international phone numbers, in that order.
 
     Each kind is matched on its own, leftmost first and without overlap. A match that fails its
     check (parts up to 255; 13 to 19 digits that pass Luhn; 9 to 15 digits) is dropped, not retried.

@@ -104,7 +104,9 @@ def repeated_words_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def token_count_report(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+def token_count_report(
+    spark: SparkSession, sf_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
     counted = count_tokens(read_table(spark, sf_dir, "documents"), Vocabulary.load(model_path))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

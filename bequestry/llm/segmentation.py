@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bequestry.llm.arrays import GOLDEN, mixed, offsets_of, portions, ranges
+from bequestry.llm.arrays import GOLDEN, mixed, portions, ranges
 from bequestry.llm.corpus import doc_id, key_columns, valid_text
 from bequestry.llm.pieces import Vocabulary, pre_tokens
 from bequestry.llm.texts import Texts, lists, text_slices, unlisted

@@ -74,7 +74,7 @@ def _exp(values: np.ndarray) -> np.ndarray:
 def _forward(
     scores: np.ndarray, transitions: np.ndarray, combine: Callable
 ) -> tuple[np.ndarray, np.ndarray]:
-    """At each border, the combined score of the labellings that close, and that open, each label."""
+    """At each border, the combined score of the labellings that close, or open, each label."""
     count, size, longest, labels = scores.shape
     closed = np.full((count, size + 1, labels), _IMPOSSIBLE)
     opened = closed.copy()
@@ -96,7 +96,8 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
         ways = opened[:, at::-1][:, :longest] + scores[:, at, : at + 1]
         segments[:, at, : at + 1] = closing[:, None] * _exp(ways - closed[:, at + 1, None])
         opening[:, at::-1][:, :longest] += segments[:, at, : at + 1]
-        steps = _exp(closed[:, at, :, None] + transitions - opened[:, at, None]) * opening[:, at, None]
+        steps = _exp(closed[:, at, :, None] + transitions - opened[:, at, None])
+        steps *= opening[:, at, None]
         crossings += steps.sum(axis=0)
         closing = steps.sum(axis=2)
     return segments, crossings
@@ -122,7 +123,7 @@ def fit_segment_model(
 def _gradients(
     model: SegmentModel, candidates: Candidates, entities: Sequence[Segment]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features in play, and the expected less the observed counts of those and of transitions."""
+    """The features in play, and expected less observed counts of those and of the transitions."""
     surplus, crossings = marginals(model.scores(candidates), model.transitions)
     labelled = np.zeros((len(surplus), surplus.shape[1] + 1), np.int64)
     opens = np.ones(surplus.shape[:2], bool)

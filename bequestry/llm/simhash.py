@@ -30,7 +30,8 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     """
     words = text.lower().split()
     runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
+    shingles = map(b" ".join, runs)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))

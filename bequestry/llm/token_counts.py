@@ -1,8 +1,8 @@
 """Token counts without tokenising the corpus.
 
 No piece reaches from one pre-token into the next, so a text's count is the sum of those of its
-pre-tokens. Each distinct pre-token of the corpus is encoded once, and its number of pieces is joined
-to the documents' pre-token frequencies. No document's ids are ever formed.
+pre-tokens. Each distinct pre-token of the corpus is encoded once, and its number of pieces is
+joined to the documents' pre-token frequencies. No document's ids are ever formed.
 
 The most frequent pre-tokens would be the hot keys of that join. A bounded table of them is joined
 inside the tasks that count, and only the rare rest is shuffled.
@@ -55,7 +55,8 @@ def count_tokens(
     rows = counted.groupBy("doc_id", *KEY, "n_bytes", "n_tokens").agg(F.count("*").alias("copies"))
     # The copies of a repeated row have all added to its sum.
     total = F.col("n_tokens") + F.expr("coalesce(rare_tokens, 0) div copies")
-    each = rows.join(rest, KEY, "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    each = rows.join(rest, KEY, "left").withColumn("copy", copy)
     return each.select("doc_id", "n_bytes", total.alias("n_tokens"))
 
 
@@ -114,9 +115,8 @@ def _frequencies(texts: DataFrame, cut_table: np.ndarray, frequent: pa.Table) ->
             pieces = shared.value["n_pieces"].take(places).fill_null(0).to_numpy()[token]
             sums = np.bincount(row, frequency * pieces, len(rows)).astype(np.int64)
             missed = np.flatnonzero(pieces == 0)
-            rare = pa.StructArray.from_arrays(
-                [coded.dictionary.take(token[missed]), frequency[missed]], ["pre_token", "frequency"]
-            )
+            fields = [coded.dictionary.take(token[missed]), frequency[missed]]
+            rare = pa.StructArray.from_arrays(fields, ["pre_token", "frequency"])
             rare_lists = lists(rare, np.searchsorted(row[missed], np.arange(len(rows) + 1)))
             summed = rows.drop_columns("text").append_column("n_tokens", pa.array(sums))
             yield summed.append_column("rare", rare_lists)

@@ -157,7 +157,8 @@ def fit_toxicity_model(
     targets = np.repeat([0.0, 1.0], [len(clean), len(toxic)])
     weights = np.where(targets, 0.5 / len(toxic), 0.5 / len(clean))
 
-    parameters = embeddings, output, bias = np.zeros((len(buckets), dimensions)), output, np.zeros(2)
+    embeddings, bias = np.zeros((len(buckets), dimensions)), np.zeros(2)
+    parameters = embeddings, output, bias
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     signs = np.array([-1.0, 1.0])
     for step in range(1, steps + 1):
