@@ -35,13 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item, or all of a short one."""
+    """Drop each row that holds ten consecutive words of a benchmark item, or all of a short one."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return rows_without_keys(docs, found.where("n_hit > 0"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, sampled SentencePiece ``ids``, and whether decoding them is ``lossless``."""
+    """Per row: ``doc_id``, sampled SentencePiece ``ids``, and whether they are ``lossless``."""
     return encode_sampled(docs, Vocabulary.load())
 
 
