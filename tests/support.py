@@ -88,8 +88,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """A statement's columns, typed as Spark names types, and its rows, according to DuckDB."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         kinds = [_SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
