@@ -65,21 +65,21 @@ def find_exact_duplicates(documents: DataFrame, chunker: Chunker = Chunker()) ->
     disputed, any_disputed = materialize_counted(_disputed(_chunk_rows(texts, chunker)))
     if any_disputed:
         variants = _variants(_chunk_rows(texts, chunker), disputed)
-        amended = recipes.join(variants, KEY, "left")
+        amended = lookup(recipes, variants, KEY)
         recipes = materialize(amended.withColumn("variants", F.coalesce("variants", F.array())))
         identity.append("variants")
 
-    claim = F.struct((-F.col("n_chars")).alias("shortness"), *KEY, "doc_id")
+    claim = F.struct((-F.col("n_chars")).alias("shortness"), *KEY, "row", "doc_id")
     groups = recipes.groupBy(identity).agg(
-        F.min(claim).alias("keeper"), F.sum("copies").alias("group_size")
+        F.min(claim).alias("keeper"), F.count("*").alias("group_size")
     )
     grouped = lookup(recipes, materialize(groups.where("group_size > 1")), identity)
     keeper = F.coalesce("keeper", claim)
-    return grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return grouped.select(
         "doc_id",
         keeper["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        ((keeper == claim) & (F.col("copy") == 1)).alias("kept"),
+        (keeper["row"] == F.col("row")).alias("kept"),
         "text_sha256",
         *KEY,
     )
@@ -98,7 +98,7 @@ def _chunked(
 
 
 def _recipes(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """Per document, the ``fingerprints`` of its chunks, and how many ``copies`` its row has."""
+    """Per row, the ``fingerprints`` of its chunks, and a ``row`` number that holds once stored."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bare, chunks, offsets in _chunked(batches, chunker):
@@ -107,8 +107,7 @@ def _recipes(texts: DataFrame, chunker: Chunker) -> DataFrame:
             yield rows.append_column("text_sha256", digests).append_column("fingerprints", recipes)
 
     schema = f"doc_id long, {KEY_SCHEMA}, n_chars int, text_sha256 string, fingerprints array<long>"
-    described = texts.mapInArrow(describe, schema)
-    return described.groupBy(described.columns).agg(F.count("*").alias("copies"))
+    return texts.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _chunk_rows(texts: DataFrame, chunker: Chunker) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from bequestry.functions.numbers import or_zero
 from bequestry.llm.arrays import owners, run_offsets
-from bequestry.llm.corpus import KEY, KEY_SCHEMA, keyed
+from bequestry.llm.corpus import doc_id, whole_text
 from bequestry.llm.pieces import SPACE_MARK, Vocabulary, pre_tokens
 from bequestry.llm.texts import lists, text_slices
 from bequestry.operators.joins import lookup
@@ -37,27 +38,22 @@ def count_tokens(
     texts have no tokens, and repeated rows are each counted. At most ``frequent_limit`` pre-tokens
     of at most 64 bytes are broadcast, which does not change the result.
     """
-    # The tokenizer cannot tell its mark for a space from a space.
-    texts = keyed(documents).select(
-        "doc_id",
-        *KEY,
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.replace("text", F.lit(SPACE_MARK), F.lit(" ")).alias("text"),
+    texts = documents.select(
+        doc_id(),
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        # The tokenizer cannot tell its mark for a space from a space.
+        F.replace(whole_text(), F.lit(SPACE_MARK), F.lit(" ")).alias("text"),
     )
     cut_table = vocabulary.cut_table()
     lexicon = materialize(_with_piece_counts(_distinct_pre_tokens(texts, cut_table), vocabulary))
     frequent = _most_frequent(lexicon, frequent_limit)
     counted = materialize(_frequencies(texts, cut_table, frequent))
 
-    rare = counted.select(*KEY, F.inline("rare"))
+    rare = lookup(counted.select("row", F.inline("rare")), lexicon, "pre_token", "inner")
     pieces = F.sum(F.col("frequency") * F.col("n_pieces")).alias("rare_tokens")
-    rest = lookup(rare, lexicon.drop("occurrences"), "pre_token", "inner").groupBy(KEY).agg(pieces)
-    rows = counted.groupBy("doc_id", *KEY, "n_bytes", "n_tokens").agg(F.count("*").alias("copies"))
-    # The copies of a repeated row have all added to its sum.
-    total = F.col("n_tokens") + F.expr("coalesce(rare_tokens, 0) div copies")
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    each = rows.join(rest, KEY, "left").withColumn("copy", copy)
-    return each.select("doc_id", "n_bytes", total.alias("n_tokens"))
+    return counted.join(rare.groupBy("row").agg(pieces), "row", "left").select(
+        "doc_id", "n_bytes", (F.col("n_tokens") + or_zero("rare_tokens")).alias("n_tokens")
+    )
 
 
 def _distinct_pre_tokens(texts: DataFrame, cut_table: np.ndarray) -> DataFrame:
@@ -99,7 +95,10 @@ def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
 
 
 def _frequencies(texts: DataFrame, cut_table: np.ndarray, frequent: pa.Table) -> DataFrame:
-    """Per row, the ``n_tokens`` of its frequent pre-tokens, and how often each ``rare`` one is."""
+    """Per row, the ``n_tokens`` of its frequent pre-tokens, and how often each ``rare`` one is.
+
+    The ``row`` numbers hold once the result is stored.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,5 +121,5 @@ def _frequencies(texts: DataFrame, cut_table: np.ndarray, frequent: pa.Table) ->
             yield summed.append_column("rare", rare_lists)
 
     rare_type = "array<struct<pre_token: binary, frequency: long>>"
-    schema = f"doc_id long, {KEY_SCHEMA}, n_bytes long, n_tokens long, rare {rare_type}"
-    return texts.mapInArrow(count, schema)
+    schema = f"doc_id long, n_bytes long, n_tokens long, rare {rare_type}"
+    return texts.mapInArrow(count, schema).withColumn("row", F.monotonically_increasing_id())
