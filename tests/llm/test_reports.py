@@ -2,13 +2,14 @@
 
 import zlib
 
-import duckdb
 import pytest
 
 from bequestry import crosscheck
 from bequestry.llm import queries
+from bequestry.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import stored_rows, unordered
+from tests.support import run_sql
 
 EXACT_REPORTS = [
     (queries.exact_duplicate_report, brute_force.exact_duplicates),
@@ -29,10 +30,7 @@ def in_fold(doc_id: int | None, folds: int, fold: int) -> bool:
 
 
 def by_sql(report, folder: str) -> list[tuple]:
-    with duckdb.connect() as engine:
-        for name in ("documents", "benchmark"):
-            engine.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return unordered(engine.sql(crosscheck.statement(report.__name__)).fetchall())
+    return unordered(run_sql(folder, crosscheck.statement(report.__name__))[1])
 
 
 @pytest.mark.parametrize(("report", "expected"), EXACT_REPORTS, ids=lambda f: f.__name__)
@@ -96,3 +94,9 @@ def test_languages_hold_on_held_out_documents(spark, large_sample):
     truth = dict(stored_rows(large_sample, columns=["doc_id", "lang"]))
     rows = queries.language_report(spark, large_sample).where("held_out").collect()
     assert sum(row.lang_pred == truth[row.doc_id] for row in rows) / len(rows) > 0.98
+
+
+def test_the_command_line_writes_a_report(spark, odd_corpus, tmp_path):
+    main(["exact_duplicate_report", "--input", odd_corpus, "--output", str(tmp_path)])
+    expected = brute_force.exact_duplicates(stored_rows(odd_corpus))
+    assert unordered(spark.read.parquet(str(tmp_path))) == unordered(expected)
