@@ -44,27 +44,30 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._root = scratch_folder(spark, "work")
         self._folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self.release(*self._folders)
+        self._remove(self._root)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``. The copy is read in this workspace's session."""
-        folder = scratch_folder(self._spark, "rows")
+        folder = files.join(self._root, uuid4().hex)
         copy = _copy(self._spark, rows, folder)
         self._folders[copy] = folder
         return copy
 
-    def release(self, *copies: DataFrame) -> None:
-        """Remove those of the copies that this workspace has made."""
-        for copy in copies:
-            if copy in self._folders:
-                system, own_folder = files.locate(self._spark, self._folders.pop(copy))
-                system.delete(own_folder, True)
+    def release(self, rows: DataFrame) -> None:
+        """Remove these rows if they are a copy that this workspace has made."""
+        if rows in self._folders:
+            self._remove(self._folders.pop(rows))
+
+    def _remove(self, own_folder: str) -> None:
+        system, location = files.locate(self._spark, own_folder)
+        system.delete(location, True)
 
 
 @contextmanager

@@ -53,7 +53,7 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
 
     updates = data["account_updates"]
     touched = materialize(updates.select("account_id").distinct())
-    changed = _records_of(data, touched, card).replacing(accounts=changed_accounts(updates))
+    changed = records_of(data, touched, card).replacing(accounts=changed_accounts(updates))
     stored = table.read().join(touched, "account_id", "left_semi")
     found = score_differences(stored, card.scores(changed))
 
@@ -66,7 +66,7 @@ def score_table_upsert(spark: SparkSession, source: Source, output: str | None =
     return differences
 
 
-def _records_of(data: DonorData, accounts: DataFrame, card: Scorecard) -> DonorData:
+def records_of(data: DonorData, accounts: DataFrame, card: Scorecard) -> DonorData:
     """The data with only the contacts of some accounts, and only their records that earn points."""
     contacts = lookup(data["contacts"], accounts, "account_id", "left_semi")
     owners = {"account_id": accounts, "contact_id": contacts.select("contact_id")}

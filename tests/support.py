@@ -1,11 +1,12 @@
 """Building small donor databases, and comparing results."""
 
+import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
-from itertools import takewhile
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -129,20 +130,28 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that an action's tasks read from files and databases, stored copies included."""
-    context = spark.sparkContext._jsc.sc()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-
-    def newest_stages() -> Iterator:
+    """The rows that an action's tasks read, stored copies included, according to its event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), place, settings, context.hadoopConfiguration()
+        )
+        log.start()
         context.listenerBus().waitUntilEmpty()
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-        while stages.hasNext():
-            yield stages.next()
-
-    last_before = next((stage.stageId() for stage in newest_stages()), -1)
-    action()
-    own = takewhile(lambda stage: stage.stageId() > last_before, newest_stages())
-    return sum(stage.inputRecords() for stage in own)
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 def _same(got: object, wanted: object) -> bool:

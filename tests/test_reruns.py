@@ -5,7 +5,7 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
-from bequestry import DonorData, crosscheck
+from bequestry import DonorData, bequest_scorecard, crosscheck
 from bequestry.giving.streaks import history_points_by_year
 from bequestry.outreach.contacts import prospect_contact_list
 from bequestry.scoring.households import household_score_export
@@ -14,8 +14,8 @@ from bequestry.sources import open_source
 from bequestry.storage import files
 from bequestry.storage.exports import EXPORT_MARKER
 from bequestry.updates.accounts import account_snapshot_merge
-from bequestry.updates.scores import score_table, score_table_upsert
-from tests.support import assert_matches_sql, contact, household
+from bequestry.updates.scores import records_of, score_table, score_table_upsert
+from tests.support import assert_matches_sql, board_seat, contact, gift, household, planned_gift
 
 
 def csv_rows(folder):
@@ -141,3 +141,17 @@ def test_the_score_table_ends_as_a_full_rescoring_and_then_stays(
     header = list(differences[0].asDict())
     first, second = map(csv_rows, sorted((tmp_path / "differences").iterdir()))
     assert (first[0], len(first), second) == (header, 1 + len(differences), [header])
+
+
+def test_rescoring_takes_only_the_earning_records_of_updated_accounts(spark, database, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    folder = database(
+        contacts=[contact("ann", "a"), contact("bo", "b")],
+        affiliations=[board_seat("ann"), board_seat("bo")],
+        opportunities=[planned_gift("a"), gift("a", "2024-01-01"), planned_gift("b")],
+    )
+    updated = spark.sql("SELECT 'a' AS account_id")
+    data = records_of(open_source(spark, folder), updated, bequest_scorecard())
+    assert [row.contact_id for row in data["contacts"].collect()] == ["ann"]
+    assert [row.contact_id for row in data["affiliations"].collect()] == ["ann"]
+    assert [row.account_id for row in data["opportunities"].collect()] == ["a"]

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from bequestry.jobs import all_jobs
 from bequestry.sources.schemas import SCHEMAS
 from bequestry.storage.tables import Versions
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, household, planned_gift
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 FEEDS = ("opportunities", "submissions", "account_updates")
@@ -45,6 +46,21 @@ def deliver(tmp_path):
     return deliver_part
 
 
+@contextmanager
+def stopped_after_first_write_of(batch):
+    publish = Versions.publish
+
+    def publish_and_stop(versions, write, is_full, number=None, absorbed=()):
+        publish(versions, write, is_full, number, absorbed)
+        if number == batch:
+            raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "publish", publish_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            yield
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, deliver, monkeypatch, name):
     def run():
@@ -53,23 +69,37 @@ def test_a_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, deliver, m
 
     # Every batch after the first then also compacts its tables, the stopped one included.
     monkeypatch.setattr("bequestry.storage.tables.MAX_DELTAS", 1)
-    publish = Versions.publish
-
-    def stop_after_first_write_of_second_batch(versions, write, is_full, number=None, absorbed=()):
-        publish(versions, write, is_full, number, absorbed)
-        if number == 2:
-            raise RuntimeError("stopped")
-
     deliver(0)
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Versions, "publish", stop_after_first_write_of_second_batch)
+    with stopped_after_first_write_of(batch=2):
         run()
     deliver(2)
     assert_matches_sql(run(), awkward, crosscheck.statement(name))
     assert_matches_sql(run(), awkward, crosscheck.statement(name))
 
 
+def test_many_small_batches_never_rewrite_the_whole_score_table(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    deliveries = {
+        "accounts": [[household(f"h{n}") for n in range(50_000)]],
+        "opportunities": [[planned_gift(f"h{n}")] for n in range(35)],
+    }
+    for name in SCHEMAS:
+        (folder := tmp_path / f"{name}.parquet").mkdir()
+        for number, rows in enumerate(deliveries.get(name, [[]])):
+            pq.write_table(arrow_table(name, rows), folder / f"{number}.parquet")
+
+    def run():
+        data = DonorData.from_folder(spark, str(tmp_path), files_per_batch=1)
+        return STREAMS["stream_household_scores"](spark, data, tmp_path / "output")
+
+    with stopped_after_first_write_of(batch=33):
+        run()
+    assert dict(run().groupBy("score").count().collect()) == {25: 35, 0: 50_000 - 35}
+    versions = Versions(spark, f"{tmp_path}/output/scores").current()
+    assert [(v.first, v.number) for v in versions] == [(0, 0), (1, 33), (34, 34), (35, 35)]
+
+
 def test_an_idle_stream_has_starting_scores_and_leaves_no_trace(spark, tmp_path, deliver):
     settings = spark.conf.getAll
     scores = STREAMS["stream_household_scores"](spark, tmp_path).collect()
