@@ -143,7 +143,7 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The common prefixes of pairs of suffixes, in rounds that get wider as pairs drop out."""
+    """The common prefixes of pairs of suffixes, in steps that get wider as pairs drop out."""
     blocks = eight_bytes(data)
     room = len(data) - np.maximum(left, right)
     lengths = np.zeros(len(left), np.int64)
