@@ -7,6 +7,7 @@ spelling, and so most of its vector.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
 
 _SCORED_BYTES = 1 << 21
+# Counting subwords takes a hundred times the memory of the text.
+_COUNTED_BYTES = 1 << 18
 # A subword gets a vector if toxic texts use it so many times as often as clean ones, and the
 # G statistic of that difference is beyond chance (p < 0.001).
 _MIN_LIFT, _MIN_EVIDENCE = 10, 10.83
@@ -102,8 +105,8 @@ def _subwords(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[present], offsets_of(per_word)
 
 
-def _bagged(column: pa.Array) -> Iterator[_Bags]:
-    for part in portions(Texts.of(column).offsets, _SCORED_BYTES):
+def _bagged(column: pa.Array, size: int) -> Iterator[_Bags]:
+    for part in portions(Texts.of(column).offsets, size):
         yield _Bags.of(Texts.of(column[part]))
 
 
@@ -148,12 +151,12 @@ def fit_toxicity_model(
     """Minimise the cross-entropy on texts in memory, with full-batch Adam."""
     random = np.random.default_rng(0)
     output = random.normal(0, 1, (dimensions, 2))
-    classes = [list(_bagged(pa.array(texts, pa.binary()))) for texts in (clean, toxic)]
+    classes = [pa.array(texts, pa.binary()) for texts in (clean, toxic)]
     buckets = _telling_buckets(classes)
     if not len(buckets):
         return ToxicityModel(buckets, np.zeros((0, dimensions)), output, np.array([20.0, 0.0]))
 
-    rows, columns, shares = _averaging_matrix([*classes[0], *classes[1]], buckets)
+    rows, columns, shares = _averaging_matrix(classes, buckets)
     targets = np.repeat([0.0, 1.0], [len(clean), len(toxic)])
     weights = np.where(targets, 0.5 / len(toxic), 0.5 / len(clean))
 
@@ -180,14 +183,14 @@ def fit_toxicity_model(
     return ToxicityModel(buckets, embeddings, output, bias)
 
 
-def _telling_buckets(classes: list[list[_Bags]]) -> np.ndarray:
+def _telling_buckets(classes: list[pa.Array]) -> np.ndarray:
     """The subwords that most surely mark the second class.
 
     With few labels, the vectors of the others would only learn the training texts by heart.
     """
     uses = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for of_class, portion in zip(uses, classes):
-        for _, subwords, counts in map(_Bags.counts, portion):
+    for of_class, texts in zip(uses, classes):
+        for _, subwords, counts in map(_Bags.counts, _bagged(texts, _COUNTED_BYTES)):
             # Repeats within one text say less than uses in several.
             np.add.at(of_class, subwords, np.sqrt(counts, dtype=np.float32))
     totals = uses.sum(axis=1, dtype=np.float64, keepdims=True)
@@ -201,12 +204,12 @@ def _telling_buckets(classes: list[list[_Bags]]) -> np.ndarray:
     return np.sort(seen[np.argsort(-evidence, kind="stable")[:count]])
 
 
-def _averaging_matrix(portion: list[_Bags], buckets: np.ndarray) -> list[np.ndarray]:
+def _averaging_matrix(classes: list[pa.Array], buckets: np.ndarray) -> list[np.ndarray]:
     """The share of each text's bag that each of the buckets has, as rows, columns and values."""
     wanted = np.zeros(1 << BUCKET_BITS, bool)
     wanted[buckets] = True
     parts, first_row = [], 0
-    for bags in portion:
+    for bags in chain.from_iterable(_bagged(texts, _COUNTED_BYTES) for texts in classes):
         rows, subwords, counts = bags.only(wanted).counts()
         shares = counts / bags.sizes()[rows]
         parts.append((first_row + rows, np.searchsorted(buckets, subwords), shares))
@@ -218,7 +221,8 @@ def _scores(model: ToxicityModel, columns: Iterator[pa.Array]) -> Iterator[pa.Ar
     pushes = np.zeros(1 << BUCKET_BITS, np.float32)
     pushes[model.buckets] = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
     for column in columns:
-        margins = [bags.sums(pushes[bags.subwords]) / bags.sizes() for bags in _bagged(column)]
+        bagged = _bagged(column, _SCORED_BYTES)
+        margins = [bags.sums(pushes[bags.subwords]) / bags.sizes() for bags in bagged]
         yield pa.array(_softmax(np.concatenate([[], *margins]) + model.bias[1] - model.bias[0]))
 
 
