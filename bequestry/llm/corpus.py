@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bequestry.operators.groups import top_per_group
 from bequestry.storage import files
-from bequestry.storage.scratch import materialize
+from bequestry.storage.scratch import materialize, materialized_briefly
 
 # What identifies and orders a document even where ids are missing or shared.
 KEY = ["doc_rank", "doc_tag"]
@@ -75,12 +74,11 @@ def training_texts(
     so it does not depend on partitioning. Labels come in ascending order.
     """
     eligible = labelled.where(F.col("label").isNotNull() & (F.col("n_bytes") <= max_bytes))
-    drawn = top_per_group(eligible, ["label"], [F.xxhash64(*KEY), *KEY], max_rows)
-    spent = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("position"))
-    fitting = drawn.withColumn("spent", spent).where(F.col("spent") <= max_bytes)
-    chosen = fitting.select(*KEY, "label", "position").limit(MAX_CLASSES * max_rows + 1).toArrow()
-    if len(chosen["label"].unique()) > MAX_CLASSES:
-        raise ValueError(f"cannot train on more than {MAX_CLASSES} different labels")
+    with materialized_briefly(documents.sparkSession, eligible) as stored:
+        drawn = _drawn(stored, max_rows)
+        spent = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("position"))
+        fitting = drawn.withColumn("spent", spent).where(F.col("spent") <= max_bytes)
+        chosen = fitting.select(*KEY, "label", "position").toArrow()
 
     wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen))
     found = keyed(documents).join(wanted, KEY)
@@ -91,6 +89,19 @@ def training_texts(
     return texts
 
 
+def _drawn(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """The documents of each label that draw the lowest lots, with their ``position``."""
+    counts = labelled.groupBy("label").count().limit(MAX_CLASSES + 1).toArrow()
+    if len(counts) > MAX_CLASSES:
+        raise ValueError(f"cannot train on more than {MAX_CLASSES} different labels")
+    lot = F.xxhash64(*KEY) / 2.0**64 + 0.5
+    # However common a label is, only a few times as many rows as it needs go to its task.
+    likely = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "label")
+    likely = likely.where(lot * F.col("count") <= 2 * max_rows + 20).distinct()
+    position = F.row_number().over(Window.partitionBy("label").orderBy(lot, *KEY))
+    return likely.withColumn("position", position).where(F.col("position") <= max_rows)
+
+
 def sizes(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``KEY`` and ``n_bytes`` of each document, and further columns."""
     return documents.select(*key_columns(), F.octet_length(whole_text()).alias("n_bytes"), *columns)
