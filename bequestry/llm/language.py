@@ -149,8 +149,8 @@ def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) ->
     """
     names = sorted(model)
     if not names:
-        verdict = {"language": UNDETERMINED, "score": 0.0, "bits_per_byte": F.expr("double(NULL)")}
-        return documents.select(doc_id(), *(F.lit(v).alias(name) for name, v in verdict.items()))
+        unknown = {"language": UNDETERMINED, "score": 0.0, "bits_per_byte": F.expr("double(NULL)")}
+        return documents.select(doc_id(), *(F.lit(v).alias(name) for name, v in unknown.items()))
     shared = documents.sparkSession.sparkContext.broadcast([tuple(model[name]) for name in names])
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
