@@ -192,24 +192,30 @@ def _bucket_keys(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
         for batch in batches:
             values = batch["fingerprint"].to_numpy()
             for part, thresholds in enumerate(allocate_thresholds(plan.costs(values))):
-                bits = np.concatenate(plan.groups[part])
-                for flipped in range(thresholds.max(initial=0) + 1):
-                    flips = np.fromiter(map(_mask, combinations(bits, flipped)), np.int64)
-                    sent = np.flatnonzero((thresholds >= flipped) | (flipped == 0))
-                    yield pa.record_batch(
-                        {
-                            "part": np.full(len(sent) * len(flips), part, np.int8),
-                            "signature": (values[sent, None] & _mask(bits) ^ flips).ravel(),
-                            "fingerprint": np.repeat(values[sent], len(flips)),
-                            "is_entry": np.full(len(sent) * len(flips), flipped == 0),
-                            "is_probe": np.repeat(thresholds[sent] >= 0, len(flips)),
-                        }
-                    )
+                yield from _part_keys(values, thresholds, part, np.concatenate(plan.groups[part]))
 
     schema = "part byte, signature long, fingerprint long, is_entry boolean, is_probe boolean"
     return materialize(fingerprints.select("fingerprint").mapInArrow(expand, schema))
 
 
+def _part_keys(
+    values: np.ndarray, thresholds: np.ndarray, part: int, bits: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for flipped in range(thresholds.max(initial=0) + 1):
+        flips = np.fromiter(map(_mask, combinations(bits, flipped)), np.int64)
+        reaching = np.flatnonzero((thresholds >= flipped) | (flipped == 0))
+        for sent in np.array_split(reaching, 1 + len(reaching) * len(flips) // _PAIRS_AT_ONCE):
+            yield pa.record_batch(
+                {
+                    "part": np.full(len(sent) * len(flips), part, np.int8),
+                    "signature": ((values[sent, None] & _mask(bits)) ^ flips).ravel(),
+                    "fingerprint": np.repeat(values[sent], len(flips)),
+                    "is_entry": np.full(len(sent) * len(flips), flipped == 0),
+                    "is_probe": np.repeat(thresholds[sent] >= 0, len(flips)),
+                }
+            )
+
+
 def _cells(keys: DataFrame, cell_size: int) -> DataFrame:
     """Lists of ``entries`` and ``probes``, such that any two of a bucket share exactly one cell."""
     bucket, roles = ["part", "signature"], {"entries": "is_entry", "probes": "is_probe"}
