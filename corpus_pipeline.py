@@ -15,7 +15,7 @@ from bequestry.llm.pieces import Vocabulary
 from bequestry.llm.segmentation import encode_sampled
 from bequestry.llm.simhash import find_near_duplicates
 from bequestry.llm.toxicity import drop_toxic, train_toxicity_model
-from bequestry.storage.scratch import materialize
+from bequestry.storage.scratch import Workspace, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. What one keeps is written as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    *filters, last_filter, encode = (stage for _, stage in STAGES)
+    with Workspace(spark) as work:
+        for stage in filters:
+            docs, superseded = work.store(stage(spark, docs, sf_dir)), docs
+            work.release(superseded)
+        # The result goes on reading this copy.
+        docs = materialize(last_filter(spark, docs, sf_dir))
+    return encode(spark, docs, sf_dir)
