@@ -22,3 +22,9 @@ def odd_corpus(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory) -> str:
+    rows, labels = [(1, None, "xx"), (2, "", "yy")], [(1, 1), (2, 0)]
+    return write_corpus(tmp_path_factory.mktemp("blank"), rows, labels, [(1, "")])

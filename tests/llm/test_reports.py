@@ -1,6 +1,7 @@
-"""Every report against brute force, on a sample corpus, on odd rows and on empty tables."""
+"""Every report against brute force: on a sample, odd rows, blank texts and empty tables."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,9 +21,16 @@ EXACT_REPORTS = [
 ]
 
 
-@pytest.fixture(params=["sample", "odd_corpus", "empty_corpus"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def results_of(spark, sample, odd_corpus, blank_corpus, empty_corpus):
+    """Runs a report on all corpora side by side, and gives each folder with its rows."""
+    folders = [sample, odd_corpus, blank_corpus, empty_corpus]
+
+    def run(report):
+        with ThreadPoolExecutor() as pool:
+            return zip(folders, pool.map(lambda folder: report(spark, folder).collect(), folders))
+
+    return run
 
 
 def in_fold(doc_id: int | None, folds: int, fold: int) -> bool:
@@ -34,52 +42,53 @@ def by_sql(report, folder: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("report", "expected"), EXACT_REPORTS, ids=lambda f: f.__name__)
-def test_report_equals_brute_force(spark, folder, report, expected):
-    rows = unordered(report(spark, folder))
-    assert rows == unordered(expected(stored_rows(folder)))
-    if crosscheck.has_statement(report.__name__):
-        assert rows == by_sql(report, folder)
-
-
-def test_contamination_equals_brute_force(spark, folder):
-    items = stored_rows(folder, "benchmark", ["item_id", "text"])
-    rows = unordered(queries.contamination_report(spark, folder))
-    assert rows == unordered(brute_force.contamination(stored_rows(folder), items))
-    assert rows == by_sql(queries.contamination_report, folder)
-
-
-def test_pattern_matches_stay_and_texts_without_any_get_no_spans(spark, folder):
-    rows = queries.personal_data_report(spark, folder).collect()
-    expected = brute_force.personal_data(stored_rows(folder))
-    assert unordered(row[:6] for row in rows) == unordered(expected)
-    texts = dict(stored_rows(folder))
-    for row in rows:
-        matches = brute_force.pattern_matches(texts[row.doc_id] or "")
-        assert {":".join(map(str, span)) for span in matches} <= set(row.spans.split(","))
-    assert sum(bool(row.spans) and not any(row[1:5]) for row in rows) <= len(rows) / 500
-
-
-def test_every_row_gets_a_toxicity(spark, folder):
-    rows = queries.toxicity_report(spark, folder).collect()
-    expected = [(doc_id, in_fold(doc_id, 5, 0)) for doc_id, _ in stored_rows(folder)]
-    assert unordered(row[:2] for row in rows) == unordered(expected)
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-
-
-def test_every_row_with_a_letter_gets_a_language(spark, folder):
-    rows = queries.language_report(spark, folder).collect()
-    expected = [
-        (doc_id, in_fold(doc_id, 4, 2), any(map(str.isalpha, text or "")))
-        for doc_id, text in stored_rows(folder)
-    ]
-    assert unordered((*row[:2], row.lang_pred != "und") for row in rows) == unordered(expected)
-    assert all(0 <= row.score <= 1 for row in rows)
-
-
-def test_every_row_is_encoded_without_loss(spark, folder):
-    rows = queries.sampled_segmentations(spark, folder).collect()
-    expected = [(doc_id, bool(text), True) for doc_id, text in stored_rows(folder)]
-    assert unordered((r.doc_id, r.n_tokens > 0, r.lossless) for r in rows) == unordered(expected)
+def test_report_equals_brute_force(results_of, report, expected):
+    for folder, rows in results_of(report):
+        assert unordered(rows) == unordered(expected(stored_rows(folder)))
+        if crosscheck.has_statement(report.__name__):
+            assert unordered(rows) == by_sql(report, folder)
+
+
+def test_contamination_equals_brute_force(results_of):
+    for folder, rows in results_of(queries.contamination_report):
+        items = stored_rows(folder, "benchmark", ["item_id", "text"])
+        assert unordered(rows) == unordered(brute_force.contamination(stored_rows(folder), items))
+        assert unordered(rows) == by_sql(queries.contamination_report, folder)
+
+
+def test_pattern_matches_stay_and_texts_without_any_get_no_spans(results_of):
+    for folder, rows in results_of(queries.personal_data_report):
+        expected = brute_force.personal_data(stored_rows(folder))
+        assert unordered(row[:6] for row in rows) == unordered(expected)
+        texts = dict(stored_rows(folder))
+        for row in rows:
+            matches = brute_force.pattern_matches(texts[row.doc_id] or "")
+            assert {":".join(map(str, span)) for span in matches} <= set(row.spans.split(","))
+        assert sum(bool(row.spans) and not any(row[1:5]) for row in rows) <= len(rows) / 500
+
+
+def test_every_row_gets_a_toxicity(results_of):
+    for folder, rows in results_of(queries.toxicity_report):
+        expected = [(doc_id, in_fold(doc_id, 5, 0)) for doc_id, _ in stored_rows(folder)]
+        assert unordered(row[:2] for row in rows) == unordered(expected)
+        assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
+
+
+def test_every_row_with_a_letter_gets_a_language(results_of):
+    for folder, rows in results_of(queries.language_report):
+        expected = [
+            (doc_id, in_fold(doc_id, 4, 2), any(map(str.isalpha, text or "")))
+            for doc_id, text in stored_rows(folder)
+        ]
+        assert unordered((*row[:2], row.lang_pred != "und") for row in rows) == unordered(expected)
+        assert all(0 <= row.score <= 1 for row in rows)
+
+
+def test_every_row_is_encoded_without_loss(results_of):
+    for folder, rows in results_of(queries.sampled_segmentations):
+        expected = [(doc_id, bool(text), True) for doc_id, text in stored_rows(folder)]
+        found = [(row.doc_id, row.n_tokens > 0, row.lossless) for row in rows]
+        assert unordered(found) == unordered(expected)
 
 
 def test_toxicity_holds_on_held_out_labels(spark, large_sample):
