@@ -50,13 +50,12 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def covered_spans(
-    windows: np.ndarray, width: int, offsets: np.ndarray
+    firsts: np.ndarray, afters: np.ndarray, width: int, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The maximal spans that windows with these ascending starts cover, sequence by sequence.
+    """The maximal spans that are covered by the windows that start in some ascending runs.
 
     Returns their starts and ends within their sequences, and the offsets of each sequence's spans.
     """
-    firsts, afters = merged_spans(windows, windows + 1) if width > 1 else (windows, windows + 1)
     # A gap is put after each sequence, so that spans in neighbouring ones cannot touch.
     gaps = np.searchsorted(offsets, firsts, "right") - 1
     starts, ends = merged_spans(firsts + gaps, afters + gaps + width - 1)
@@ -66,6 +65,12 @@ def covered_spans(
     return starts - base, ends - base, shares
 
 
+def span_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of so many elements lie in some ascending spans that do not overlap."""
+    lengths = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive sequences that fill at most ``size`` elements; a longer one comes alone."""
     first = 0

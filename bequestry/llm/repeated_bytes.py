@@ -7,8 +7,9 @@ between them. So shards are cut by content, such that equal windows always meet:
    anchors, so only windows whose anchor occurs twice can be repeats.
 2. Each such anchor is routed by one place at which it occurs. The anchors of a copied passage then
    share a route, and the passage travels in one piece.
-3. Routes are packed into shards. In a shard's suffix array, equal windows are the runs of
-   neighbours with a long enough common prefix, and all but the earliest of a run are repeats.
+3. Routes are packed into shards, with one copy of each passage. In a shard's suffix array, equal
+   windows are the runs of neighbours with a long enough common prefix. The earliest of each run is
+   an original, and every other routed window is a repeat.
 
 An anchor with too many occurrences for one shard is crowded. Its windows are spread over the
 cluster by their own bytes and reduced to the earliest of each, which is just as exact.
@@ -32,11 +33,13 @@ from bequestry.llm.arrays import (
     ranges,
     run_offsets,
     sliding_minimum,
+    span_mask,
     window_hashes,
 )
 from bequestry.llm.corpus import KEY, KEY_SCHEMA, SPANS, keyed
 from bequestry.llm.suffix_array import permuted_common_prefixes, suffix_array
 from bequestry.llm.texts import Texts, span_lists, text_slices, unlisted
+from bequestry.operators.frames import union_all
 from bequestry.operators.joins import lookup
 from bequestry.storage.scratch import materialize, materialized_briefly
 
@@ -69,19 +72,18 @@ def remove_repeated_bytes(
     texts = keyed(documents).withColumn("text", F.col("text").cast("binary"))
     with materialized_briefly(documents.sparkSession, _anchored_runs(texts, window)) as anchored:
         routed = lookup(anchored, materialize(_routes(anchored, shard_bytes)), "anchor", "inner")
-        runs = F.array_sort(F.collect_set(F.struct("start", "end", "route")))
-        suspects = materialize(routed.groupBy(KEY).agg(runs.alias("runs")))
+        in_order = F.array_sort(F.collect_set(F.struct("start", "end", "route")))
+        suspects = materialize(routed.groupBy(KEY).agg(in_order.alias("runs")))
 
     passages = materialize(_passages(texts.join(suspects, KEY), window))
-    sharded = passages.where(F.col("route").isNotNull())
-    crowded = passages.where(F.col("route").isNull())
-    # Crowded windows all count as repeats, and the earliest of each is then taken back.
-    repeats = _sorted_repeats(sharded, window, shard_bytes).union(crowded.select(_RUN))
-    marks = repeats.withColumn("repeat", F.lit(True)).union(
-        _earliest_windows(crowded, window).withColumn("repeat", F.lit(False))
+    distinct = materialize(_earliest(passages, F.col("text"), F.col("start")))
+    crowded = F.col("route").isNull()
+    originals = _sorted_originals(distinct.where(~crowded), window, shard_bytes).union(
+        _crowded_originals(distinct.where(crowded), window)
     )
-    marked = marks.groupBy(KEY).agg(F.collect_set(F.struct("start", "end", "repeat")).alias("marks"))
-    return _cut(texts.join(marked, KEY, "left"), window)
+    runs = union_all([passages.select(_RUN), originals.withColumn("is_original", F.lit(True))])
+    marks = F.collect_set(F.struct("start", "end", "is_original")).alias("marks")
+    return _cut(texts.join(runs.groupBy(KEY).agg(marks), KEY, "left"), window)
 
 
 def _run_batch(rows: pa.RecordBatch, row: np.ndarray, *edges: np.ndarray) -> pa.RecordBatch:
@@ -109,10 +111,15 @@ def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
             breaks = ranges(0, np.diff(stretches)) < 2
             starts, row, limits = starts[breaks], row[breaks], limits[breaks]
             ends = np.minimum(np.append(starts, len(data))[1:], limits)
-            runs = _run_batch(rows, row, starts - offsets[row], ends - offsets[row])
+            shift = (rows["offset"].to_numpy() - offsets[:-1])[row]
+            runs = _run_batch(rows, row, starts + shift, ends + shift)
             yield runs.append_column("anchor", pa.array(least[starts].view(np.int64)))
 
-    return texts.mapInArrow(anchor, f"{_RUN_SCHEMA}, anchor long")
+    # A long text is hashed in overlapping pieces, each window in exactly one.
+    offset = F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(_HASHED_BYTES)))
+    piece = F.substring("text", F.col("offset") + 1, _HASHED_BYTES + window - 1).alias("text")
+    pieces = texts.withColumn("offset", offset).select(*KEY, "offset", piece)
+    return pieces.mapInArrow(anchor, f"{_RUN_SCHEMA}, anchor long")
 
 
 def _routes(anchored: DataFrame, shard_bytes: int) -> DataFrame:
@@ -145,7 +152,7 @@ def _passages(suspects: DataFrame, window: int) -> DataFrame:
             joined = run_offsets(row, routes.fill_null(0).to_numpy(), skipped, alone)
             row, starts, ends = row[joined[:-1]], starts[joined[:-1]], ends[joined[1:] - 1]
             base = texts.offsets[row]
-            excerpts = pa.array(texts.excerpts(base + starts, base + ends + window - 1), pa.binary())
+            excerpts = pa.array(texts.excerpts(base + starts, base + ends + window - 1), "binary")
             routed = _run_batch(rows, row, starts, ends).append_column("text", excerpts)
             yield routed.append_column("route", routes.take(joined[:-1]))
 
@@ -165,8 +172,15 @@ def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from unfinished
 
 
-def _sorted_repeats(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The runs of windows that have an earlier equal in the suffix array of their shard."""
+def _earliest(passages: DataFrame, text: Column, start: Column) -> DataFrame:
+    """The first place of each distinct text of a route. Each task reduces its own copies first."""
+    place = F.min(F.struct(*KEY, start.alias("start"))).alias("place")
+    distinct = passages.groupBy("route", text.alias("text")).agg(place)
+    return distinct.select("route", "text", "place.*")
+
+
+def _sorted_originals(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The runs of windows that have no earlier equal in the suffix array of their shard."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Small routes are packed loosely, because small arrays stay in the processor's cache.
@@ -180,45 +194,37 @@ def _sorted_repeats(passages: DataFrame, window: int, shard_bytes: int) -> DataF
             whole[ranges(texts.offsets[:-1], texts.lengths - window + 1)] = True
             is_window = whole[order]
             equal = run_offsets(np.cumsum(unlike[order])[is_window])
-            whole[np.minimum.reduceat(order[is_window], equal[:-1])] = False
+            firsts = np.sort(np.minimum.reduceat(order[is_window], equal[:-1]))
 
-            later = np.flatnonzero(whole)
-            starts, ends = merged_spans(later, later + 1)
+            starts, ends = merged_spans(firsts, firsts + 1)
             row = np.searchsorted(texts.offsets, starts, "right") - 1
             shift = rows["start"].to_numpy()[row] - texts.offsets[row]
             yield _run_batch(rows, row, starts + shift, ends + shift)
 
-    by_route = passages.repartition("route").dropDuplicates(["route", *KEY, "start"])
-    return by_route.sortWithinPartitions("route").mapInArrow(find, _RUN_SCHEMA)
-
+    return passages.repartition("route").sortWithinPartitions("route").mapInArrow(find, _RUN_SCHEMA)
 
-def _earliest_windows(passages: DataFrame, window: int) -> DataFrame:
-    """The first place of each distinct window, as a run of one. Copies are reduced in each task."""
-
-    def earliest(rows: DataFrame, text: Column, start: Column) -> DataFrame:
-        place = F.min(F.struct(*KEY, start.alias("start"))).alias("place")
-        return rows.groupBy(text.alias("text")).agg(place).select("text", "place.*")
 
+def _crowded_originals(passages: DataFrame, window: int) -> DataFrame:
+    """The first place of each distinct window, as a run of one."""
     text, start, offset = F.col("text"), F.col("start"), F.col("offset")
-    offsets = F.explode(F.sequence(F.lit(0), F.length(text) - window))
-    distinct = earliest(passages, text, start).withColumn("offset", offsets)
-    windows = earliest(distinct, F.substring(text, offset + 1, window), start + offset)
+    slid = passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(text) - window)))
+    windows = _earliest(slid, F.substring(text, offset + 1, window), start + offset)
     return windows.select(*KEY, start, (start + 1).alias("end"))
 
 
 def _cut(marked: DataFrame, window: int) -> DataFrame:
+    """Cut out the windows that lie in one of the ``marks``. Originals lie in two, and stay."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             marks, offsets = unlisted(rows["marks"])
-            starts, ends, repeat = (f.to_numpy(zero_copy_only=False) for f in marks.flatten())
-            firsts, lengths = texts.offsets[owners(offsets)] + starts, ends - starts
-            is_repeat = np.zeros(len(texts.data), bool)
-            for verdict in (True, False):
-                is_repeat[ranges(firsts[repeat == verdict], lengths[repeat == verdict])] = verdict
-
-            starts, ends, shares = covered_spans(np.flatnonzero(is_repeat), window, texts.offsets)
-            removed = np.zeros(len(texts.data), bool)
-            removed[ranges(texts.offsets[owners(shares)] + starts, ends - starts)] = True
+            bases = texts.offsets[owners(offsets)]
+            edges = np.sort([bases + marks.field(e).to_numpy() for e in ("start", "end")], None)
+            firsts, afters = edges.reshape(-1, 2)[edges[::2] < edges[1::2]].T
+
+            starts, ends, shares = covered_spans(firsts, afters, window, texts.offsets)
+            bases = texts.offsets[owners(shares)]
+            removed = span_mask(bases + starts, bases + ends, len(texts.data))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],

@@ -26,8 +26,8 @@ from bequestry.llm.arrays import (
     covered_spans,
     mixed,
     offsets_of,
-    ranges,
     run_offsets,
+    span_mask,
     window_hashes,
 )
 from bequestry.llm.corpus import KEY, SPANS, keyed
@@ -205,13 +205,11 @@ def _cut(blocks: DataFrame, beaten: DataFrame, window: int) -> DataFrame:
         lost = np.zeros(len(first), bool)
         lost[losers["number"].to_numpy()] = True
         repeats = block.starts[lost[first] | (block.doc_ranks[first] < block.doc_ranks)]
-        starts, ends, shares = covered_spans(repeats, window, words.offsets)
+        starts, ends, shares = covered_spans(repeats, repeats + 1, window, words.offsets)
 
         base = np.repeat(words.offsets[:-1], np.diff(shares))
-        first_bytes = words.starts[base + starts]
-        dropped = np.zeros(len(words.texts.data), bool)
-        dropped[ranges(first_bytes, words.ends[base + ends - 1] + 1 - first_bytes)] = True
-        left = words.texts.without(dropped)
+        edges = words.starts[base + starts], words.ends[base + ends - 1] + 1
+        left = words.texts.without(span_mask(*edges, len(words.texts.data)))
         kept = left.excerpts(left.offsets[:-1], left.offsets[1:] - (left.lengths > 0))
         return pa.table(
             {
