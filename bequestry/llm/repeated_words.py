@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bequestry.llm.arrays import (
@@ -58,15 +58,22 @@ def remove_repeated_words(
     texts = keyed(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = max(tasks, math.ceil(total_bytes / block_bytes))
-    shard_count = max(tasks, math.ceil(total_bytes / _TEXT_BYTES_PER_SHARD))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(block_count)))
-
-    verdicts = materialize(_estimates(_sketches(blocks, window, shard_count), sketch_load))
+    block_count, shard_count = (
+        tasks * (1 + total_bytes // (tasks * size)) for size in (block_bytes, _TEXT_BYTES_PER_SHARD)
+    )
+    placed = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(block_count)).cast("int"))
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Groups of equal size go to the tasks in turn. Hashing would pile some of them up."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    blocks = dealt(placed, "block")
+    sketches = dealt(_sketches(blocks, window, shard_count), "shard")
+    flags = dealt(materialize(_estimates(sketches, sketch_load)), "block")
     earliest = F.min("doc_rank").over(Window.partitionBy("high", "low"))
-    suspects = _suspects(blocks, verdicts, window).withColumn("earliest", earliest)
+    suspects = _suspects(blocks, flags, window).withColumn("earliest", earliest)
     beaten = suspects.where("earliest < doc_rank").select("block", "number")
-    return _cut(blocks, beaten, window)
+    return _cut(blocks, dealt(beaten, "block"), window)
 
 
 class _Block:
@@ -119,7 +126,7 @@ def _single_spaced(texts: Texts) -> Words:
     return Words(spaced, starts[:-1], starts[1:] - 1, words.offsets)
 
 
-def _sketches(blocks: DataFrame, window: int, shard_count: int) -> DataFrame:
+def _sketches(blocks: GroupedData, window: int, shard_count: int) -> DataFrame:
     """Each block's sketch in sparse form: per shard, the ``cells`` it touches and their ``counts``.
 
     Shards are ranges of window hashes, so all of a block's entries are in the order of the hashes.
@@ -130,20 +137,20 @@ def _sketches(blocks: DataFrame, window: int, shard_count: int) -> DataFrame:
         hashes = np.sort(_Block(rows, window).hashes)
         runs = run_offsets(hashes)
         hashes, counts = hashes[runs[:-1]], np.diff(runs).clip(max=255).astype(np.uint8)
-        shards = ((hashes >> 32) * np.uint64(shard_count) >> 32).view(np.int64)
+        shards = ((hashes >> 32) * np.uint64(shard_count) >> 32).astype(np.int32)
         cells = mixed(hashes).view(np.uint8).reshape(-1, 8)[:, :entry_bytes].ravel()
         shares = run_offsets(shards)
         return pa.table(
             {
-                "block": np.full(len(shares) - 1, key[0].as_py()),
+                "block": np.full(len(shares) - 1, key[0].as_py(), np.int32),
                 "shard": shards[shares[:-1]],
                 "cells": Texts(cells, shares * entry_bytes).to_arrow(),
                 "counts": Texts(counts, shares).to_arrow(),
             }
         )
 
-    schema = "block long, shard long, cells binary, counts binary"
-    return blocks.groupBy("block").applyInArrow(sketch, schema)
+    schema = "block int, shard int, cells binary, counts binary"
+    return blocks.applyInArrow(sketch, schema)
 
 
 def count_min_estimates(cells: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
@@ -159,7 +166,7 @@ def count_min_estimates(cells: np.ndarray, counts: np.ndarray, width: int) -> np
     return estimates
 
 
-def _estimates(sketches: DataFrame, load: float) -> DataFrame:
+def _estimates(sketches: GroupedData, load: float) -> DataFrame:
     """Merge the sketches of each shard, and tell each block which entries seem ``repeated``."""
 
     def merge(parts: pa.Table) -> pa.Table:
@@ -168,13 +175,13 @@ def _estimates(sketches: DataFrame, load: float) -> DataFrame:
         cells = np.pad(packed, [(0, 0), (0, 4 - _CELL_BYTES)]).view("<u4")
         width = min(math.ceil(len(counts) / load), 1 << 8 * _CELL_BYTES)
         repeated = count_min_estimates(cells.reshape(-1, SKETCH_DEPTH).T, counts, width) > 1
-        verdicts = Texts(repeated.view(np.uint8), shares).to_arrow()
-        return parts.select(["block", "shard"]).append_column("repeated", verdicts)
+        flags = Texts(repeated.view(np.uint8), shares).to_arrow()
+        return parts.select(["block", "shard"]).append_column("repeated", flags)
 
-    return sketches.groupBy("shard").applyInArrow(merge, "block long, shard long, repeated binary")
+    return sketches.applyInArrow(merge, "block int, shard int, repeated binary")
 
 
-def _suspects(blocks: DataFrame, verdicts: DataFrame, window: int) -> DataFrame:
+def _suspects(blocks: GroupedData, flags: GroupedData, window: int) -> DataFrame:
     """The digest, in two halves, of each block's first copy of each window estimated repeated."""
 
     def digest(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -189,16 +196,16 @@ def _suspects(blocks: DataFrame, verdicts: DataFrame, window: int) -> DataFrame:
                 "high": high,
                 "low": low,
                 "doc_rank": block.doc_ranks[numbers],
-                "block": np.full(len(numbers), key[0].as_py()),
+                "block": np.full(len(numbers), key[0].as_py(), np.int32),
                 "number": numbers,
             }
         )
 
-    schema = "high long, low long, doc_rank long, block long, number long"
-    return blocks.groupBy("block").cogroup(verdicts.groupBy("block")).applyInArrow(digest, schema)
+    schema = "high long, low long, doc_rank long, block int, number long"
+    return blocks.cogroup(flags).applyInArrow(digest, schema)
 
 
-def _cut(blocks: DataFrame, beaten: DataFrame, window: int) -> DataFrame:
+def _cut(blocks: GroupedData, beaten: GroupedData, window: int) -> DataFrame:
     def cut(rows: pa.Table, losers: pa.Table) -> pa.Table:
         block = _Block(rows, window)
         words, first = block.words, block.first_copies()
@@ -221,4 +228,4 @@ def _cut(blocks: DataFrame, beaten: DataFrame, window: int) -> DataFrame:
         )
 
     schema = f"doc_id long, n_words long, removed {SPANS}, kept string"
-    return blocks.groupBy("block").cogroup(beaten.groupBy("block")).applyInArrow(cut, schema)
+    return blocks.cogroup(beaten).applyInArrow(cut, schema)

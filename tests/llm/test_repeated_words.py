@@ -8,6 +8,7 @@ import pytest
 from bequestry.llm.repeated_words import count_min_estimates, remove_repeated_words
 from tests.llm import brute_force
 from tests.llm.support import frame, prose, unordered
+from tests.support import executed_plan
 
 
 def test_estimates_are_never_too_low_and_a_second_row_tightens_them():
@@ -46,3 +47,9 @@ def test_no_repeat_is_lost_between_blocks_or_in_a_full_sketch(spark, window, loa
         for doc_id, n_words, removed, kept in found
     ]
     assert unordered(digests) == unordered(brute_force.repeated_words(rows, window))
+
+
+def test_the_last_two_passes_share_one_shuffle_of_the_texts(spark, small_sample):
+    documents = spark.read.parquet(f"{small_sample}/documents.parquet")
+    plan = executed_plan(remove_repeated_words(documents))
+    assert "ReusedExchange" in plan and "hashpartitioning(block" not in plan
