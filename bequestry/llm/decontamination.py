@@ -77,16 +77,12 @@ def find_contamination(
     sources = item_windows.select("words", "item_id")
     items = lookup(occurrences, sources, "words", "inner").groupBy(KEY)
     listed = items.agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return (
-        probes.where(F.col("shingle").isNull())
-        .join(hits.join(listed, KEY), KEY, "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("count", F.lit(0)).alias("n_hit"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            *KEY,
-        )
+    return lookup(probes.where(F.col("shingle").isNull()), hits.join(listed, KEY), KEY).select(
+        "doc_id",
+        "n_words",
+        F.coalesce("count", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        *KEY,
     )
 
 

@@ -40,7 +40,7 @@ from bequestry.llm.corpus import KEY, KEY_SCHEMA, SPANS, keyed
 from bequestry.llm.suffix_array import permuted_common_prefixes, suffix_array
 from bequestry.llm.texts import Texts, span_lists, text_slices, unlisted
 from bequestry.operators.frames import union_all
-from bequestry.operators.joins import lookup
+from bequestry.operators.joins import SpreadRecords, lookup
 from bequestry.storage.scratch import materialize, materialized_briefly
 
 # A run is the windows of one document that start from ``start`` up to, but not at, ``end``.
@@ -75,7 +75,8 @@ def remove_repeated_bytes(
         in_order = F.array_sort(F.collect_set(F.struct("start", "end", "route")))
         suspects = materialize(routed.groupBy(KEY).agg(in_order.alias("runs")))
 
-    passages = materialize(_passages(texts.join(suspects, KEY), window))
+    by_key = SpreadRecords(texts, KEY)
+    passages = materialize(_passages(by_key.join(suspects), window))
     distinct = materialize(_earliest(passages, F.col("text"), F.col("start")))
     crowded = F.col("route").isNull()
     originals = _sorted_originals(distinct.where(~crowded), window, shard_bytes).union(
@@ -83,7 +84,7 @@ def remove_repeated_bytes(
     )
     runs = union_all([passages.select(_RUN), originals.withColumn("is_original", F.lit(True))])
     marks = F.collect_set(F.struct("start", "end", "is_original")).alias("marks")
-    return _cut(texts.join(runs.groupBy(KEY).agg(marks), KEY, "left"), window)
+    return _cut(by_key.join(runs.groupBy(KEY).agg(marks), "left"), window)
 
 
 def _run_batch(rows: pa.RecordBatch, row: np.ndarray, *edges: np.ndarray) -> pa.RecordBatch:
