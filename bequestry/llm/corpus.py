@@ -45,9 +45,19 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(doc_id(), *key_columns(), whole_text())
 
 
-def rows_with_keys(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of the documents for each ``KEY`` that an operator has chosen."""
-    return _wrapped(documents).join(chosen, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of the documents for each ``KEY`` that an operator has marked as ``kept``.
+
+    ``verdicts`` has one row for each row of the documents. Only the keys that lose a row are
+    joined, so no text moves if those are few. Where rows repeat, each task drops its own copies
+    before the join, and no key can crowd it.
+    """
+    per_key = verdicts.groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    losing = materialize(per_key.where("NOT kept OR copies > 1"))
+    rows = _wrapped(documents)
+    if not losing.where("copies > 1").isEmpty():
+        rows = rows.dropDuplicates(KEY)
+    return rows.join(losing.where("NOT kept"), KEY, "left_anti").select("row.*")
 
 
 def rows_without_keys(documents: DataFrame, rejected: DataFrame) -> DataFrame:

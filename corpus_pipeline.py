@@ -8,7 +8,7 @@ and an empty table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bequestry.llm.corpus import read_table, rows_with_keys, rows_without_keys
+from bequestry.llm.corpus import kept_rows, read_table, rows_without_keys
 from bequestry.llm.decontamination import find_contamination
 from bequestry.llm.exact_dedup import find_exact_duplicates
 from bequestry.llm.pieces import Vocabulary
@@ -26,12 +26,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the texts that are equal but for white space, repeated rows included."""
-    return rows_with_keys(docs, find_exact_duplicates(docs).where("kept"))
+    return kept_rows(docs, find_exact_duplicates(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group that SimHash links."""
-    return rows_with_keys(docs, find_near_duplicates(docs).where("kept"))
+    return kept_rows(docs, find_near_duplicates(docs))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
