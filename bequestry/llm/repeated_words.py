@@ -32,11 +32,13 @@ from bequestry.llm.arrays import (
 )
 from bequestry.llm.corpus import KEY, SPANS, keyed
 from bequestry.llm.texts import NOT_WHITE_SPACE, Texts, Words, span_lists
-from bequestry.storage.scratch import materialize
+from bequestry.storage.scratch import materialize, materialize_counted, materialized_briefly
 
 SKETCH_DEPTH = 2
 
 _CELL_BYTES = 3
+# What a row takes up in a block beside its text.
+_ROW_BYTES = 32
 # The text whose windows, at some six bytes a word, fill about an eighth of a shard's widest rows.
 _TEXT_BYTES_PER_SHARD = 12 << 20
 
@@ -52,16 +54,16 @@ def remove_repeated_words(
 
     Returns per row ``doc_id``, ``n_words``, the maximal ``removed`` spans in words, and the
     ``kept`` words joined by single spaces. Null texts have no words, and texts shorter than a
-    window stay whole. Rows that share an id take nothing from each other. Null ids come last,
-    ordered by a hash of their texts.
+    window stay whole. Rows that share an id take nothing from each other, and repeated rows all
+    get the same result. Null ids come last, ordered by a hash of their texts.
     """
-    texts = keyed(documents)
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, total_bytes = _folded(keyed(documents), block_bytes)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count, shard_count = (
         tasks * (1 + total_bytes // (tasks * size)) for size in (block_bytes, _TEXT_BYTES_PER_SHARD)
     )
-    placed = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(block_count)).cast("int"))
+    block = F.pmod(F.xxhash64(*KEY, "lane"), F.lit(block_count)).cast("int")
+    placed = texts.withColumn("block", block).drop("lane")
 
     def dealt(rows: DataFrame, number: str) -> GroupedData:
         """Groups of equal size go to the tasks in turn. Hashing would pile some of them up."""
@@ -73,7 +75,30 @@ def remove_repeated_words(
     earliest = F.min("doc_rank").over(Window.partitionBy("high", "low"))
     suspects = _suspects(blocks, flags, window).withColumn("earliest", earliest)
     beaten = suspects.where("earliest < doc_rank").select("block", "number")
-    return _cut(blocks, dealt(beaten, "block"), window)
+    cut = _cut(blocks, dealt(beaten, "block"), window)
+    return cut.withColumn("copies", F.explode(F.array_repeat(F.lit(True), "copies"))).drop("copies")
+
+
+def _folded(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each with a ``lane`` and the ``copies`` that it stands for, and their total size.
+
+    The repeats of a row would all be dealt to one block. Where they outgrow it, those of each
+    input partition are folded into one row, and that partition is its lane.
+    """
+    size = F.octet_length("text") + _ROW_BYTES
+    per_key = texts.groupBy(KEY).agg(F.count("*").alias("copies"), F.sum(size).alias("size"))
+    with materialized_briefly(texts.sparkSession, per_key) as sized:
+        total_bytes = sized.agg(F.sum("size")).first()[0] or 0
+        outgrown = sized.where((F.col("copies") > 1) & (F.col("size") > block_bytes))
+        heavy, any_heavy = materialize_counted(outgrown.select(KEY))
+
+    single = texts.withColumns({"lane": F.lit(0), "copies": F.lit(1)})
+    if not any_heavy:
+        return single, total_bytes
+    repeats = texts.withColumn("lane", F.spark_partition_id()).join(heavy, KEY, "left_semi")
+    folded = repeats.groupBy(repeats.columns).agg(F.count("*").cast("int").alias("copies"))
+    # Stored, because every pass must find the same lanes, however its input is split.
+    return single.join(heavy, KEY, "left_anti").unionByName(materialize(folded)), total_bytes
 
 
 class _Block:
@@ -224,8 +249,9 @@ def _cut(blocks: GroupedData, beaten: GroupedData, window: int) -> DataFrame:
                 "n_words": words.counts,
                 "removed": span_lists(starts, ends, shares),
                 "kept": pa.array(kept, pa.binary()).view(pa.string()),
+                "copies": block.rows["copies"],
             }
         )
 
-    schema = f"doc_id long, n_words long, removed {SPANS}, kept string"
+    schema = f"doc_id long, n_words long, removed {SPANS}, kept string, copies int"
     return blocks.cogroup(beaten).applyInArrow(cut, schema)
