@@ -33,11 +33,25 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if len(seeds) > 1:
         roughly = induce(seeds[np.argsort(symbols[seeds], kind="stable")])
         order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[roughly[is_leftmost[roughly]]]
-        names = _substring_names(symbols, seeds, order)
-        seeds = seeds[order if names.max() == len(seeds) - 1 else suffix_array(names)]
+        seeds = seeds[_ties_broken(order, _substring_names(symbols, seeds, order))]
     return induce(seeds)
 
 
+def _ties_broken(order: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """The suffix array of a string of names, given its positions in the order of their names.
+
+    No comparison gets past a name that occurs once, so of each run of those only the first goes
+    into the recursion.
+    """
+    tied = np.bincount(names)[names] > 1
+    needed = tied | np.append(False, tied[:-1])
+    reduced = names[needed]
+    dense = np.cumsum(np.bincount(reduced) > 0, dtype=np.int32) - 1
+    settled = order.copy()
+    settled[needed[order]] = np.flatnonzero(needed)[suffix_array(dense[reduced])]
+    return settled
+
+
 def _substring_names(symbols: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The dense rank of the substring from each leftmost smaller suffix to the next."""
     # The last substring runs into the end of the text, and equals no other.
@@ -67,7 +81,7 @@ def _suffixwise_induction(symbols: np.ndarray, smaller: np.ndarray) -> Callable:
         order = np.zeros(len(symbols), np.int32)
         per_bucket = np.bincount(symbols[seeds], minlength=len(bounds) - 1)
         order[ranges(bounds[1:] - per_bucket, per_bucket)] = seeds
-        slots, heads, tails = order.data, bounds[:-1].copy().data, bounds[1:].copy().data
+        slots, heads, tails = order.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()
         slots[heads[symbols[-1]]] = len(symbols) - 1
         heads[symbols[-1]] += 1
         for start in slots:
@@ -75,11 +89,11 @@ def _suffixwise_induction(symbols: np.ndarray, smaller: np.ndarray) -> Callable:
                 slot = heads[symbol]
                 slots[slot] = start - 1
                 heads[symbol] = slot + 1
-        for start in slots[::-1]:
+        for start in reversed(slots):
             if (symbol := smaller_before[start]) >= 0:
                 tails[symbol] = slot = tails[symbol] - 1
                 slots[slot] = start - 1
-        return order
+        return np.fromiter(slots, np.int32, len(slots))
 
     return induce
 
