@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.extracts.records import households
-from bequestry.giving.gifts import gift_year, received_gifts
+from bequestry.giving.gifts import received_gifts
 from bequestry.giving.planned import first_planned_gifts
 from bequestry.giving.streaks import points_at_year_ends
-from bequestry.operators.frames import union_all
 from bequestry.sources import Source, open_source
 from bequestry.storage.scratch import materialize
 
@@ -27,13 +26,10 @@ def history_points_backtest(
     data = open_source(spark, source)
     years = [data.charity.giving_year - horizon - ago for ago in range(year_count)]
     waited = F.year("planned_on") - F.col("as_of_year")
-    first_gifts = materialize(
-        received_gifts(data)
-        .groupBy("account_id", gift_year(), F.year("created_at").alias("entered"))
-        .agg(F.min("close_date").alias("close_date"))
-    )
+    points = points_at_year_ends(received_gifts(data), years, known_on="created_at")
     outcomes = (
-        union_all(points_at_year_ends(first_gifts.where(F.col("entered") <= y), [y]) for y in years)
+        # Stored, so that the tasks that gather the histories do not also sort for both joins.
+        materialize(points.select("account_id", "as_of_year", "history_points"))
         .join(households(data), "account_id", "left_semi")
         .join(first_planned_gifts(data["opportunities"]), "account_id", "left")
         .where(waited.isNull() | (waited > 0))

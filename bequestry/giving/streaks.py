@@ -15,10 +15,11 @@ from bequestry.giving.gifts import (
     yearly_giving,
 )
 from bequestry.operators.joins import lookup
+from bequestry.operators.sizing import dealt_by, tasks_needed
 from bequestry.plans import bequest
 from bequestry.sources import Source, open_source
 from bequestry.storage.exports import read_table, write_partitions
-from bequestry.storage.scratch import output_folder
+from bequestry.storage.scratch import materialize, output_folder
 
 BACKFILL_YEARS = 10
 RECENT_YEARS = len(bequest.RECENT_GIVING.columns)
@@ -45,28 +46,40 @@ def streaks(gifts: DataFrame, this_year: int) -> DataFrame:
     )
 
 
-def points_at_year_ends(gifts: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The four giving-history rules as they stood at the end of each year, for donors by then."""
-    runs = (
-        with_streak(gifts.groupBy("account_id", gift_year()).agg(F.min("close_date").alias("day")))
-        .groupBy("account_id", "streak_start")
-        .agg(F.max("year").alias("streak_end"), F.min("day").alias("first_day"))
-    )
-    as_of, start = F.col("as_of_year"), F.col("streak_start")
-    end = F.least("streak_end", as_of)
-
-    def years_from(first: Column) -> Column:
-        return F.greatest(end - F.greatest(start, first) + 1, F.lit(0))
+def points_at_year_ends(
+    gifts: DataFrame, years: Sequence[int], known_on: str = "close_date"
+) -> DataFrame:
+    """The four giving-history rules as they stood at the end of each year, for donors by then.
 
+    A gift counts once it has closed and the day in its column ``known_on`` has come. Each account's
+    giving years are gathered into one short list, from which all the year ends are read.
+    """
+    counts_from = F.greatest(F.year("close_date"), F.year(known_on)).alias("counts_from")
+    first_gifts = materialize(
+        gifts.where(F.col(known_on).isNotNull())
+        .groupBy("account_id", gift_year(), counts_from)
+        .agg(F.min("close_date").alias("day"))
+    )
+    as_of, given = F.col("as_of_year"), F.col("given")
+    streak = F.size(F.filter(given, lambda year, later: year + later == given[0]))
     history = (
-        runs.withColumn("as_of_year", F.explode(F.lit(sorted(set(years)))))
-        .where(start <= as_of)
-        .groupBy("account_id", "as_of_year")
+        dealt_by(first_gifts, tasks_needed(first_gifts), "account_id")
+        .groupBy("account_id")
         .agg(
-            F.max(F.when(end >= as_of - 1, years_from(start)).otherwise(0)).alias("streak_years"),
-            F.sum(years_from(as_of - RECENT_YEARS + 1)).cast("int").alias("recent_years"),
-            F.sum(years_from(start)).cast("int").alias("giving_years"),
-            F.min("first_day").alias("first_day"),
+            F.min("counts_from").alias("donor_from"),
+            F.collect_list(F.struct("year", "counts_from", "day")).alias("gifts"),
+        )
+        .withColumn("as_of_year", F.explode(F.lit(sorted(set(years)))))
+        .where(F.col("donor_from") <= as_of)
+        .withColumn("gifts", F.filter("gifts", lambda gift: gift["counts_from"] <= as_of))
+        .withColumn("given", F.sort_array(F.array_distinct("gifts.year"), asc=False))
+        .select(
+            "account_id",
+            as_of,
+            F.when(given[0] >= as_of - 1, streak).otherwise(0).alias("streak_years"),
+            F.size(F.filter(given, lambda year: year > as_of - RECENT_YEARS)).alias("recent_years"),
+            F.size(given).alias("giving_years"),
+            F.array_min("gifts.day").alias("first_day"),
         )
     )
     points = [

@@ -129,8 +129,8 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that an action's tasks read, stored copies included, according to its event log."""
+def logged_events(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """What Spark writes to its event log during an action."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -149,9 +149,18 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The figures of each task of an action."""
+    events = logged_events(spark, action)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action's tasks read, stored copies included, according to its event log."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -11,7 +11,7 @@ from bequestry.operators import graph, skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
-from tests.support import assert_matches_sql, executed_plan, rows_read
+from tests.support import assert_matches_sql, executed_plan, rows_read, task_metrics
 
 JOBS = all_jobs()
 
@@ -107,3 +107,12 @@ def test_results_hold_when_keys_are_hot_and_groups_span_slices(
         }
     )
     assert_matches_sql(JOBS[name](spark, awkward), awkward, crosscheck.statement(name))
+
+
+def test_a_backtest_over_more_years_takes_no_more_memory(spark, sample):
+    def peak_memory(year_count):
+        job = JOBS["history_points_backtest"]
+        tasks = task_metrics(spark, lambda: job(spark, sample, year_count=year_count).collect())
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(8) < 1.5 * peak_memory(1)
