@@ -137,8 +137,10 @@ class GroupGraph:
         with Workspace(weights.sparkSession) as work:
             for step in range(1, steps + 1):
                 sent = weights.select("member", (F.col("weight") / F.col("groups")).alias("sent"))
-                shares = by_member.join(sent).groupBy("group").agg(F.avg("sent").alias("share"))
-                weights = per_member(by_group.join(shares), renewed)
+                # Unhinted, Spark may collect and broadcast a side of each join in every step.
+                received = by_member.join(sent.hint("merge"))
+                shares = received.groupBy("group").agg(F.avg("sent").alias("share"))
+                weights = per_member(by_group.join(shares.hint("merge")), renewed)
                 if step % _STEPS_PER_PLAN == 0 and step < steps:
                     weights = work.store(weights)
                     work.release(stored)

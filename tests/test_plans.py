@@ -11,7 +11,7 @@ from bequestry.operators import graph, skew
 from bequestry.scoring.households import score_components, score_total
 from bequestry.sources import open_source
 from bequestry.sources.schemas import SCORING_TABLES, record_id
-from tests.support import assert_matches_sql, executed_plan, rows_read, task_metrics
+from tests.support import assert_matches_sql, executed_plan, logged_events, rows_read, task_metrics
 
 JOBS = all_jobs()
 
@@ -116,3 +116,15 @@ def test_a_backtest_over_more_years_takes_no_more_memory(spark, sample):
         return max(task["Peak Execution Memory"] for task in tasks)
 
     assert peak_memory(8) < 1.5 * peak_memory(1)
+
+
+@pytest.mark.parametrize("rows_per_lane", [1000, 10], ids=["even groups", "hot groups"])
+def test_a_diffusion_broadcasts_no_table(spark, monkeypatch, rows_per_lane):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", rows_per_lane)
+    memberships = spark.range(60).selectExpr("id % 20 AS member", "id % 3 AS group", "1D AS start")
+    clubs = graph.GroupGraph(memberships)
+    events = logged_events(spark, lambda: clubs.diffuse("start", 0.85, steps=5))
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    scopes = [part.get("Scope", "") for stage in stages for part in stage["RDD Info"]]
+    assert any("Exchange" in scope for scope in scopes)
+    assert not any("BroadcastExchange" in scope for scope in scopes)
