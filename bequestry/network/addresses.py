@@ -1,14 +1,17 @@
 """Duplicate households that only their addresses give away."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bequestry.extracts.records import households
 from bequestry.functions.addresses import plain_words, postal_district, street_parts
 from bequestry.functions.numbers import row_sum
 from bequestry.network.duplicates import linked_households
+from bequestry.operators.frames import union_all
 from bequestry.operators.groups import first_per_group
 from bequestry.operators.joins import SpreadRecords, lookup
+from bequestry.operators.sizing import dealt_by, tasks_needed
+from bequestry.operators.skew import HotKeys
 from bequestry.sources import DonorData, Source, open_source
 from bequestry.storage.scratch import materialize, materialize_counted
 
@@ -18,6 +21,9 @@ _STREET_WEIGHT = 0.5
 # What is left of the street's weight if one side lacks the kind of street, or both any digit.
 _WITHOUT_KIND, _WITHOUT_DIGITS = 0.85, 0.3
 
+# About how many readings a street's name has. It decides only the number of tasks.
+_READINGS_PER_NAME = 12
+
 # Each field of an address, as accounts and as contacts name it.
 _FIELDS = {
     "street": ("billing_street", "mailing_street"),
@@ -119,24 +125,52 @@ def _place_readings(addresses: DataFrame) -> DataFrame:
         .withColumn("site", F.concat_ws("|", "locality", "house_number"))
         .select("site", "street_name", "street_kind", "unit", "account_id")
     )
+    spelling = ["site", "street_name"]
+    names = materialize(sited.groupBy(spelling).agg(F.count("*").alias("entries")))
+    residents = lookup(sited, materialize(_shared_places(names)), spelling, "inner")
+    return residents.select("place", "street_kind", "unit", "account_id")
+
+
+def _shared_places(names: DataFrame) -> DataFrame:
+    """Each ``place`` at which the addresses of one ``site`` and ``street_name`` meet another.
+
+    A reading is a place if several names have it. The readings that a name has to itself all hold
+    the same addresses, so one place stands for them, and none if the name has a single entry.
+
+    A site's readings are made and sifted within one task. Only those of a crowded site, such as a
+    city's post-office boxes, are shuffled, to spread them.
+    """
+    tasks = tasks_needed(names, _READINGS_PER_NAME)
+    crowded = HotKeys(names, ["site"])
+    by_site = dealt_by(names.where(~crowded.include_row()), tasks, "site")
+    parts = [_readings(by_site, _names_differ("site"))]
+    if crowded:
+        readings = _readings(names.where(crowded.include_row()), F.lit(True))
+        parts.append(dealt_by(readings, tasks, "site", "reading"))
+    shared, own = F.concat_ws("|", "site", "reading"), F.concat_ws("=", "site", "street_name")
+    place = F.when(_names_differ("site", "reading"), shared).when(F.col("entries") > 1, own)
+    places = union_all(part.select("site", "street_name", place.alias("place")) for part in parts)
+    return places.where(F.col("place").isNotNull()).distinct()
+
+
+def _readings(names: DataFrame, has_rival: Column) -> DataFrame:
+    """Each name as a ``reading``: as it is and, where it has a rival, without each letter."""
     name, gap = F.col("street_name"), F.col("gap")
-    shared_sites = (
-        sited.groupBy("site")
-        .agg(F.count("*").alias("entries"), (F.min(name) < F.max(name)).alias("names_differ"))
-        .where(F.col("entries") > 1)
-    )
-    gaps = F.sequence(F.lit(0), F.when(F.col("names_differ"), F.length(name)).otherwise(0))
     reading = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
     return (
-        lookup(sited, shared_sites, "site", "inner")
-        .withColumn("gap", F.explode(gaps))
+        names.withColumn("last_gap", F.when(has_rival, F.length(name)).otherwise(0))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), "last_gap")))
         # Only letters go: West 112th Street is no misspelling of West 113th Street.
         .where((gap == 0) | name.substr(gap, F.lit(1)).rlike(r"\p{L}"))
-        .withColumn("place", F.concat_ws("|", "site", reading))
-        .select("place", "street_kind", "unit", "account_id")
+        .select(*names.columns, reading.alias("reading"))
     )
 
 
+def _names_differ(*keys: str) -> Column:
+    group = Window.partitionBy(*keys)
+    return F.min("street_name").over(group) < F.max("street_name").over(group)
+
+
 def _similarity() -> Column:
     names = name, other = F.col("street_name"), F.col("match_street_name")
     letters, other_letters = (F.array_sort(F.split(each, "")) for each in names)

@@ -1,6 +1,7 @@
 """Duplicate households and shared organisations. All addresses are made up for the tests."""
 
 import random
+from collections import defaultdict
 from datetime import date
 from pathlib import PurePath
 
@@ -8,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from bequestry import crosscheck
-from bequestry.network.addresses import fuzzy_household_matching
+from bequestry.network.addresses import fuzzy_household_matching, same_dwelling_links
 from bequestry.network.duplicates import duplicate_household_clusters
 from bequestry.network.merge import household_merge_run
 from bequestry.network.organizations import board_introduction_distance
 from bequestry.operators.graph import connected_components
 from bequestry.sources import open_source
 from bequestry.storage import files
-from bequestry.storage.scratch import scratch_folder
-from tests.support import board_seat, by_key, contact, gift, household, run_sql
+from bequestry.storage.scratch import materialize, scratch_folder
+from tests.support import board_seat, by_key, contact, gift, household, run_sql, task_metrics
 
 
 def components_by_brute_force(links):
@@ -185,3 +186,58 @@ def test_addresses_alone_recover_the_duplicates_that_contact_details_prove(spark
     assert len(found) > 50
     assert sum(found) / len(found) > 0.95
     assert proposals.count() < 2 * len(found)
+
+
+def stored_addresses(spark, rows):
+    """Parsed addresses in one town, from their id, house number, street name, kind and unit."""
+    columns = ("account_id", "house_number", "street_name", "street_kind", "unit")
+    addresses = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns))
+    return materialize(addresses.selectExpr("*", "'orlo,ny' AS town", "string(NULL) AS postal"))
+
+
+def links_by_brute_force(rows):
+    places = defaultdict(list)
+    for row in rows:
+        _, number, name, *_ = row
+        shorter = {name[:at] + name[at + 1 :] for at in range(len(name)) if name[at].isalpha()}
+        for reading in {name, *shorter}:
+            places[number, reading].append(row)
+    groups = list(places.values())
+    for part in (3, 4):
+        divided = defaultdict(list)
+        for place, group in enumerate(groups):
+            several = len({row[part] for row in group} - {None}) > 1
+            for row in group:
+                divided[place, several and row[part]].append(row)
+        groups = list(divided.values())
+    return {(row[0], min(group)[0]) for group in groups for row in group if row != min(group)}
+
+
+@pytest.mark.parametrize("rows_per_lane", [1000, 20], ids=["even sites", "a crowded site"])
+def test_links_equal_those_of_grouping_by_every_reading(spark, monkeypatch, rows_per_lane):
+    monkeypatch.setattr("bequestry.operators.skew.ROWS_PER_LANE", rows_per_lane)
+    draw = random.Random(0)
+    rows = [
+        (
+            f"h{n:03d}",
+            draw.choice([None, *[f"{draw.randrange(40)} "] * 3]),
+            "".join(draw.choices("abé1", k=draw.randint(1, 4))),
+            draw.choice([None, "st", "st", "rd"]),
+            draw.choice([None, None, "1", "2"]),
+        )
+        for n in range(800)
+    ]
+    links = same_dwelling_links(stored_addresses(spark, rows))
+    assert sorted(links.collect()) == sorted(links_by_brute_force(rows))
+
+
+def test_readings_that_no_other_street_shares_are_neither_shuffled_nor_stored(spark):
+    draw = random.Random(0)
+    names = ["".join(draw.choices("abcdefgh", k=30)) for _ in range(500)] * 2
+    rows = [(f"h{n:03d}", f"{n % 10} ", name, "st", None) for n, name in enumerate(names)]
+    addresses, links = stored_addresses(spark, rows), []
+    tasks = task_metrics(spark, lambda: links.extend(same_dwelling_links(addresses).collect()))
+    assert sorted(links) == [(f"h{n + 500}", f"h{n:03d}") for n in range(500)]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    stored = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    assert shuffled + stored < 15 * len(rows)
