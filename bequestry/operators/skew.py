@@ -19,7 +19,7 @@ class HotKeys:
     none can be hot. They may only decide where rows are processed, never with what result.
 
     No more keys are split than a shuffle has tasks, since any further key holds less than an
-    average task's share of the rows.
+    average task's share of the rows. That is the session's number, or ``min_tasks`` if higher.
     """
 
     def __init__(
@@ -28,10 +28,13 @@ class HotKeys:
         keys: Sequence[str],
         rows_per_lane: int | None = None,
         row_count: int | None = None,
+        min_tasks: int = 1,
     ):
         rows_per_lane = rows_per_lane or ROWS_PER_LANE
         is_small = row_count is not None and row_count <= rows_per_lane
         self._key_hash = F.xxhash64(*keys)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min_tasks, partitions)
         self._lanes = {} if is_small else self._sample(rows.select(*keys), rows_per_lane)
 
     def __bool__(self) -> bool:
@@ -56,6 +59,6 @@ class HotKeys:
             .agg(F.count("*").alias("sampled"))
             .where(F.col("sampled") > lane_full)
             .orderBy(F.desc("sampled"))
-            .take(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            .take(self._tasks)
         )
         return {key: math.ceil(sampled / lane_full) for key, sampled in hot}

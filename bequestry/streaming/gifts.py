@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bequestry.functions.logic import any_of, first_match
 from bequestry.functions.numbers import sum_money
 from bequestry.operators.joins import lookup, narrowed
+from bequestry.operators.sizing import tasks_needed
 from bequestry.plans import bequest
 from bequestry.sources import Source, open_source
 from bequestry.storage import files
@@ -53,7 +54,9 @@ def stream_gift_ingest(
     folder = F.when(F.col("ingest_status") == "accepted", "accepted").otherwise("quarantine")
 
     def store(gifts: DataFrame, version: int) -> None:
-        checked = lookup(gifts, narrowed(accounts, gifts, "account_id"), "account_id")
+        owners = narrowed(accounts, gifts, "account_id")
+        # A task sorts its rows for the join and again by folder, so a backlog needs more tasks.
+        checked = lookup(gifts, owners, "account_id", min_tasks=tasks_needed(gifts))
         status = first_match(cases, "unknown_account")
         table.append(checked.withColumn("ingest_status", status), version, sent_to=folder)
 

@@ -15,7 +15,7 @@ from bequestry.jobs import all_jobs
 from bequestry.sources.schemas import SCHEMAS
 from bequestry.storage.tables import Versions
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, household, planned_gift
+from tests.support import arrow_table, assert_matches_sql, household, planned_gift, task_metrics
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 FEEDS = ("opportunities", "submissions", "account_updates")
@@ -131,3 +131,23 @@ def test_a_catalog_table_can_be_the_feed(spark, awkward):
     spark.read.parquet(f"{awkward}/opportunities.parquet").write.insertInto("feeds.opportunities")
     result = STREAMS[name](spark, DonorData.from_catalog(spark, "feeds"))
     assert_matches_sql(result, awkward, crosscheck.statement(name))
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_a_backlog_is_ingested_in_small_tasks(spark, database, configure, monkeypatch, threshold):
+    configure({"spark.sql.shuffle.partitions": 1})
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr("bequestry.operators.sizing.STORED_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr("bequestry.operators.skew.ROWS_PER_LANE", 50)
+    owners = [owner for n in range(2000) for owner in (f"h{n}", "h0", None)]
+    folder = database(
+        accounts=[household(f"h{n}") for n in range(1500)],
+        opportunities=[planned_gift(owner) for owner in owners],
+    )
+    name, results = "stream_gift_ingest", []
+    tasks = task_metrics(spark, lambda: results.append(STREAMS[name](spark, folder)))
+    sorting = [task for task in tasks if task["Peak Execution Memory"]]
+    written = [task["Output Metrics"]["Records Written"] for task in sorting]
+    assert sum(written) == len(owners)
+    assert max(written) < len(owners) / 10
+    assert_matches_sql(results[0], folder, crosscheck.statement(name))
