giving_rollup_rebuild: shuffle each gift once, by account

Symptom: Rebuilding the roll-ups from 56 MB of tables wrote and read 104 MB of shuffle.
Evidence: The gifts moved three times: 48 MB to drop copies, 32 MB to sum each account's years and 23 MB to find its streaks. The first move scatters an account's gifts, so the partial sums only shrank 2.29 million rows to 1.80 million.
Fix: yearly_giving shuffles once by account, to a number of tasks that follows the table's size, and drops copies, sums years and feeds the streaks from one sort. Catch-all accounts are summed per year across all tasks first, so they cannot crowd one.
Effect: at 1 GB of input CPU 518 -> 527 s, shuffle 1.20 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.70 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1766 -> 1592 s, shuffle 7.37 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 4.20 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 522 -> 556 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.68 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 BAND_WIDTH = 10
@@ -36,9 +36,10 @@ def score_band(score: str) -> Column:
     return F.col(score) - F.pmod(score, BAND_WIDTH)
 
 
-def sum_money(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts, 0 if all are null."""
-    return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
+def sum_money(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of the amounts of a group or window, 0 if all are null."""
+    total = F.sum(amount) if over is None else F.sum(amount).over(over)
+    return or_zero(total).cast(MONEY_TOTAL)
 
 
 def sum_where(condition: Column, weight: Column | str) -> Column:

@@ -4,12 +4,21 @@ That reduction is what makes the giving jobs safe from catch-all accounts: howev
 account has, the windows and lists that follow see at most one row per calendar year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bequestry.functions.numbers import sum_money
+from bequestry.operators.groups import first_per_group
+from bequestry.operators.sizing import dealt_by, is_stored, tasks_needed
+from bequestry.operators.skew import HotKeys
 from bequestry.plans.bequest import IS_RECEIVED
 from bequestry.sources import DonorData
+from bequestry.storage.scratch import materialize
+
+# An account with more gifts than this, about one a day for thirty years, is taken for a catch-all.
+CATCH_ALL_GIFTS = 10_000
 
 
 def received_gifts(data: DonorData) -> DataFrame:
@@ -21,9 +30,18 @@ def received_gifts(data: DonorData) -> DataFrame:
     )
 
 
-def each_once(opportunities: DataFrame, *columns: Column | str) -> DataFrame:
-    """Some columns of each distinct opportunity. Only these go through the shuffle."""
-    return opportunities.select("opportunity_id", *columns).distinct()
+def each_once(
+    opportunities: DataFrame, *columns: Column | str, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Some columns of each distinct opportunity. Only these go through the shuffle.
+
+    With ``sort_by``, copies are the rows that agree in those columns and the id. They are found by
+    sorting in that order, so windows over the leading columns need no sort of their own.
+    """
+    rows = opportunities.select("opportunity_id", *columns)
+    if sort_by:
+        return first_per_group(rows, [*sort_by, "opportunity_id"], ["opportunity_id"])
+    return rows.distinct()
 
 
 def gift_year() -> Column:
@@ -31,17 +49,53 @@ def gift_year() -> Column:
 
 
 def yearly_giving(gifts: DataFrame) -> DataFrame:
-    """Per ``account_id`` and ``year``: the gifts' number, total, first day and last day."""
-    return (
-        each_once(gifts, "account_id", "close_date", "amount")
+    """Per ``account_id`` and ``year``: the gifts' number, total, first day and last day.
+
+    One shuffle by account and one sort serve to drop the copies, to sum the years, and for what
+    the caller then does per account. The sums are windows because grouping would lose that order
+    and hold the rows in memory again.
+    """
+    keys = ["account_id", "year"]
+    order = [*keys, "close_date", "amount"]
+    dealt = _dealt_by_account(gifts).withColumn("year", gift_year())
+    entries = each_once(dealt, *order, "gifts", "subtotal", "last_day", sort_by=order)
+    by_day = Window.partitionBy(keys).orderBy("close_date")
+    whole_year = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "gift_count": F.sum("gifts").over(whole_year),
+        "total_amount": sum_money(F.coalesce("subtotal", "amount"), over=whole_year),
+        "first_close_date": F.min("close_date").over(whole_year),
+        "last_close_date": F.max(F.coalesce("last_day", "close_date")).over(whole_year),
+    }
+    return first_per_group(entries.withColumns(totals), keys, ["close_date"]).select(*keys, *totals)
+
+
+def _dealt_by_account(gifts: DataFrame) -> DataFrame:
+    """The gifts shuffled by account, in rows that each stand for a number of ``gifts``.
+
+    A catch-all account would overfill its task, so all tasks first reduce its gifts to one row per
+    year: their ``subtotal`` from ``close_date`` to ``last_day``. Finding and summing them takes two
+    more passes, for which gifts that come from a database or a join are stored once.
+    """
+    columns = ["account_id", "close_date", "amount"]
+    if not is_stored(gifts):
+        gifts = materialize(gifts.select("opportunity_id", *columns))
+    # A task holds both its gifts and their giving years, which may be as many.
+    tasks = tasks_needed(gifts, growth=2)
+    is_catch_all = HotKeys(gifts, ["account_id"], CATCH_ALL_GIFTS, min_tasks=tasks).include_row()
+    single = gifts.where(~is_catch_all).select("opportunity_id", *columns, F.lit(1).alias("gifts"))
+    summed = (
+        each_once(gifts.where(is_catch_all), *columns)
         .groupBy("account_id", gift_year())
         .agg(
-            F.count("*").alias("gift_count"),
-            sum_money("amount").alias("total_amount"),
-            F.min("close_date").alias("first_close_date"),
-            F.max("close_date").alias("last_close_date"),
+            F.count("*").alias("gifts"),
+            sum_money("amount").alias("subtotal"),
+            F.min("close_date").alias("close_date"),
+            F.max("close_date").alias("last_day"),
         )
+        .drop("year")
     )
+    return dealt_by(single.unionByName(summed, allowMissingColumns=True), tasks, "account_id")
 
 
 def with_streak(years: DataFrame) -> DataFrame:

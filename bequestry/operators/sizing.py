@@ -13,6 +13,16 @@ def estimated_size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether rows come straight from one table of known size, so that a pass is only a scan."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_table = plan.nodeName() in ("LogicalRelation", "DataSourceV2ScanRelation")
+    unknown_size = rows.sparkSession._jconf.defaultSizeInBytes()
+    return is_table and int(str(plan.stats().sizeInBytes())) < unknown_size
+
+
 def tasks_needed(stored: DataFrame, growth: int = 1) -> int:
     """The tasks that can hold a stored copy in memory, where each row becomes ``growth`` rows.
 
