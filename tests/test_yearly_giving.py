@@ -9,12 +9,14 @@ from bequestry import DonorData, crosscheck
 from bequestry.giving import gifts
 from bequestry.giving.gifts import received_gifts, yearly_giving
 from bequestry.giving.rollups import giving_rollup_rebuild
+from bequestry.giving.streaks import giving_streaks
 from bequestry.jobs import all_jobs
 from bequestry.operators import sizing
 from bequestry.sources import open_source
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    executed_plan,
     gift,
     household,
     rows_read,
@@ -22,7 +24,7 @@ from tests.support import (
 )
 
 JOBS = all_jobs()
-YEARLY_JOBS = ["giving_rollup_rebuild"]
+YEARLY_JOBS = ["giving_rollup_rebuild", "giving_streaks"]
 
 
 @pytest.fixture(params=[False, True], ids=["ordinary accounts", "catch-all accounts"])
@@ -123,3 +125,18 @@ def test_every_accounts_row_gets_rollups_from_odd_gifts(spark, odd_gifts):
             *[(name, None, None, *[0] * 7, None, 0, "Non-Donor") for name in ("never", None)],
         ],
     )
+
+
+def test_streaks_take_one_shuffle_and_sort_only_the_gifts_and_the_runs(spark, sample):
+    plan = executed_plan(giving_streaks(spark, sample))
+    assert plan.count("Exchange ") == 1
+    assert plan.count("Sort [") == 2
+
+
+def test_odd_gifts_neither_join_nor_break_streaks(spark, odd_gifts):
+    assert sorted(giving_streaks(spark, odd_gifts).collect()) == [
+        ("", 2021, 2021, 1, 1, Decimal(0), False, True),
+        ("a", 2021, 2021, 1, 2, Decimal(20), False, False),
+        ("a", 2023, 2024, 2, 6, Decimal(-2), True, True),
+        ("unlisted", 2023, 2023, 1, 1, Decimal(2), True, True),
+    ]
