@@ -7,6 +7,7 @@ import pytest
 
 from bequestry import DonorData, crosscheck
 from bequestry.giving import gifts
+from bequestry.giving.cohorts import donor_retention_cohorts
 from bequestry.giving.gifts import received_gifts, yearly_giving
 from bequestry.giving.rollups import giving_rollup_rebuild
 from bequestry.giving.streaks import giving_streaks
@@ -24,7 +25,7 @@ from tests.support import (
 )
 
 JOBS = all_jobs()
-YEARLY_JOBS = ["giving_rollup_rebuild", "giving_streaks"]
+YEARLY_JOBS = ["giving_rollup_rebuild", "giving_streaks", "donor_retention_cohorts"]
 
 
 @pytest.fixture(params=[False, True], ids=["ordinary accounts", "catch-all accounts"])
@@ -140,3 +141,14 @@ def test_odd_gifts_neither_join_nor_break_streaks(spark, odd_gifts):
         ("a", 2023, 2024, 2, 6, Decimal(-2), True, True),
         ("unlisted", 2023, 2023, 1, 1, Decimal(2), True, True),
     ]
+
+
+def test_cohorts_of_odd_gifts_keep_the_year_in_which_nobody_gave(spark, odd_gifts):
+    assert sorted(donor_retention_cohorts(spark, odd_gifts).collect()) == [
+        (2021, 2021, 2, 2, 2, 1.0, Decimal(20)),
+        (2021, 2022, 2, 0, 0, 0.0, Decimal(0)),
+        (2021, 2023, 2, 1, 0, 0.5, Decimal(5)),
+        (2021, 2024, 2, 1, 0, 0.5, Decimal(-7)),
+        (2023, 2023, 1, 1, 1, 1.0, Decimal(2)),
+        (2023, 2024, 1, 0, 0, 0.0, Decimal(0)),
+    ]
